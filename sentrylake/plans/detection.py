@@ -95,12 +95,3 @@ def adaptive_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_risk_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     batch, _ = whole_store_batch(spark, data_dir)
     return risk.approx_risk_quantiles(risk.score_events_standin(batch))
-
-
-def triage_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triaged stand-in incidents, computed once and checkpointed for sharing."""
-    return incidents.triage_incidents(incidents_standin_frame(spark, data_dir)).checkpoint(eager=True)
-
-
-def triage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return triage_frame(spark, data_dir)

@@ -28,3 +28,32 @@ def write_incident_list(spark: SparkSession, found: DataFrame, as_of, root: str
                   "risk_score", "anomaly_score", "raw_json")
           .write.mode("overwrite").option("ignoreNullFields", "false").json(path))
     return path
+
+
+def read_incident_list(spark: SparkSession, path: str) -> DataFrame:
+    """Read one day's incident list back with the incident schema."""
+    raw = (spark.read.schema(
+        "id bigint, timestamp string, source string, severity string, event_type string, "
+        "description string, resource_arn string, risk_score double, anomaly_score double, "
+        "raw_json string").json(path))
+    return raw.select("id", F.to_timestamp("timestamp").alias("event_time"), "source", "severity",
+                      "event_type", "description", "resource_arn", "risk_score", "anomaly_score",
+                      "raw_json")
+
+
+def write_outbox(df: DataFrame, path: str) -> str:
+    """Append rows to an outbox table (Parquet) that a sender drains."""
+    df.write.mode("append").parquet(path)
+    return path
+
+
+def write_ordered_text(df: DataFrame, column: str, order_column: str, path: str) -> str:
+    """Write one text column in ``order_column`` order as ordered part files.
+
+    The parts are range-partitioned, so reading them in name order (as
+    ``hadoop fs -getmerge`` does) gives the whole file in order without any
+    single task holding all of it.
+    """
+    (df.repartitionByRange(order_column).sortWithinPartitions(order_column)
+       .select(column).write.mode("overwrite").option("lineSep", "\n").text(path))
+    return path
