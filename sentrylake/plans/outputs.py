@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from ..session import checkpoint_root
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_root(spark).rstrip('/')}/sentrylake-output/{name}"
+    """A fresh folder for one run of a job below the shared checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/sentrylake-output/{name}/run-{uuid.uuid4().hex[:16]}"
 
 
 def write_incident_list(spark: SparkSession, found: DataFrame, as_of, root: str | None = None) -> str:
