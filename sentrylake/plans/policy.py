@@ -19,23 +19,49 @@ def explode_config_resources(spark, data_dir):
     return pol.explode_config_resources(_docs(spark, data_dir))
 
 
-def _rule(rule_id):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return pol.rule_violations(_docs(spark, data_dir), rule_id)
-    job.__name__ = f"policy_{rule_id}"
-    job.__doc__ = f"Documents violating the {rule_id} deny rule."
-    return job
-
-
-policy_destructive_keywords = _rule("destructive_keywords")
-policy_s3_access_block = _rule("s3_access_block")
-policy_s3_public_acls = _rule("s3_public_acls")
-policy_open_ingress = _rule("open_ingress")
-policy_iam_wildcard = _rule("iam_wildcard")
-policy_kms_rotation = _rule("kms_rotation")
-policy_kms_key_policy = _rule("kms_key_policy")
-policy_eks_public_access = _rule("eks_public_access")
-policy_eks_version = _rule("eks_version")
+def policy_destructive_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with lines that mention destroy, delete, remove or terminate."""
+    return pol.rule_violations(_docs(spark, data_dir), "destructive_keywords")
+
+
+def policy_s3_access_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with S3 buckets whose public_access_block is explicitly null."""
+    return pol.rule_violations(_docs(spark, data_dir), "s3_access_block")
+
+
+def policy_s3_public_acls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with S3 buckets that do not block public ACLs."""
+    return pol.rule_violations(_docs(spark, data_dir), "s3_public_acls")
+
+
+def policy_open_ingress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with security groups with ingress open to 0.0.0.0/0."""
+    return pol.rule_violations(_docs(spark, data_dir), "open_ingress")
+
+
+def policy_iam_wildcard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with IAM role policies allowing the wildcard action."""
+    return pol.rule_violations(_docs(spark, data_dir), "iam_wildcard")
+
+
+def policy_kms_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with KMS keys with rotation explicitly disabled."""
+    return pol.rule_violations(_docs(spark, data_dir), "kms_rotation")
+
+
+def policy_kms_key_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with KMS keys without a key policy."""
+    return pol.rule_violations(_docs(spark, data_dir), "kms_key_policy")
+
+
+def policy_eks_public_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with EKS clusters with public access from 0.0.0.0/0."""
+    return pol.rule_violations(_docs(spark, data_dir), "eks_public_access")
+
+
+def policy_eks_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with EKS clusters older than 1.25."""
+    return pol.rule_violations(_docs(spark, data_dir), "eks_version")
 
 
 def policy_scan(spark: SparkSession, data_dir: str) -> DataFrame:
