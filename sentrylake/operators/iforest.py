@@ -4,13 +4,12 @@ Fit
     Each tree needs psi = min(max_samples, n) rows drawn without replacement.
     A pool of at most ``n_trees * psi`` rows is taken in hash order of
     ``(seed, id)`` (a bounded top-k: every task keeps its own top-k, one task
-    merges them).  Every tree then takes the ``psi`` pool rows with the
-    smallest hash of ``(seed, tree_id, id)``, so each tree's sample is a
-    uniform sample of the batch and the draw does not depend on partitioning.
-    Trees are grown in parallel, one ``applyInPandas`` group per tree; rows are
-    sorted by id inside the group because group order is not guaranteed.
-    The node table has at most ``n_trees * (2 * psi - 1)`` rows and is the
-    only thing that reaches the driver.
+    merges them).  The pool's size is fixed by the forest parameters, not by
+    the batch, so it is shipped to the tasks that grow the trees; each tree
+    draws its psi rows from the pool without replacement with a generator
+    seeded by (seed, tree_id), so each tree's sample is a uniform sample of
+    the batch and nothing depends on partitioning.  The node table has at
+    most ``n_trees * (2 * psi - 1)`` rows.
 
 Score
     The node table is shipped to executors with the scoring function and
@@ -30,7 +29,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from ..schemas import IFOREST_NODES
 from .features import FEATURE_COLUMNS
@@ -81,12 +79,26 @@ def _grow_tree(tree_id: int, ids: np.ndarray, X: np.ndarray, max_depth: int, see
     return pd.DataFrame(rows, columns=[f.name for f in IFOREST_NODES.fields])
 
 
+def sample_pool(vec: DataFrame, n_trees: int, psi: int, seed: int) -> pd.DataFrame:
+    """The rows every tree samples from: the ``n_trees * psi`` smallest hashes of (seed, id).
+
+    A bounded top-k (each task keeps its own top-k, one task merges them), so
+    its size does not grow with the batch.
+    """
+    return (vec.withColumn("_h", F.xxhash64(F.lit(seed), F.col("id")))
+               .orderBy("_h", "id").limit(n_trees * psi).drop("_h")
+               .toPandas().sort_values("id", kind="stable").reset_index(drop=True))
+
+
 def fit_iforest(features: DataFrame, n_trees: int = 100, max_samples: int = 256,
                 seed: int = 42, n_rows: int | None = None) -> DataFrame:
     """Node table ``(tree_id, node_id, feature, threshold, left_id, right_id, depth, n_samples)``.
 
     ``features`` must carry ``id`` and the seven feature columns.  Returns an
-    empty table for batches under ten rows.
+    empty table for batches under ten rows.  Trees are grown in parallel, a
+    few per task; each draws its ``psi`` rows from the shared pool with a
+    generator seeded by (seed, tree_id), so the forest does not depend on how
+    the batch is partitioned.
     """
     spark = features.sparkSession
     vec = feature_vectors(features)
@@ -95,21 +107,18 @@ def fit_iforest(features: DataFrame, n_trees: int = 100, max_samples: int = 256,
         return spark.createDataFrame([], IFOREST_NODES)
     psi = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    pool = (vec.withColumn("_h", F.xxhash64(F.lit(seed), F.col("id")))
-               .orderBy("_h", "id").limit(n_trees * psi).drop("_h"))
-    per_tree = Window.partitionBy("tree_id").orderBy("_th", "id")
-    samples = (pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-                   .withColumn("_th", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("id")))
-                   .withColumn("_rank", F.row_number().over(per_tree))
-                   .where(F.col("_rank") <= psi)
-                   .select("tree_id", "id", *FEATURE_COLUMNS))
+    pool = sample_pool(vec, n_trees, psi, seed)
+    ids = pool["id"].to_numpy()
+    X = pool[FEATURE_COLUMNS].to_numpy(dtype=float)
 
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        tree_id = int(pdf["tree_id"].iloc[0])
-        return _grow_tree(tree_id, pdf["id"].to_numpy(),
-                          pdf[FEATURE_COLUMNS].to_numpy(dtype=float), max_depth, seed)
+    def grow(batches):
+        for b in batches:
+            for tree_id in b["tree_id"].tolist():
+                pick = np.sort(np.random.default_rng([seed, tree_id, 1]).choice(len(ids), size=psi, replace=False))
+                yield _grow_tree(int(tree_id), ids[pick], X[pick], max_depth, seed)
 
-    return samples.groupBy("tree_id").applyInPandas(grow, IFOREST_NODES)
+    trees = spark.range(n_trees).select(F.col("id").cast("int").alias("tree_id"))
+    return trees.repartition(min(n_trees, spark.sparkContext.defaultParallelism)).mapInPandas(grow, IFOREST_NODES)
 
 
 class ForestModel:
@@ -141,26 +150,38 @@ class ForestModel:
         self.c_psi = float(average_path_length(np.array([psi]))[0])
 
     def raw_scores(self, X: np.ndarray) -> np.ndarray:
+        """Raw score of each row; each distinct vector is scored once, so equal rows score equally."""
+        if X.shape[0] == 0:
+            return np.zeros(0)
+        uniq, inverse = np.unique(X, axis=0, return_inverse=True)
+        return self._raw_scores_distinct(uniq)[inverse.ravel()]
+
+    def _raw_scores_distinct(self, X: np.ndarray) -> np.ndarray:
         n = X.shape[0]
-        tree_ix = np.arange(self.n_trees)[None, :]
-        node = np.zeros((n, self.n_trees), dtype=np.int64)
-        for _ in range(self.max_depth):
-            feat = self.feature[tree_ix, node]
-            internal = feat >= 0
-            values = np.take_along_axis(X, np.where(internal, feat, 0), axis=1)
-            go_left = values <= self.threshold[tree_ix, node]
-            nxt = np.where(go_left, self.left[tree_ix, node], self.right[tree_ix, node])
-            node = np.where(internal, nxt, node)
-        mean_h = self.leaf_value[tree_ix, node].sum(axis=1) / self.n_trees
-        return -np.power(2.0, -mean_h / self.c_psi)
-
-
-def score_iforest(features: DataFrame, nodes: DataFrame | pd.DataFrame, psi: int,
-                  contamination: float = 0.1) -> DataFrame:
-    """(id, raw_score, anomaly_score, is_anomaly) for every feature row.
+        cols = np.arange(n)
+        Xt = np.ascontiguousarray(X.T)
+        total = np.zeros(n)
+        for t in range(self.n_trees):
+            feature, threshold = self.feature[t], self.threshold[t]
+            left, right = self.left[t], self.right[t]
+            node = np.zeros(n, dtype=np.int64)
+            for _ in range(self.max_depth):
+                f = feature[node]
+                internal = f >= 0
+                if not internal.any():
+                    break
+                values = Xt[np.where(internal, f, 0), cols]
+                step = np.where(values <= threshold[node], left[node], right[node])
+                node = np.where(internal, step, node)
+            total += self.leaf_value[t][node]
+        return -np.power(2.0, -(total / self.n_trees) / self.c_psi)
+
+
+def raw_score_udf(nodes: DataFrame | pd.DataFrame, psi: int):
+    """A pandas UDF computing the raw score ``-2^(-mean(h)/c(psi))`` of seven feature columns.
 
     ``nodes`` is the fitted node table, bounded by the forest size; it is
-    collected once and shipped inside the scoring function.
+    collected once and shipped inside the function.
     """
     pdf = nodes.toPandas() if isinstance(nodes, DataFrame) else nodes
     model = ForestModel(pdf, psi)
@@ -170,24 +191,39 @@ def score_iforest(features: DataFrame, nodes: DataFrame | pd.DataFrame, psi: int
         X = np.column_stack([c.to_numpy(dtype=float) for c in cols])
         return pd.Series(model.raw_scores(X))
 
-    vec = feature_vectors(features)
-    raw = vec.select("id", raw_score(*[F.col(c) for c in FEATURE_COLUMNS]).alias("raw_score"))
-    raw = raw.checkpoint(eager=True)
-    offset = raw.agg(F.percentile("raw_score", F.lit(contamination))).scalar()
-    return (raw.withColumn("anomaly_score", F.col("raw_score") - offset)
-               .withColumn("is_anomaly", (F.col("anomaly_score") < 0).cast("int")))
+    return raw_score
 
 
-def iforest_scores(features: DataFrame, n_trees: int = 100, max_samples: int = 256,
-                   seed: int = 42, contamination: float = 0.1) -> DataFrame:
-    """(id, anomaly_score, is_anomaly); null scores when the batch has under ten rows."""
-    spark = features.sparkSession
-    features = features.checkpoint(eager=True)
+def _vector_columns():
+    return [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURE_COLUMNS]
+
+
+def with_iforest_scores(features: DataFrame, n_trees: int = 100, max_samples: int = 256,
+                        seed: int = 42, contamination: float = 0.1) -> DataFrame:
+    """``features`` plus ``anomaly_score`` and ``is_anomaly`` (null under ten rows).
+
+    ``features`` should be materialized (a Parquet table): it is read three
+    times, each time only for the columns that pass needs -- the pool for the
+    fit, the raw scores for the offset quantile, and the output.  Scoring is a
+    map-side UDF in both later passes, so the wide rows are never shuffled.
+    """
     n = features.count()
     if n < MIN_BATCH_ROWS:
-        return features.select("id", F.lit(None).cast("double").alias("anomaly_score"),
-                                F.lit(None).cast("int").alias("is_anomaly"))
-    nodes = fit_iforest(features, n_trees, max_samples, seed, n_rows=n)
+        return (features.withColumn("anomaly_score", F.lit(None).cast("double"))
+                        .withColumn("is_anomaly", F.lit(None).cast("int")))
+    nodes = fit_iforest(features.select("id", *FEATURE_COLUMNS), n_trees, max_samples, seed, n_rows=n)
     psi = min(max_samples, n)
-    return score_iforest(features, nodes, psi, contamination).select(
+    raw_score = raw_score_udf(nodes, psi)
+    offset = (features.select(raw_score(*_vector_columns()).alias("raw"))
+                      .agg(F.percentile("raw", F.lit(contamination))).first()[0])
+    return (features.withColumn("anomaly_score", raw_score(*_vector_columns()) - F.lit(offset))
+                    .withColumn("is_anomaly", (F.col("anomaly_score") < 0).cast("int")))
+
+
+def iforest_scores(features: DataFrame, n_trees: int = 100, max_samples: int = 256,
+                   seed: int = 42, contamination: float = 0.1) -> DataFrame:
+    """(id, anomaly_score, is_anomaly) for every feature row."""
+    from ..session import materialize
+    vec = materialize(features.select("id", *FEATURE_COLUMNS), "iforest-features")
+    return with_iforest_scores(vec, n_trees, max_samples, seed, contamination).select(
         "id", "anomaly_score", "is_anomaly")

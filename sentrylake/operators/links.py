@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from ..session import materialize
 
 
 def canonical_resource_links(links: DataFrame) -> DataFrame:
@@ -49,21 +50,21 @@ def privilege_reach(canon: DataFrame, max_hops: int = 4) -> DataFrame:
     hop count per (user, node) and dropping visited pairs, then one POLICY
     link to an admin policy.
     """
-    assumed = canon.where(F.col("link_type") == "ASSUMED_ROLE").select("src_arn", "dst_arn", "src_kind").checkpoint(eager=True)
+    assumed = materialize(canon.where(F.col("link_type") == "ASSUMED_ROLE").select("src_arn", "dst_arn", "src_kind"))
     policy = (canon.where((F.col("link_type") == "POLICY") & (F.col("dst_kind") == "admin_policy"))
                    .select(F.col("src_arn").alias("node"), F.col("dst_arn").alias("policy_arn")))
-    frontier = (assumed.where(F.col("src_kind") == "iam_user")
+    frontier = materialize((assumed.where(F.col("src_kind") == "iam_user")
                        .select(F.col("src_arn").alias("user_arn"), F.col("dst_arn").alias("node"))
-                       .distinct().withColumn("hops", F.lit(1))).checkpoint(eager=True)
+                       .distinct().withColumn("hops", F.lit(1))))
     visited = frontier
     for hop in range(2, max_hops):
-        nxt = (frontier.join(assumed.withColumnRenamed("src_arn", "node"), "node")
+        nxt = materialize((frontier.join(assumed.withColumnRenamed("src_arn", "node"), "node")
                        .select("user_arn", F.col("dst_arn").alias("node")).distinct()
                        .join(visited.select("user_arn", "node"), ["user_arn", "node"], "left_anti")
-                       .withColumn("hops", F.lit(hop))).checkpoint(eager=True)
+                       .withColumn("hops", F.lit(hop))))
         if nxt.limit(1).count() == 0:
             break
-        visited = visited.unionByName(nxt).checkpoint(eager=True)
+        visited = materialize(visited.unionByName(nxt))
         frontier = nxt
     reached = (visited.join(policy, "node")
                       .select("user_arn", "policy_arn", (F.col("hops") + 1).alias("hops"))

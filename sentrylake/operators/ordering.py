@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from ..session import materialize
 
 # Incident order everywhere: risk descending, then newest first, then id.
 def incident_order() -> list[Column]:
@@ -21,9 +22,9 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     to the position of each row within its partition.
     """
     ordered = df.orderBy(*order)
-    ordered = (ordered.withColumn("_pid", F.spark_partition_id())
-                      .withColumn("_mid", F.monotonically_increasing_id())
-                      .checkpoint(eager=True))
+    # Positions are stored with the rows, so later passes see the same numbering.
+    ordered = materialize(ordered.withColumn("_pid", F.spark_partition_id())
+                                 .withColumn("_mid", F.monotonically_increasing_id()), "ranked")
     within = Window.partitionBy("_pid").orderBy("_mid")
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: bounded by the partition count, not the data.

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .features import with_features
-from .iforest import iforest_scores
+from ..session import materialize
+from .iforest import with_iforest_scores
 
 # Weights of the documented risk formula (0..100).
 SEVERITY_WEIGHT, ANOMALY_WEIGHT, RARITY_WEIGHT, SCOPE_WEIGHT = 40.0, 30.0, 20.0, 10.0
@@ -48,9 +49,11 @@ def _scored(features: DataFrame) -> DataFrame:
 def score_events(batch: DataFrame, n_trees: int = 100, max_samples: int = 256, seed: int = 42,
                  contamination: float = 0.1, keep_columns: list[str] | None = None) -> DataFrame:
     """Features, isolation-forest score and flag, and the risk of every batch row."""
+    needed = [c for c in SCORE_COLUMNS if c not in ("anomaly_score", "is_anomaly", "risk_score", "event_time")]
     feats = with_features(batch.drop("anomaly_score"))
-    scores = iforest_scores(feats, n_trees, max_samples, seed, contamination)
-    out = _scored(feats.join(scores, "id", "left"))
+    feats = materialize(feats.select(*needed, "event_ts", "hour", "day_of_week", "resource_count",
+                                     "multi_source", *(keep_columns or [])), "scored-features")
+    out = _scored(with_iforest_scores(feats, n_trees, max_samples, seed, contamination))
     return out.select(*SCORE_COLUMNS, *(keep_columns or []))
 
 

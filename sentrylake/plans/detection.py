@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import features as feat
 from ..operators import iforest, incidents, risk, store as store_ops
 from ..sources.tables import read_event_store
+from ..session import materialize
 from .common import DEFAULT_MIN_RISK, start, whole_store_batch
 from .outputs import write_incident_list
 
@@ -33,7 +34,7 @@ def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def iforest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted node table of the 100-tree forest (seed 42) over the batch."""
     batch, _ = whole_store_batch(spark, data_dir)
-    features = feat.event_features(batch).checkpoint(eager=True)
+    features = materialize(feat.event_features(batch), "iforest-fit-features")
     return iforest.fit_iforest(features)
 
 
@@ -67,7 +68,7 @@ def critical_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the batch with the forest, keep risk >= 60 and write the day's incident list."""
     batch, as_of = whole_store_batch(spark, data_dir)
     scores = risk.score_events(batch, keep_columns=_INCIDENT_EXTRA)
-    found = incidents.incidents_from_scores(scores, DEFAULT_MIN_RISK).checkpoint(eager=True)
+    found = materialize(incidents.incidents_from_scores(scores, DEFAULT_MIN_RISK))
     write_incident_list(spark, found, as_of)
     return found
 

@@ -12,6 +12,7 @@ from ..sources.event_store import EventStore, as_store_rows, assign_ids, new_eve
 from ..sources.tables import read_table, table_path
 from .common import start
 from .outputs import output_dir
+from ..session import materialize
 
 INGEST_ORDER = ["source", "file_id", "item_no"]
 
@@ -48,7 +49,7 @@ def daily_run(spark: SparkSession, store: EventStore, finding_files: DataFrame,
     audits = ing.ingest_audit_events(trail_files, account, region, day, as_of)
     stored = store.read()
     fresh = new_events(_candidates(findings, audits), stored, INGEST_ORDER)
-    fresh = assign_ids(fresh, stored).checkpoint(eager=True)
+    fresh = materialize(assign_ids(fresh, stored))
     counts = {r["source"]: r["count"] for r in fresh.groupBy("source").count().collect()}
     if sum(counts.values()):
         store.append(as_store_rows(fresh))
@@ -71,7 +72,7 @@ def merge_frame(spark: SparkSession, store: EventStore, finding_files: DataFrame
     audits = ing.ingest_audit_events(trail_files, as_of=as_of)
     stored = store.read()
     fresh = new_events(_candidates(findings, audits), stored, INGEST_ORDER)
-    fresh = assign_ids(fresh, stored).checkpoint(eager=True)
+    fresh = materialize(assign_ids(fresh, stored))
     if fresh.limit(1).count():
         store.append(as_store_rows(fresh))
     return fresh.select("id", *ing.INGEST_COLUMNS)
@@ -92,7 +93,7 @@ def ingest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     start(spark)
-    bad = ing.quarantine_bad_lines(read_table(spark, data_dir, "finding_files"),
-                                   read_table(spark, data_dir, "trail_files")).checkpoint(eager=True)
+    bad = materialize(ing.quarantine_bad_lines(read_table(spark, data_dir, "finding_files"),
+                                   read_table(spark, data_dir, "trail_files")))
     bad.write.mode("append").parquet(output_dir(spark, "quarantine"))
     return bad

@@ -8,6 +8,7 @@ from ..operators import policy as pol
 from ..sources.tables import read_table
 from .common import start
 from .outputs import output_dir
+from ..session import materialize
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def policy_eks_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All nine rules plus invalid documents; the violations table is written."""
-    found = pol.policy_scan(_docs(spark, data_dir)).checkpoint(eager=True)
+    found = materialize(pol.policy_scan(_docs(spark, data_dir)))
     found.write.mode("overwrite").parquet(output_dir(spark, "violations"))
     return found
 

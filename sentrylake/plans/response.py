@@ -10,6 +10,7 @@ from ..sources.tables import read_table
 from .detection import incidents_standin_frame
 from .common import start, store_and_as_of
 from .outputs import output_dir, read_incident_list, write_incident_list, write_ordered_text, write_outbox
+from ..session import materialize
 
 
 def triage_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,7 @@ def triage_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     found = incidents_standin_frame(spark, data_dir)
     path = write_incident_list(spark, found, as_of, output_dir(spark, f"incidents-standin"))
     day_list = read_incident_list(spark, path)
-    return incidents.triage_incidents(day_list).checkpoint(eager=True)
+    return materialize(incidents.triage_incidents(day_list))
 
 
 def triage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,13 +27,13 @@ def triage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    tickets = response.ticket_payloads(triage_frame(spark, data_dir)).checkpoint(eager=True)
+    tickets = materialize(response.ticket_payloads(triage_frame(spark, data_dir)))
     write_outbox(tickets, output_dir(spark, "ticket-outbox"))
     return tickets
 
 
 def remediation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = response.remediation_requests(triage_frame(spark, data_dir)).checkpoint(eager=True)
+    requests = materialize(response.remediation_requests(triage_frame(spark, data_dir)))
     write_outbox(requests, output_dir(spark, "remediation-outbox"))
     return requests
 
@@ -45,7 +46,7 @@ def split_remediation_responses(spark: SparkSession, data_dir: str) -> DataFrame
 def remediation_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     triaged = triage_frame(spark, data_dir)
     responses = read_table(spark, data_dir, "remediation_responses")
-    blocks = response.remediation_bundle(triaged, responses).checkpoint(eager=True)
+    blocks = materialize(response.remediation_bundle(triaged, responses))
     write_ordered_text(blocks, "block", "rank", output_dir(spark, "remediation-bundle"))
     return blocks
 

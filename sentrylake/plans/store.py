@@ -8,6 +8,7 @@ from ..operators import store as st
 from .common import store_and_as_of, start
 from ..sources.tables import read_event_store
 from .outputs import output_dir
+from ..session import materialize
 
 RETENTION_DAYS = 30
 
@@ -15,7 +16,7 @@ RETENTION_DAYS = 30
 def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the last 30 days before the run time (the newest readable event) and rewrite the store."""
     store, as_of = store_and_as_of(spark, data_dir)
-    kept = st.apply_retention(store, as_of, RETENTION_DAYS).checkpoint(eager=True)
+    kept = materialize(st.apply_retention(store, as_of, RETENTION_DAYS))
     kept.write.mode("overwrite").parquet(output_dir(spark, "event-store-retained"))
     return kept
 
@@ -32,7 +33,7 @@ def typed_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     start(spark)
-    kept = st.dedup_event_store(read_event_store(spark, data_dir)).checkpoint(eager=True)
+    kept = materialize(st.dedup_event_store(read_event_store(spark, data_dir)))
     kept.write.mode("overwrite").parquet(output_dir(spark, "event-store-dedup"))
     return kept
 

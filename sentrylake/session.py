@@ -64,3 +64,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared checkpoint folder for one job's output."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but stores columns, so later
+    passes that need a few columns read only those.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, f"materialized/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -15,6 +15,7 @@ from ..operators.batch import select_batch
 from ..operators.store import count_by_source_severity
 from ..sources.event_store import EventStore, as_store_rows, assign_ids, new_events
 from ..sources.graph_store import GraphStore
+from ..session import materialize
 
 INGEST_ORDER = ["source", "file_id", "item_no"]
 
@@ -33,7 +34,7 @@ def _append_new(store: EventStore, candidates: DataFrame, batch_id: int) -> None
     run = f"batch-{batch_id:09d}"
     stored = store.read(exclude_runs=[run])
     fresh = new_events(candidates, stored, INGEST_ORDER)
-    fresh = assign_ids(fresh, stored).checkpoint(eager=True)
+    fresh = materialize(assign_ids(fresh, stored))
     store.append(as_store_rows(fresh), run_id=run)
 
 
@@ -80,7 +81,7 @@ def run_graph_load(events: DataFrame, graph: GraphStore, checkpoint: str,
                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Upsert vertices and edges of critical events as they are appended."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ev = g.graph_events(batch).checkpoint(eager=True)
+        ev = materialize(g.graph_events(batch))
         graph.upsert(g.graph_vertices(ev), g.graph_edges(ev), run_id=f"batch-{batch_id:09d}")
     return _start(events, handle, checkpoint, available_now, processing_time)
 
