@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from ..session import materialize
+from ..session import checkpoint, materialize
 
 
 def canonical_resource_links(links: DataFrame) -> DataFrame:
@@ -58,13 +58,13 @@ def privilege_reach(canon: DataFrame, max_hops: int = 4) -> DataFrame:
                        .distinct().withColumn("hops", F.lit(1))))
     visited = frontier
     for hop in range(2, max_hops):
-        nxt = materialize((frontier.join(assumed.withColumnRenamed("src_arn", "node"), "node")
+        nxt = checkpoint((frontier.join(assumed.withColumnRenamed("src_arn", "node"), "node")
                        .select("user_arn", F.col("dst_arn").alias("node")).distinct()
                        .join(visited.select("user_arn", "node"), ["user_arn", "node"], "left_anti")
                        .withColumn("hops", F.lit(hop))))
         if nxt.limit(1).count() == 0:
             break
-        visited = materialize(visited.unionByName(nxt))
+        visited = checkpoint(visited.unionByName(nxt))
         frontier = nxt
     reached = (visited.join(policy, "node")
                       .select("user_arn", "policy_arn", (F.col("hops") + 1).alias("hops"))
