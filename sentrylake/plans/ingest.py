@@ -47,9 +47,8 @@ def daily_run(spark: SparkSession, store: EventStore, finding_files: DataFrame,
     """Ingest both feeds, append the new events and count the store by source and severity."""
     findings = ing.ingest_findings(finding_files, account, region, day, as_of, with_line_no=True)
     audits = ing.ingest_audit_events(trail_files, account, region, day, as_of)
-    stored = store.read()
-    fresh = new_events(_candidates(findings, audits), stored, INGEST_ORDER)
-    fresh = materialize(assign_ids(fresh, stored))
+    fresh = new_events(_candidates(findings, audits), store.keys(), INGEST_ORDER)
+    fresh = materialize(assign_ids(fresh, store.max_id()))
     counts = {r["source"]: r["count"] for r in fresh.groupBy("source").count().collect()}
     if sum(counts.values()):
         store.append(as_store_rows(fresh))
@@ -70,9 +69,8 @@ def merge_frame(spark: SparkSession, store: EventStore, finding_files: DataFrame
     """New events of every landed object at one run time, appended with fresh ids."""
     findings = ing.ingest_findings(finding_files, as_of=as_of, with_line_no=True)
     audits = ing.ingest_audit_events(trail_files, as_of=as_of)
-    stored = store.read()
-    fresh = new_events(_candidates(findings, audits), stored, INGEST_ORDER)
-    fresh = materialize(assign_ids(fresh, stored))
+    fresh = new_events(_candidates(findings, audits), store.keys(), INGEST_ORDER)
+    fresh = materialize(assign_ids(fresh, store.max_id()))
     if fresh.limit(1).count():
         store.append(as_store_rows(fresh))
     return fresh.select("id", *ing.INGEST_COLUMNS)

@@ -32,9 +32,9 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
 
 def _append_new(store: EventStore, candidates: DataFrame, batch_id: int) -> None:
     run = f"batch-{batch_id:09d}"
-    stored = store.read(exclude_runs=[run])
-    fresh = new_events(candidates, stored, INGEST_ORDER)
-    fresh = materialize(assign_ids(fresh, stored))
+    fresh = new_events(candidates, store.keys(exclude_runs=[run]), INGEST_ORDER)
+    top = store.read(exclude_runs=[run]).agg(F.max("id")).first()[0] or 0
+    fresh = materialize(assign_ids(fresh, top))
     store.append(as_store_rows(fresh), run_id=run)
 
 
