@@ -96,3 +96,18 @@ def adaptive_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_risk_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     batch, _ = whole_store_batch(spark, data_dir)
     return risk.approx_risk_quantiles(risk.score_events_standin(batch))
+
+
+def run_critical_incidents(spark: SparkSession, store: DataFrame, output_root: str, as_of,
+                           lookback_hours: float = 1.0, min_risk: float = 70.0) -> int:
+    """The hourly detection run: score the lookback batch with the forest, keep
+    risk >= min_risk, replace the day's incident list below ``output_root`` and
+    return the number of incidents.  Fewer than ten batch rows give none.
+    """
+    from ..operators.batch import select_batch
+    start(spark)
+    batch = select_batch(store, as_of, lookback_hours)
+    scores = risk.score_events(batch, keep_columns=_INCIDENT_EXTRA)
+    found = materialize(incidents.incidents_from_scores(scores, min_risk), "incidents")
+    write_incident_list(spark, found, as_of, output_root)
+    return found.count()

@@ -55,6 +55,19 @@ def daily_run(spark: SparkSession, store: EventStore, finding_files: DataFrame,
     return count_by_source_severity(store.read()), counts
 
 
+def run_daily_ingest(spark: SparkSession, store: EventStore, finding_files: DataFrame, trail_files: DataFrame,
+                     account: str, region: str, day, as_of) -> dict[str, int]:
+    """The daily ingest for one account, region and day: append both feeds, print the summary.
+
+    Returns the rows ingested per feed; a rerun appends nothing.
+    """
+    counts, appended = daily_run(spark, store, finding_files, trail_files, account, region, day, as_of)
+    # The summary has one row per (source, severity): small by construction.
+    for r in counts.orderBy("source", "severity").collect():
+        print(f"{r['source']}\t{r['severity']}\t{r['n']}")
+    return {"guardduty": appended.get("guardduty", 0), "cloudtrail": appended.get("cloudtrail", 0)}
+
+
 def ingest_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds for every partition appended to a store seeded with event_store."""
     start(spark)
