@@ -26,6 +26,12 @@ def store_and_as_of(spark: SparkSession, data_dir: str):
     return store, latest_event_time(store)
 
 
-def whole_store_batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, object]:
-    store, as_of = store_and_as_of(spark, data_dir)
-    return select_batch(store, as_of, WHOLE_STORE_LOOKBACK), as_of
+def whole_store_batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(batch, store): every stored row whose time can be read.
+
+    With no lower bound the run time does not change the batch, so it is
+    only computed by jobs that date their output (``latest_event_time``).
+    """
+    start(spark)
+    store = read_event_store(spark, data_dir)
+    return select_batch(store, None, WHOLE_STORE_LOOKBACK), store

@@ -66,10 +66,10 @@ def incidents_standin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def critical_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the batch with the forest, keep risk >= 60 and write the day's incident list."""
-    batch, as_of = whole_store_batch(spark, data_dir)
+    batch, store = whole_store_batch(spark, data_dir)
     scores = risk.score_events(batch, keep_columns=_INCIDENT_EXTRA)
     found = materialize(incidents.incidents_from_scores(scores, DEFAULT_MIN_RISK))
-    write_incident_list(spark, found, as_of)
+    write_incident_list(spark, found, store_ops.latest_event_time(store))
     return found
 
 

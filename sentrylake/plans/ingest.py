@@ -108,3 +108,10 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                                    read_table(spark, data_dir, "trail_files")))
     bad.write.mode("append").parquet(output_dir(spark, "quarantine"))
     return bad
+
+
+def delivery_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery delay of landed records per feed and event day, with the count delivered over a day late."""
+    start(spark)
+    return ing.delivery_delay_report(read_table(spark, data_dir, "finding_files"),
+                                     read_table(spark, data_dir, "trail_files"))
