@@ -79,15 +79,26 @@ def _grow_tree(tree_id: int, ids: np.ndarray, X: np.ndarray, max_depth: int, see
     return pd.DataFrame(rows, columns=[f.name for f in IFOREST_NODES.fields])
 
 
-def sample_pool(vec: DataFrame, n_trees: int, psi: int, seed: int) -> pd.DataFrame:
+def sample_pool(vec: DataFrame, n_trees: int, psi: int, seed: int, n_rows: int) -> pd.DataFrame:
     """The rows every tree samples from: the ``n_trees * psi`` smallest hashes of (seed, id).
 
-    A bounded top-k (each task keeps its own top-k, one task merges them), so
-    its size does not grow with the batch.
+    Rows are first kept only when their hash, read as a fraction of the hash
+    range, is under a threshold sized for about four pools, so the final
+    top-k merges a few pools' worth of rows rather than k rows per task.
+    The threshold only widens if too few rows pass, so the pool is exactly
+    the k smallest hashes.  Its size does not grow with the batch.
     """
-    return (vec.withColumn("_h", F.xxhash64(F.lit(seed), F.col("id")))
-               .orderBy("_h", "id").limit(n_trees * psi).drop("_h")
-               .toPandas().sort_values("id", kind="stable").reset_index(drop=True))
+    k = n_trees * psi
+    hashed = vec.withColumn("_h", F.xxhash64(F.lit(seed), F.col("id")))
+    frac = min(1.0, 4.0 * k / max(n_rows, 1))
+    while True:
+        kept = hashed
+        if frac < 1.0:
+            kept = hashed.where(F.col("_h").cast("double") / F.lit(2.0 ** 64) + F.lit(0.5) < F.lit(frac))
+        pool = kept.orderBy("_h", "id").limit(k).drop("_h").toPandas()
+        if len(pool) >= min(k, n_rows) or frac >= 1.0:
+            return pool.sort_values("id", kind="stable").reset_index(drop=True)
+        frac = min(1.0, frac * 4)
 
 
 def fit_iforest(features: DataFrame, n_trees: int = 100, max_samples: int = 256,
@@ -107,7 +118,7 @@ def fit_iforest(features: DataFrame, n_trees: int = 100, max_samples: int = 256,
         return spark.createDataFrame([], IFOREST_NODES)
     psi = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    pool = sample_pool(vec, n_trees, psi, seed)
+    pool = sample_pool(vec, n_trees, psi, seed, n)
     ids = pool["id"].to_numpy()
     X = pool[FEATURE_COLUMNS].to_numpy(dtype=float)
 

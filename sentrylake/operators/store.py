@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.jsontext import event_identity
 from ..functions.timeparse import parse_event_time
 from ..schemas import EVENT_STORE_COLUMNS
+from ..session import materialize
 from .batch import as_timestamp, to_utc_datetime
 
 
@@ -41,16 +42,37 @@ def typed_event_store(store: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed, quarantine
 
 
+# Drop sets up to this many ids are broadcast to the store scan; larger ones
+# use a shuffle anti-join.
+BROADCAST_ID_LIMIT = 5_000_000
+
+
+def duplicate_ids(store: DataFrame) -> DataFrame:
+    """Ids of re-stored copies: every id of an event except its smallest.
+
+    Only (key, id) pairs are shuffled: a per-key (min id, count) aggregate,
+    combined map-side, then the rows of keys seen more than once.
+    """
+    keyed = store.select("id", event_identity(F.col("source"), F.col("raw_json")).alias("_key"))
+    firsts = (keyed.groupBy("_key").agg(F.min("id").alias("_keep"), F.count(F.lit(1)).alias("_n"))
+                   .where(F.col("_n") > 1).select("_key", "_keep"))
+    return (keyed.join(firsts, "_key").where(F.col("id") != F.col("_keep")).select("id"))
+
+
 def dedup_event_store(store: DataFrame) -> DataFrame:
     """One row per (source, JSON value of raw_json): the one with the smallest id.
 
-    The choice is a ``min_by`` aggregate keyed by a 32-byte content hash, so
-    re-stored copies are combined map-side before the shuffle.
+    The wide stored rows never move: the ids to drop are found from narrow
+    (key, id) pairs, and the store is filtered with an anti-join on id that
+    is broadcast when the drop set is small enough (its size is counted
+    first) and a shuffle join otherwise.
     """
-    row = F.struct(*[F.col(c) for c in EVENT_STORE_COLUMNS])
-    return (store.withColumn("_key", event_identity(F.col("source"), F.col("raw_json")))
-                 .groupBy("_key").agg(F.min_by(row, F.col("id")).alias("r"))
-                 .select("r.*"))
+    drop = materialize(duplicate_ids(store), "duplicate-ids")
+    n_drop = drop.count()
+    if n_drop == 0:
+        return store
+    right = F.broadcast(drop) if n_drop <= BROADCAST_ID_LIMIT else drop
+    return store.join(right, "id", "left_anti")
 
 
 def approx_account_reach(store: DataFrame, rsd: float = 0.02) -> DataFrame:
