@@ -56,3 +56,8 @@ def select_batch(store: DataFrame, as_of, lookback_hours: float | None) -> DataF
     # row groups by min/max statistics on the stored text.
     return (df.where(F.col("event_time") >= F.lit(floor_text))
               .where(F.col("event_ts") > as_timestamp(cutoff_dt)))
+
+
+def sort_recent_first(events: DataFrame) -> DataFrame:
+    """Events newest first (ties by id), for listings of a batch."""
+    return events.orderBy(F.col("event_ts").desc_nulls_last(), F.col("id"))

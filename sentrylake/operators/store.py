@@ -24,11 +24,22 @@ def latest_event_time(store: DataFrame):
     return store.agg(F.max(parse_event_time(F.col("event_time")))).first()[0]
 
 
+# Documented retention in days per table; None keeps rows forever.
+RETENTION_DAYS = {"raw_logs": 90, "events": 30, "graph": 7, "remediation": 30, "tickets": None}
+
+
+def retain(table: DataFrame, time_col, as_of, days: int | None) -> DataFrame:
+    """Rows whose time is at or after ``as_of - days``; null times and ``days=None`` keep rows."""
+    if days is None:
+        return table
+    cutoff = to_utc_datetime(as_of) - _dt.timedelta(days=days)
+    ts = F.col(time_col) if isinstance(time_col, str) else time_col
+    return table.where(ts.isNull() | (ts >= as_timestamp(cutoff)))
+
+
 def apply_retention(store: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Keep rows at or after ``as_of - days``; unreadable or future times are kept."""
-    cutoff = to_utc_datetime(as_of) - _dt.timedelta(days=days)
-    ts = parse_event_time(F.col("event_time"))
-    return store.where(ts.isNull() | (ts >= as_timestamp(cutoff)))
+    return retain(store, parse_event_time(F.col("event_time")), as_of, days)
 
 
 def typed_event_store(store: DataFrame) -> tuple[DataFrame, DataFrame]:

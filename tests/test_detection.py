@@ -245,3 +245,11 @@ def test_hourly_detection_run_writes_the_day_list(spark, sf001, tmp_path):
     # Rerunning a day replaces its list.
     again = detection.run_critical_incidents(spark, store, out, as_of, lookback_hours=24 * 3, min_risk=60)
     assert read_incident_list(spark, f"{out}/day=2024-03-20").count() == again
+
+
+def test_one_aggregate_triage_equals_branch_triage(spark, sf001):
+    from sentrylake.plans.detection import incidents_standin_frame
+    found = incidents_standin_frame(spark, sf001)
+    one = [tuple(r) for r in incidents.triage_incidents(found).collect()]
+    chain = [tuple(r) for r in incidents.triage_by_branches(found).collect()]
+    assert one == chain and len(one) > 0
