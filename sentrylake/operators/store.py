@@ -61,10 +61,12 @@ BROADCAST_ID_LIMIT = 5_000_000
 def duplicate_ids(store: DataFrame) -> DataFrame:
     """Ids of re-stored copies: every id of an event except its smallest.
 
-    Only (key, id) pairs are shuffled: a per-key (min id, count) aggregate,
-    combined map-side, then the rows of keys seen more than once.
+    Each record is hashed once into narrow (id, key) pairs; only those are
+    shuffled: a per-key (min id, count) aggregate, combined map-side, then
+    the pairs of keys seen more than once.
     """
-    keyed = store.select("id", event_identity(F.col("source"), F.col("raw_json")).alias("_key"))
+    keyed = materialize(store.select("id", event_identity(F.col("source"), F.col("raw_json")).alias("_key")),
+                        "event-keys")
     firsts = (keyed.groupBy("_key").agg(F.min("id").alias("_keep"), F.count(F.lit(1)).alias("_n"))
                    .where(F.col("_n") > 1).select("_key", "_keep"))
     return (keyed.join(firsts, "_key").where(F.col("id") != F.col("_keep")).select("id"))

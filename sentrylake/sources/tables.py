@@ -20,9 +20,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when its files give fewer splits than cores.
+
+    The jobs parse JSON per row, which is CPU-bound; a small table stored in
+    one row group would otherwise run on one or two tasks.  Large inputs
+    already have more splits than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``{root}/{name}.parquet`` with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+    return spread(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name)))
 
 
 def read_event_store(spark: SparkSession, root: str) -> DataFrame:
