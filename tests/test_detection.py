@@ -253,3 +253,17 @@ def test_one_aggregate_triage_equals_branch_triage(spark, sf001):
     one = [tuple(r) for r in incidents.triage_incidents(found).collect()]
     chain = [tuple(r) for r in incidents.triage_by_branches(found).collect()]
     assert one == chain and len(one) > 0
+
+
+def test_float_text_matches_shortest_repr(spark):
+    import random
+    from sentrylake.functions.text import float_text
+    rng = random.Random(5)
+    # Risk scores lie in [0, 100]; the range below 1e7 covers every exponent rewrite for small values.
+    vals = [0.0, 100.0, 79.33333333333333, 1e-05, 0.0001, 0.00012345, 12345.678, -2.5e-07, -0.001, 123.0, 1e-300]
+    vals += [rng.uniform(0, 100) for _ in range(300)]
+    vals += [rng.random() * 10 ** rng.randint(-12, 6) * rng.choice([1, -1]) for _ in range(700)]
+    df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "v double")
+    got = df.select("v", float_text(F.col("v")).alias("t")).collect()
+    bad = [(r["v"], r["t"]) for r in got if r["t"] != ("None" if r["v"] is None else repr(r["v"]))]
+    assert bad == []
