@@ -27,10 +27,13 @@ def spread(df: DataFrame) -> DataFrame:
     one row group would otherwise run on one or two tasks.  Large inputs
     already have more splits than cores and are left as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access plan their own splits.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.timeparse import parse_event_time
 from ..operators import graph as g
 from ..operators import ingest as ing
 from ..operators import incidents as inc
@@ -95,7 +98,7 @@ def run_policy_scan(docs: DataFrame, violations_path: str, checkpoint: str,
     return _start(docs, handle, checkpoint, available_now, processing_time)
 
 
-def run_incidents(events: DataFrame, stored: callable, incidents_path: str, checkpoint: str,
+def run_incidents(events: DataFrame, stored: Callable[[], DataFrame], incidents_path: str, checkpoint: str,
                   lookback_hours: float = 1.0, min_risk: float = 60.0,
                   available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """After each batch of appended events, rescore the trailing window of the store.
@@ -104,8 +107,6 @@ def run_incidents(events: DataFrame, stored: callable, incidents_path: str, chec
     whole rather than scoring each micro-batch alone.  ``stored`` returns the
     current store as a DataFrame.
     """
-    from ..functions.timeparse import parse_event_time
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         newest = batch.agg(F.max(parse_event_time(F.col("event_time")))).first()[0]
         if newest is None:
