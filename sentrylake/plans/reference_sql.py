@@ -10,8 +10,18 @@ rules DuckDB does not share are tested by other means.
 # Strict ISO-8601 event time -> naive UTC timestamp (null otherwise).
 _TS = r"""CASE WHEN regexp_full_match(event_time,
     '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
-  THEN timezone('UTC', TRY_CAST(CASE WHEN regexp_matches(event_time, '(Z|[+-][0-9]{2}:[0-9]{2})$')
-                                     THEN event_time ELSE event_time || 'Z' END AS TIMESTAMPTZ)) END"""
+  THEN CASE
+    WHEN NOT regexp_matches(event_time, '[+-][0-9]{2}:[0-9]{2}$')
+      THEN TRY_CAST(regexp_extract(event_time, '^([^Z+]*[0-9])Z?$', 1) AS TIMESTAMP)
+    WHEN CAST(substr(event_time, -5, 2) AS INTEGER) < 24 AND CAST(substr(event_time, -2, 2) AS INTEGER) < 60
+      THEN CASE WHEN substr(event_time, -6, 1) = '+'
+             THEN TRY_CAST(left(event_time, length(event_time) - 6) AS TIMESTAMP)
+                  - to_hours(CAST(substr(event_time, -5, 2) AS INTEGER))
+                  - to_minutes(CAST(substr(event_time, -2, 2) AS INTEGER))
+             ELSE TRY_CAST(left(event_time, length(event_time) - 6) AS TIMESTAMP)
+                  + to_hours(CAST(substr(event_time, -5, 2) AS INTEGER))
+                  + to_minutes(CAST(substr(event_time, -2, 2) AS INTEGER)) END
+    END END"""
 
 _SEVERITY_SCORE = r"""CASE lower(severity) WHEN 'low' THEN 0.25 WHEN 'medium' THEN 0.5
   WHEN 'high' THEN 0.75 WHEN 'critical' THEN 1.0
