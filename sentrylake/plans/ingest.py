@@ -106,7 +106,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     start(spark)
     bad = materialize(ing.quarantine_bad_lines(read_table(spark, data_dir, "finding_files"),
                                    read_table(spark, data_dir, "trail_files")))
-    bad.write.mode("append").parquet(output_dir(spark, "quarantine"))
+    bad.write.parquet(output_dir(spark, "quarantine"))
     return bad
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators.batch import to_utc_datetime
 from ..session import checkpoint_root
+from ..sources.parts import latest_part, new_part
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
@@ -18,17 +19,18 @@ def output_dir(spark: SparkSession, name: str) -> str:
 
 
 def write_incident_list(spark: SparkSession, found: DataFrame, as_of, root: str | None = None) -> str:
-    """Replace the run day's incident list (JSON lines, one folder per day).
+    """Write a new version of the run day's incident list (JSON lines) and return its path.
 
-    An empty list is still written with its fields, so readers always find a
-    file with the incident schema.
+    Each day folder keeps versions side by side; the newest committed one is
+    the day's list (``latest_incident_list``), so a rerun replaces the list
+    without deleting anything.  An empty list is still written.
     """
     day = to_utc_datetime(as_of).date() if as_of is not None else _dt.date.today()
-    path = f"{root or output_dir(spark, 'incidents')}/day={day.isoformat()}"
+    path = new_part(f"{root or output_dir(spark, 'incidents')}/day={day.isoformat()}", "version")
     (found.select("id", F.date_format("event_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("timestamp"),
                   "source", "severity", "event_type", "description", "resource_arn",
                   "risk_score", "anomaly_score", "raw_json")
-          .write.mode("overwrite").option("ignoreNullFields", "false").json(path))
+          .write.option("ignoreNullFields", "false").json(path))
     return path
 
 
@@ -43,9 +45,15 @@ def read_incident_list(spark: SparkSession, path: str) -> DataFrame:
                       "raw_json")
 
 
+def latest_incident_list(spark: SparkSession, root: str, day) -> DataFrame | None:
+    """The day's incident list: its newest committed version, or None."""
+    path = latest_part(spark, f"{root}/day={day}")
+    return read_incident_list(spark, path) if path else None
+
+
 def write_outbox(df: DataFrame, path: str) -> str:
-    """Append rows to an outbox table (Parquet) that a sender drains."""
-    df.write.mode("append").parquet(path)
+    """Add rows to an outbox table (Parquet parts) that a sender drains."""
+    df.write.parquet(new_part(path, "batch"))
     return path
 
 
@@ -57,5 +65,5 @@ def write_ordered_text(df: DataFrame, column: str, order_column: str, path: str)
     single task holding all of it.
     """
     (df.repartitionByRange(order_column).sortWithinPartitions(order_column)
-       .select(column).write.mode("overwrite").option("lineSep", "\n").text(path))
+       .select(column).write.option("lineSep", "\n").text(path))
     return path

@@ -68,7 +68,7 @@ def policy_eks_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All nine rules plus invalid documents; the violations table is written."""
     found = materialize(pol.policy_scan(_docs(spark, data_dir)))
-    found.write.mode("overwrite").parquet(output_dir(spark, "violations"))
+    found.write.parquet(output_dir(spark, "violations"))
     return found
 
 

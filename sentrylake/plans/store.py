@@ -17,7 +17,7 @@ def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the last 30 days before the run time (the newest readable event) and rewrite the store."""
     store, as_of = store_and_as_of(spark, data_dir)
     kept = materialize(st.apply_retention(store, as_of, RETENTION_DAYS))
-    kept.write.mode("overwrite").parquet(output_dir(spark, "event-store-retained"))
+    kept.write.parquet(output_dir(spark, "event-store-retained"))
     return kept
 
 
@@ -26,15 +26,15 @@ def typed_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     start(spark)
     typed, quarantine = st.typed_event_store(read_event_store(spark, data_dir))
     root = output_dir(spark, "event-store-typed")
-    typed.write.mode("overwrite").partitionBy("event_date").parquet(f"{root}/events")
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    typed.write.partitionBy("event_date").parquet(f"{root}/events")
+    quarantine.write.parquet(f"{root}/quarantine")
     return typed
 
 
 def dedup_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     start(spark)
     kept = materialize(st.dedup_event_store(read_event_store(spark, data_dir)))
-    kept.write.mode("overwrite").parquet(output_dir(spark, "event-store-dedup"))
+    kept.write.parquet(output_dir(spark, "event-store-dedup"))
     return kept
 
 

@@ -74,7 +74,7 @@ def materialize(df, name: str = "stage"):
     """
     spark = df.sparkSession
     path = work_dir(spark, f"materialized/{name}")
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

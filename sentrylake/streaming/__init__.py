@@ -1,8 +1,8 @@
 """Structured Streaming forms of ingest, counting, graph load, policy scan and detection.
 
 Every job reads a growing folder with a file-stream source and does its work
-in ``foreachBatch``.  Each micro-batch writes one part named after its batch
-id with overwrite, and de-duplicates against everything stored except that
-part, so a batch replayed after a failure rewrites the same rows: results do
-not depend on batching or restarts.
+in ``foreachBatch``.  Each micro-batch writes only what is not stored yet, as
+a new committed part (nothing is overwritten or deleted), so a batch replayed
+after a failure adds nothing twice: results do not depend on batching or
+restarts.
 """

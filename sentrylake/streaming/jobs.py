@@ -18,6 +18,7 @@ from ..operators.batch import select_batch
 from ..operators.store import count_by_source_severity
 from ..sources.event_store import EventStore, as_store_rows, assign_ids, new_events
 from ..sources.graph_store import GraphStore
+from ..sources.parts import committed_parts, latest_part, new_part
 from ..session import materialize
 
 INGEST_ORDER = ["source", "file_id", "item_no"]
@@ -34,11 +35,14 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
 
 
 def _append_new(store: EventStore, candidates: DataFrame, batch_id: int) -> None:
-    run = f"batch-{batch_id:09d}"
-    fresh = new_events(candidates, store.keys(exclude_runs=[run]), INGEST_ORDER)
-    top = store.read(exclude_runs=[run]).agg(F.max("id")).first()[0] or 0
-    fresh = materialize(assign_ids(fresh, top))
-    store.append(as_store_rows(fresh), run_id=run)
+    """Append the batch's events not yet stored.
+
+    A batch replayed after a failure finds its own earlier rows stored (if
+    that write committed) and appends nothing, so no row is stored twice.
+    """
+    fresh = materialize(assign_ids(new_events(candidates, store.keys(), INGEST_ORDER), store.max_id()))
+    if fresh.limit(1).count():
+        store.append(as_store_rows(fresh), label=f"batch-{batch_id:09d}")
 
 
 def run_ingest_findings(files: DataFrame, store: EventStore, checkpoint: str,
@@ -63,13 +67,14 @@ def run_severity_counts(events: DataFrame, counts_path: str, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Running (source, severity) counts in Spark's checkpointed aggregation state.
 
-    Each batch overwrites the counts table with the complete current counts,
-    so a replayed batch writes the same table.
+    Each batch writes the complete current counts as a new version of the
+    counts table; readers take the newest committed version
+    (``latest_counts``), and a replayed batch writes the same counts again.
     """
     agg = events.groupBy("source", "severity").agg(F.count(F.lit(1)).alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_path)
+        batch.write.parquet(new_part(counts_path, f"batch-{batch_id:09d}"))
 
     writer = (agg.writeStream.outputMode("complete").foreachBatch(handle)
                  .option("checkpointLocation", checkpoint))
@@ -85,16 +90,25 @@ def run_graph_load(events: DataFrame, graph: GraphStore, checkpoint: str,
     """Upsert vertices and edges of critical events as they are appended."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         ev = materialize(g.graph_events(batch))
-        graph.upsert(g.graph_vertices(ev), g.graph_edges(ev), run_id=f"batch-{batch_id:09d}")
+        graph.upsert(g.graph_vertices(ev), g.graph_edges(ev))
     return _start(events, handle, checkpoint, available_now, processing_time)
 
 
 def run_policy_scan(docs: DataFrame, violations_path: str, checkpoint: str,
                     available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Append each batch's violations as its own part (replays overwrite the part)."""
+    """Append each batch's violations not yet stored as a new part.
+
+    A replayed batch finds its violations stored and adds nothing.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (pol.policy_scan(batch).write.mode("overwrite")
-            .parquet(f"{violations_path}/batch={batch_id:09d}"))
+        found = pol.policy_scan(batch)
+        parts = committed_parts(batch.sparkSession, violations_path)
+        if parts:
+            stored = batch.sparkSession.read.parquet(*parts).select("doc_id", "rule_id", "msg")
+            found = found.join(stored, ["doc_id", "rule_id", "msg"], "left_anti")
+        found = materialize(found, "violations")
+        if found.limit(1).count():
+            found.write.parquet(new_part(violations_path, f"batch-{batch_id:09d}"))
     return _start(docs, handle, checkpoint, available_now, processing_time)
 
 
@@ -105,7 +119,8 @@ def run_incidents(events: DataFrame, stored: Callable[[], DataFrame], incidents_
 
     Scores are relative to the batch, so the stored lookback is rescored as a
     whole rather than scoring each micro-batch alone.  ``stored`` returns the
-    current store as a DataFrame.
+    current store as a DataFrame; each batch writes a new version of the
+    incident list (the newest committed one is current).
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         newest = batch.agg(F.max(parse_event_time(F.col("event_time")))).first()[0]
@@ -114,5 +129,13 @@ def run_incidents(events: DataFrame, stored: Callable[[], DataFrame], incidents_
         window = select_batch(stored(), newest, lookback_hours)
         scores = risk.score_events(window, keep_columns=["description", "raw_json"])
         found = inc.incidents_from_scores(scores, min_risk)
-        found.write.mode("overwrite").parquet(incidents_path)
+        found.write.parquet(new_part(incidents_path, f"batch-{batch_id:09d}"))
     return _start(events, handle, checkpoint, available_now, processing_time)
+
+
+def latest_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The current (source, severity, n) table written by ``run_severity_counts``."""
+    path = latest_part(spark, counts_path)
+    if path is None:
+        return spark.createDataFrame([], "source string, severity string, n bigint")
+    return spark.read.schema("source string, severity string, n bigint").parquet(path)

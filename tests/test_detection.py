@@ -227,12 +227,12 @@ def test_bundle_block_rendering(spark):
 
 def test_hourly_detection_run_writes_the_day_list(spark, sf001, tmp_path):
     import datetime as dt
-    from sentrylake.plans.outputs import read_incident_list
+    from sentrylake.plans.outputs import latest_incident_list
     store = read_event_store(spark, sf001)
     as_of = dt.datetime(2024, 3, 20, 12, 0)
     out = str(tmp_path / "incidents")
     n_day = detection.run_critical_incidents(spark, store, out, as_of, lookback_hours=24 * 3, min_risk=60)
-    listed = read_incident_list(spark, f"{out}/day=2024-03-20").collect()
+    listed = latest_incident_list(spark, out, "2024-03-20").collect()
     assert len(listed) == n_day
     batch_ids = {r["id"] for r in select_batch(store, as_of, 24 * 3).collect()}
     assert {r["id"] for r in listed} <= batch_ids and len(batch_ids) >= 10
@@ -240,11 +240,11 @@ def test_hourly_detection_run_writes_the_day_list(spark, sf001, tmp_path):
     # which gives no incidents and an empty list for that day.
     late = dt.datetime(2024, 4, 5, 0, 0)
     assert detection.run_critical_incidents(spark, store, out, late, lookback_hours=1) == 0
-    empty = read_incident_list(spark, f"{out}/day=2024-04-05")
+    empty = latest_incident_list(spark, out, "2024-04-05")
     assert empty.count() == 0 and "risk_score" in empty.columns
     # Rerunning a day replaces its list.
     again = detection.run_critical_incidents(spark, store, out, as_of, lookback_hours=24 * 3, min_risk=60)
-    assert read_incident_list(spark, f"{out}/day=2024-03-20").count() == again
+    assert latest_incident_list(spark, out, "2024-03-20").count() == again
 
 
 def test_one_aggregate_triage_equals_branch_triage(spark, sf001):
