@@ -67,8 +67,9 @@ def incidents_standin(spark: SparkSession, data_dir: str) -> DataFrame:
 def critical_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the batch with the forest, keep risk >= 60 and write the day's incident list."""
     batch, store = whole_store_batch(spark, data_dir)
-    scores = risk.score_events(batch, keep_columns=_INCIDENT_EXTRA)
-    found = materialize(incidents.incidents_from_scores(scores, DEFAULT_MIN_RISK))
+    scored = risk.score_events(batch).where(F.col("risk_score") >= DEFAULT_MIN_RISK)
+    found = materialize(incidents.incidents_from_scores(incidents.attach_stored_text(scored, batch),
+                                                        DEFAULT_MIN_RISK))
     write_incident_list(spark, found, store_ops.latest_event_time(store))
     return found
 
@@ -107,7 +108,8 @@ def run_critical_incidents(spark: SparkSession, store: DataFrame, output_root: s
     from ..operators.batch import select_batch
     start(spark)
     batch = select_batch(store, as_of, lookback_hours)
-    scores = risk.score_events(batch, keep_columns=_INCIDENT_EXTRA)
-    found = materialize(incidents.incidents_from_scores(scores, min_risk), "incidents")
+    scored = risk.score_events(batch).where(F.col("risk_score") >= float(min_risk))
+    found = materialize(incidents.incidents_from_scores(incidents.attach_stored_text(scored, batch), min_risk),
+                        "incidents")
     write_incident_list(spark, found, as_of, output_root)
     return found.count()

@@ -127,8 +127,8 @@ def run_incidents(events: DataFrame, stored: Callable[[], DataFrame], incidents_
         if newest is None:
             return
         window = select_batch(stored(), newest, lookback_hours)
-        scores = risk.score_events(window, keep_columns=["description", "raw_json"])
-        found = inc.incidents_from_scores(scores, min_risk)
+        scored = risk.score_events(window).where(F.col("risk_score") >= float(min_risk))
+        found = inc.incidents_from_scores(inc.attach_stored_text(scored, window), min_risk)
         found.write.parquet(new_part(incidents_path, f"batch-{batch_id:09d}"))
     return _start(events, handle, checkpoint, available_now, processing_time)
 
