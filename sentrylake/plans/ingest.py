@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest as ing
-from ..operators.batch import as_timestamp
 from ..operators.store import count_by_source_severity
 from ..sources.event_store import EventStore, as_store_rows, assign_ids, new_events
 from ..sources.tables import read_table, table_path

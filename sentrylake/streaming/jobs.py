@@ -15,7 +15,6 @@ from ..operators import incidents as inc
 from ..operators import policy as pol
 from ..operators import risk
 from ..operators.batch import select_batch
-from ..operators.store import count_by_source_severity
 from ..sources.event_store import EventStore, as_store_rows, assign_ids, new_events
 from ..sources.graph_store import GraphStore
 from ..sources.parts import committed_parts, latest_part, new_part

@@ -267,3 +267,16 @@ def test_float_text_matches_shortest_repr(spark):
     got = df.select("v", float_text(F.col("v")).alias("t")).collect()
     bad = [(r["v"], r["t"]) for r in got if r["t"] != ("None" if r["v"] is None else repr(r["v"]))]
     assert bad == []
+
+
+def test_retention_and_newest_first(spark):
+    import datetime as dt
+    from sentrylake.operators.batch import sort_recent_first
+    from sentrylake.operators.store import RETENTION_DAYS, retain
+    rows = [(1, "2024-03-01T00:00:00Z"), (2, "2024-03-25T00:00:00Z"), (3, "bad"), (4, "2024-04-02T00:00:00Z"),
+            (5, "2024-03-25T00:00:00Z")]
+    df = spark.createDataFrame(rows, "id bigint, event_time string").withColumn("event_ts", parse_event_time(F.col("event_time")))
+    kept = sorted(r["id"] for r in retain(df, "event_ts", dt.datetime(2024, 4, 1), RETENTION_DAYS["events"]).collect())
+    assert kept == [2, 3, 4, 5]
+    assert retain(df, "event_ts", dt.datetime(2024, 4, 1), RETENTION_DAYS["tickets"]).count() == 5
+    assert [r["id"] for r in sort_recent_first(df).collect()] == [4, 2, 5, 1, 3]
