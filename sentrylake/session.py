@@ -77,16 +77,3 @@ def materialize(df, name: str = "stage"):
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
-
-def checkpoint(df):
-    """Reliable checkpoint computed once: cached while the checkpoint is written.
-
-    Used for the small per-iteration state of iterative jobs, where a Parquet
-    round trip costs more than it saves; the checkpoint files live in the
-    shared checkpoint folder, so lost executors recompute nothing older.
-    """
-    from pyspark import StorageLevel
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
