@@ -61,3 +61,19 @@ def select_batch(store: DataFrame, as_of, lookback_hours: float | None) -> DataF
 def sort_recent_first(events: DataFrame) -> DataFrame:
     """Events newest first (ties by id), for listings of a batch."""
     return events.orderBy(F.col("event_ts").desc_nulls_last(), F.col("id"))
+
+
+def select_typed_batch(typed: DataFrame, as_of, lookback_hours: float | None) -> DataFrame:
+    """The lookback batch read from the typed store partitioned by ``event_date``.
+
+    The date bound is a partition filter, so only the folders of the days
+    the window touches are listed and read.  Returns the raw store layout
+    (``event_time`` as ISO text) plus ``event_ts``, like ``select_batch``.
+    """
+    df = typed.withColumn("event_ts", F.col("event_time"))
+    if lookback_hours is not None:
+        cutoff_dt = to_utc_datetime(as_of) - _dt.timedelta(hours=float(lookback_hours))
+        df = df.where((F.col("event_date") >= F.lit(cutoff_dt.date().isoformat()).cast("date"))
+                      & (F.col("event_ts") > as_timestamp(cutoff_dt)))
+    return (df.withColumn("event_time", F.date_format("event_ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))
+              .drop("event_date"))

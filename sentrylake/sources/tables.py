@@ -43,3 +43,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_event_store(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "event_store")
+
+
+def read_typed_store(spark: SparkSession, path: str) -> DataFrame:
+    """The typed event store written partitioned by ``event_date``."""
+    return spark.read.schema(schemas.TYPED_EVENT_STORE).parquet(path)
