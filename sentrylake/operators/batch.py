@@ -77,3 +77,10 @@ def select_typed_batch(typed: DataFrame, as_of, lookback_hours: float | None) ->
                       & (F.col("event_ts") > as_timestamp(cutoff_dt)))
     return (df.withColumn("event_time", F.date_format("event_ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))
               .drop("event_date"))
+
+
+def lookback_batch(store: DataFrame, as_of, lookback_hours: float | None) -> DataFrame:
+    """The lookback batch of a raw store or of the typed store partitioned by ``event_date``."""
+    if "event_date" in store.columns:
+        return select_typed_batch(store, as_of, lookback_hours)
+    return select_batch(store, as_of, lookback_hours)

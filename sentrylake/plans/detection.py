@@ -104,10 +104,12 @@ def run_critical_incidents(spark: SparkSession, store: DataFrame, output_root: s
     """The hourly detection run: score the lookback batch with the forest, keep
     risk >= min_risk, replace the day's incident list below ``output_root`` and
     return the number of incidents.  Fewer than ten batch rows give none.
+    ``store`` is the raw store or the typed store partitioned by event_date,
+    whose date folders outside the window are not read.
     """
-    from ..operators.batch import select_batch
+    from ..operators.batch import lookback_batch
     start(spark)
-    batch = select_batch(store, as_of, lookback_hours)
+    batch = lookback_batch(store, as_of, lookback_hours)
     scored = risk.score_events(batch).where(F.col("risk_score") >= float(min_risk))
     found = materialize(incidents.incidents_from_scores(incidents.attach_stored_text(scored, batch), min_risk),
                         "incidents")

@@ -14,7 +14,7 @@ from ..operators import ingest as ing
 from ..operators import incidents as inc
 from ..operators import policy as pol
 from ..operators import risk
-from ..operators.batch import select_batch
+from ..operators.batch import lookback_batch
 from ..sources.event_store import EventStore, as_store_rows, assign_ids, new_events
 from ..sources.graph_store import GraphStore
 from ..sources.parts import committed_parts, latest_part, new_part
@@ -125,7 +125,7 @@ def run_incidents(events: DataFrame, stored: Callable[[], DataFrame], incidents_
         newest = batch.agg(F.max(parse_event_time(F.col("event_time")))).first()[0]
         if newest is None:
             return
-        window = select_batch(stored(), newest, lookback_hours)
+        window = lookback_batch(stored(), newest, lookback_hours)
         scored = risk.score_events(window).where(F.col("risk_score") >= float(min_risk))
         found = inc.incidents_from_scores(inc.attach_stored_text(scored, window), min_risk)
         found.write.parquet(new_part(incidents_path, f"batch-{batch_id:09d}"))
