@@ -14,7 +14,7 @@ from sentrylake.operators import iforest, incidents, response, risk
 from sentrylake.operators.batch import select_batch
 from sentrylake.operators.features import with_features
 from sentrylake.plans import detection, response as response_plans
-from sentrylake.sources.tables import read_event_store
+from sentrylake.sources.tables import read_event_store, read_table
 
 from . import brute
 
@@ -280,3 +280,22 @@ def test_retention_and_newest_first(spark):
     assert kept == [2, 3, 4, 5]
     assert retain(df, "event_ts", dt.datetime(2024, 4, 1), RETENTION_DAYS["tickets"]).count() == 5
     assert [r["id"] for r in sort_recent_first(df).collect()] == [4, 2, 5, 1, 3]
+
+
+def test_response_run_shares_one_triage(spark, sf001):
+    import glob
+    import os
+    from sentrylake.plans import response as rp
+    from sentrylake.sources.parts import committed_parts
+    out = rp.respond(spark, sf001)
+    tickets = spark.read.parquet(*committed_parts(spark, out["tickets"]))
+    requests = spark.read.parquet(*committed_parts(spark, out["requests"]))
+    t_ids = sorted(r["incident_id"] for r in tickets.collect())
+    assert t_ids and t_ids == sorted(r["incident_id"] for r in requests.collect())
+    assert len(set(t_ids)) == len(t_ids)
+    blocks = response.remediation_bundle(rp.triage_frame(spark, sf001),
+                                         read_table(spark, sf001, "remediation_responses")).collect()
+    ordered = [r["block"] for r in sorted(blocks, key=lambda r: r["rank"])]
+    folder = out["bundle"].replace("file:", "")
+    text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(os.path.join(folder, "part-*"))))
+    assert text == "\n".join(ordered) + "\n"
