@@ -68,10 +68,6 @@ def _json_is(x: Column, text: str) -> Column:
     return F.coalesce(F.to_json(x) == F.lit(text), F.lit(False))
 
 
-def _any(rtype: str, pred) -> Column:
-    return F.coalesce(F.exists(resources_of(rtype), pred), F.lit(False))
-
-
 def _has_string(arr: Column, value: str) -> Column:
     return F.coalesce(F.exists(arr, lambda c: F.to_json(c) == F.lit(f'"{value}"')), F.lit(False))
 
@@ -142,32 +138,44 @@ RESOURCE_RULES = {
 }
 
 
-def string_lines() -> Column:
-    lines = _get("v", "$.lines", "array<variant>")
-    return F.transform(F.filter(lines, lambda x: F.schema_of_variant(x) == "STRING"),
-                       lambda x: F.lower(F.try_variant_get(x, "$", "string")))
+RESOURCE_TYPES = sorted({rtype for rtype, _ in RESOURCE_RULES.values()})
 
 
-def _contains(keyword: str):
-    return lambda line: line.contains(keyword)
+def _type_col(rtype: str) -> str:
+    return f"_r_{rtype}"
 
 
-def _one_of(ids: list[str]):
-    return lambda rule: rule.isin(ids)
+def with_rule_inputs(parsed: DataFrame) -> DataFrame:
+    """Project once what the rules read: the lower-cased lines and each type's resources.
+
+    Lines are joined by U+0000, which no keyword contains, so a keyword found
+    in the joined text lies within one line.  Projecting these first keeps
+    each extraction to one evaluation per document.
+    """
+    lines = _get("v", "$.lines", "array<variant>")
+    strings = F.transform(F.filter(lines, lambda x: F.schema_of_variant(x) == "STRING"),
+                          lambda x: F.try_variant_get(x, "$", "string"))
+    return parsed.select("doc_id", "valid",
+                         F.lower(F.array_join(strings, "\u0000")).alias("_lines"),
+                         *[resources_of(t).alias(_type_col(t)) for t in RESOURCE_TYPES])
 
 
 def keyword_hits() -> Column:
     """Array of (rule_id, msg) for each destructive keyword found in some line."""
-    lines = string_lines()
     msg, _ = RULES["destructive_keywords"]
-    hits = [F.when(F.coalesce(F.exists(lines, _contains(k)), F.lit(False)),
+    text = F.col("_lines")
+    hits = [F.when(F.coalesce(text.contains(k), F.lit(False)),
                    F.struct(F.lit("destructive_keywords").alias("rule_id"), F.lit(msg + k).alias("msg")))
             for k in DESTRUCTIVE_KEYWORDS]
     return F.filter(F.array(*hits), lambda x: x.isNotNull())
 
 
+def _any_of(rtype: str, pred) -> Column:
+    return F.coalesce(F.exists(F.col(_type_col(rtype)), pred), F.lit(False))
+
+
 def rule_hits(rule_ids=None) -> Column:
-    """Array of (rule_id, msg) violated by the document in ``v``."""
+    """Array of (rule_id, msg) violated by a document projected by ``with_rule_inputs``."""
     rule_ids = list(RULES) if rule_ids is None else rule_ids
     parts = []
     if "destructive_keywords" in rule_ids:
@@ -176,20 +184,23 @@ def rule_hits(rule_ids=None) -> Column:
     for rid in rule_ids:
         if rid in RESOURCE_RULES:
             rtype, pred = RESOURCE_RULES[rid]
-            singles.append(F.when(_any(rtype, pred), F.struct(F.lit(rid).alias("rule_id"),
-                                                              F.lit(RULES[rid][0]).alias("msg"))))
+            singles.append(F.when(_any_of(rtype, pred), F.struct(F.lit(rid).alias("rule_id"),
+                                                                 F.lit(RULES[rid][0]).alias("msg"))))
     if singles:
         parts.append(F.filter(F.array(*singles), lambda x: x.isNotNull()))
     return F.flatten(F.array(*parts)) if len(parts) > 1 else parts[0]
 
 
+def _invalid() -> Column:
+    return F.array(F.struct(F.lit(INVALID_DOCUMENT[0]).alias("rule_id"), F.lit(INVALID_DOCUMENT[1]).alias("msg")))
+
+
 def violations(docs: DataFrame, rule_ids=None, include_invalid: bool = True) -> DataFrame:
     """(doc_id, rule_id, msg) for the given rules; invalid documents get one row."""
-    parsed = parsed_documents(docs)
-    invalid = F.array(F.struct(F.lit(INVALID_DOCUMENT[0]).alias("rule_id"), F.lit(INVALID_DOCUMENT[1]).alias("msg")))
+    inputs = with_rule_inputs(parsed_documents(docs))
     none = F.array().cast("array<struct<rule_id:string,msg:string>>")
-    hits = F.when(F.col("valid"), rule_hits(rule_ids)).otherwise(invalid if include_invalid else none)
-    return (parsed.select("doc_id", F.explode(hits).alias("h"))
+    hits = F.when(F.col("valid"), rule_hits(rule_ids)).otherwise(_invalid() if include_invalid else none)
+    return (inputs.select("doc_id", F.explode(hits).alias("h"))
                   .select("doc_id", "h.rule_id", "h.msg"))
 
 
@@ -203,9 +214,8 @@ def policy_scan(docs: DataFrame) -> DataFrame:
 
 def policy_gate(docs: DataFrame) -> DataFrame:
     """Per document: verdict, highest documented severity of its violations and their count."""
-    parsed = parsed_documents(docs)
-    invalid = F.array(F.struct(F.lit(INVALID_DOCUMENT[0]).alias("rule_id"), F.lit(INVALID_DOCUMENT[1]).alias("msg")))
-    hits = F.array_distinct(F.when(F.col("valid"), rule_hits()).otherwise(invalid))
+    inputs = with_rule_inputs(parsed_documents(docs))
+    hits = F.array_distinct(F.when(F.col("valid"), rule_hits()).otherwise(_invalid()))
     rules = F.transform(hits, lambda h: h["rule_id"])
     grade = None
     for level in GRADE_ORDER:
@@ -213,7 +223,7 @@ def policy_gate(docs: DataFrame) -> DataFrame:
         cond = F.exists(rules, _one_of(ids))
         grade = F.when(cond, F.lit(level)) if grade is None else grade.when(cond, F.lit(level))
     n = F.size(hits).cast("long")
-    return parsed.select("doc_id", F.when(n == 0, "pass").otherwise("fail").alias("verdict"),
+    return inputs.select("doc_id", F.when(n == 0, "pass").otherwise("fail").alias("verdict"),
                          grade.alias("grade"), n.alias("n_violations"))
 
 
