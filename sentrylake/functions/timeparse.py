@@ -12,26 +12,24 @@ from pyspark.sql import functions as F
 ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 
 
-_LOCAL_PART = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)"
-_OFFSET_PART = r"([+-])([0-9]{2}):([0-9]{2})$"
-
-
 def parse_event_time(text: Column) -> Column:
     """Text -> timestamp (UTC session); null for anything not in the strict form.
 
-    The local part is read as UTC and a ``±HH:MM`` offset (hours under 24,
-    minutes under 60) is subtracted arithmetically, so offsets beyond the
-    JVM's ±18:00 zone range are read too.
+    One strict pattern test, then: text ending in ``Z`` or without an offset
+    is cast directly (the session is UTC); a ``±HH:MM`` offset (hours under
+    24, minutes under 60), always the last six characters, is subtracted
+    arithmetically, so offsets beyond the JVM's ±18:00 zone range are read too.
     """
-    local = F.regexp_extract(text, _LOCAL_PART, 1).try_cast("timestamp")
-    sign = F.regexp_extract(text, _OFFSET_PART, 1)
-    hh = F.regexp_extract(text, _OFFSET_PART, 2).try_cast("int")
-    mm = F.regexp_extract(text, _OFFSET_PART, 3).try_cast("int")
-    has_offset = sign != ""
+    n = F.length(text)
+    sign = F.substring(text, n - 5, 1)
+    has_offset = sign.isin("+", "-")
+    hh = F.substring(text, n - 4, 2).try_cast("int")
+    mm = F.substring(text, n - 1, 2).try_cast("int")
+    local = F.substring(text, F.lit(1), n - 6).try_cast("timestamp")
     shift = F.make_dt_interval(F.lit(0), hh, mm, F.lit(0))
-    shifted = (F.when(~has_offset, local)
-                .when((hh < 24) & (mm < 60), F.when(sign == "+", local - shift).otherwise(local + shift)))
-    return F.when(text.rlike(ISO_TIME_PATTERN), shifted)
+    return (F.when(~text.rlike(ISO_TIME_PATTERN), F.lit(None).cast("timestamp"))
+             .when(~has_offset, text.try_cast("timestamp"))
+             .when((hh < 24) & (mm < 60), F.when(sign == "+", local - shift).otherwise(local + shift)))
 
 
 def utc_date(ts: Column) -> Column:

@@ -65,6 +65,9 @@ def canonical(text):
 def parse_time(text):
     if not isinstance(text, str) or not ISO.match(text):
         return None
+    offset = re.search(r"([+-])([0-9]{2}):([0-9]{2})$", text)
+    if offset and (int(offset.group(2)) >= 24 or int(offset.group(3)) >= 60):
+        return None
     t = text.replace("Z", "+00:00")
     frac = re.search(r"\.([0-9]+)", t)
     if frac:
