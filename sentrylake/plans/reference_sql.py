@@ -291,7 +291,8 @@ canon AS (
   SELECT src_arn, lt AS link_type, dst_arn,
          arg_max(src_kind, {'t': observed_at, 'l': link_id}) FILTER (WHERE src_kind IS NOT NULL) AS src_kind,
          arg_max(dst_kind, {'t': observed_at, 'l': link_id}) FILTER (WHERE dst_kind IS NOT NULL) AS dst_kind,
-         count(*) AS n_observed, min(observed_at) AS first_seen, max(observed_at) AS last_seen
+         count(*) AS n_observed, timezone('UTC', min(observed_at)) AS first_seen,
+         timezone('UTC', max(observed_at)) AS last_seen
   FROM clean GROUP BY src_arn, lt, dst_arn)
 """
 
