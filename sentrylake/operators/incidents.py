@@ -94,3 +94,51 @@ def triage_by_branches(incidents: DataFrame) -> DataFrame:
     row = F.struct(*[F.col(c) for c in INCIDENT_COLUMNS])
     return (both.groupBy("resource_arn", "event_type").agg(F.max_by(row, rank_key).alias("r"))
                 .select("r.*").orderBy(*incident_order()))
+
+
+TIMELINE_WINDOW_SECONDS = 3600
+HUB_VALUE = "unknown"
+
+
+def incident_timeline(triaged: DataFrame, events: DataFrame,
+                      window_seconds: int = TIMELINE_WINDOW_SECONDS) -> DataFrame:
+    """Events of the same account or resource within ``window_seconds`` of each incident.
+
+    ``triaged`` carries ``id``, ``event_time`` and ``resource_arn`` of each
+    incident and ``account_id``; ``events`` carries ``id``, ``event_ts``,
+    ``account_id``, ``resource_arn``, ``source``, ``event_type`` and
+    ``severity``.  The interval join is an equi-join on (account or resource,
+    time bucket of one window), with each incident copied to its bucket and
+    the two neighbours, then an exact time test; the bucket also spreads a
+    busy account over many join keys.  'unknown' accounts and resources link
+    nothing.  One row per (incident, event), the incident itself left out,
+    with relation 'account', 'resource' or 'both' and the offset in seconds.
+    """
+    w = float(window_seconds)
+    inc = (triaged.select(F.col("id").alias("incident_id"), F.col("event_time").alias("inc_time"),
+                          F.col("account_id").alias("inc_account"), F.col("resource_arn").alias("inc_arn"))
+                  .withColumn("_b", F.explode(F.sequence(
+                      F.floor(F.unix_micros("inc_time") / 1e6 / w).cast("long") - 1,
+                      F.floor(F.unix_micros("inc_time") / 1e6 / w).cast("long") + 1))))
+    ev = (events.select(F.col("id").alias("event_id"), F.col("event_ts").alias("event_time"), "account_id",
+                        "resource_arn", "source", "event_type", "severity")
+                .withColumn("_b", F.floor(F.unix_micros("event_time") / 1e6 / w).cast("long")))
+    near = (F.abs(F.unix_micros("event_time") - F.unix_micros("inc_time")) <= F.lit(int(w * 1e6)))
+    by_account = (ev.where(F.col("account_id") != HUB_VALUE)
+                    .join(inc.where(F.col("inc_account") != HUB_VALUE),
+                          (F.col("account_id") == F.col("inc_account")) & (ev["_b"] == inc["_b"]))
+                    .where(near).select("incident_id", "event_id", "inc_time", "event_time", "source",
+                                        "event_type", "severity", F.lit("account").alias("rel")))
+    by_resource = (ev.where(F.col("resource_arn") != HUB_VALUE)
+                     .join(inc.where(F.col("inc_arn") != HUB_VALUE),
+                           (F.col("resource_arn") == F.col("inc_arn")) & (ev["_b"] == inc["_b"]))
+                     .where(near).select("incident_id", "event_id", "inc_time", "event_time", "source",
+                                         "event_type", "severity", F.lit("resource").alias("rel")))
+    both = by_account.unionByName(by_resource).where(F.col("incident_id") != F.col("event_id"))
+    rels = F.array_sort(F.collect_set("rel"))
+    return (both.groupBy("incident_id", "event_id", "inc_time", "event_time", "source", "event_type", "severity")
+                .agg(rels.alias("_rels"))
+                .select("incident_id", "event_id", "event_time",
+                        F.when(F.size("_rels") == 2, F.lit("both")).otherwise(F.col("_rels")[0]).alias("relation"),
+                        ((F.unix_micros("event_time") - F.unix_micros("inc_time")) / 1e6).alias("offset_sec"),
+                        "source", "event_type", "severity"))

@@ -69,3 +69,14 @@ def respond(spark: SparkSession, data_dir: str) -> dict[str, str]:
         "bundle": write_ordered_text(response.remediation_bundle(triaged, responses), "block", "rank",
                                      output_dir(spark, "remediation-bundle")),
     }
+
+
+def incident_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each triaged incident, stored events of its account or resource within an hour of it."""
+    from ..operators.batch import select_batch
+    from ..sources.tables import read_event_store
+    triaged = triage_frame(spark, data_dir)
+    batch = select_batch(read_event_store(spark, data_dir), None, None)
+    accounts = batch.select("id", "account_id")
+    with_account = incidents.attach_stored_text(triaged, accounts, ("account_id",))
+    return incidents.incident_timeline(with_account, batch)

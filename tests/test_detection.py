@@ -17,6 +17,7 @@ from sentrylake.plans import detection, response as response_plans
 from sentrylake.sources.tables import read_event_store, read_table
 
 from . import brute
+from .compare import canon
 
 STORE_SCHEMA = ("id bigint, event_time string, source string, severity string, event_type string, "
                 "description string, resource_arn string, account_id string, region string, raw_json string, "
@@ -299,3 +300,28 @@ def test_response_run_shares_one_triage(spark, sf001):
     folder = out["bundle"].replace("file:", "")
     text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(os.path.join(folder, "part-*"))))
     assert text == "\n".join(ordered) + "\n"
+
+
+def test_incident_timeline_matches_plain_python(spark, sf001):
+    from sentrylake.plans import response as rp
+    triaged = rp.triage_frame(spark, sf001).collect()
+    store = brute.read(sf001, "event_store")
+    events = []
+    for r in store.itertuples():
+        ts = brute.parse_time(r.event_time)
+        if ts is not None:
+            events.append((r.id, ts, r.account_id, r.resource_arn, r.source, r.event_type, r.severity))
+    account_of = {e[0]: e[2] for e in events}
+    want = []
+    for inc in triaged:
+        acct, arn, t0 = account_of[inc["id"]], inc["resource_arn"], inc["event_time"]
+        for eid, ts, a, res, src, et, sev in events:
+            if eid == inc["id"] or abs((ts - t0).total_seconds()) > 3600:
+                continue
+            rel = {x for x, hit in [("account", a == acct and a != "unknown"),
+                                    ("resource", res == arn and res != "unknown")] if hit}
+            if rel:
+                want.append((inc["id"], eid, ts, "both" if len(rel) == 2 else rel.pop(),
+                             (ts - t0).total_seconds(), src, et, sev))
+    got = canon([tuple(r) for r in rp.incident_timeline(spark, sf001).collect()])
+    assert got == canon(want) and len(got) > 0
