@@ -42,14 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be set to a folder every executor can reach.  Only
     when it is unset on a local master (tests, a laptop) is a fresh local
-    folder taken and registered.
+    folder taken and registered.  The context's checkpoint folder is set once.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    current = None
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        current = None
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+        root = current
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
@@ -57,7 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="sentrylake-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not current:
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
