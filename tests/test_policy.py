@@ -12,7 +12,7 @@ from . import brute
 from .compare import assert_same, canon
 from .conftest import sf_dir
 
-# (resource type, body, rules that fire)
+# Made up for the test: resource bodies as (resource type, body, rules that fire).
 CASES = [
     ("aws_s3_bucket", {}, {"s3_public_acls"}),
     ("aws_s3_bucket", {"public_access_block": None}, {"s3_access_block", "s3_public_acls"}),
