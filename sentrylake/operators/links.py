@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from ..session import materialize
 
@@ -58,11 +58,13 @@ def privilege_reach(canon: DataFrame, max_hops: int = 4) -> DataFrame:
                        .distinct().withColumn("hops", F.lit(1))))
     visited = frontier
     for hop in range(2, max_hops):
-        nxt = materialize((frontier.join(assumed.withColumnRenamed("src_arn", "node"), "node")
-                       .select("user_arn", F.col("dst_arn").alias("node")).distinct()
-                       .join(visited.select("user_arn", "node"), ["user_arn", "node"], "left_anti")
-                       .withColumn("hops", F.lit(hop))))
-        if nxt.limit(1).count() == 0:
+        grown = Observation("frontier_size")
+        nxt = materialize(frontier.join(assumed.withColumnRenamed("src_arn", "node"), "node")
+                                  .select("user_arn", F.col("dst_arn").alias("node")).distinct()
+                                  .join(visited.select("user_arn", "node"), ["user_arn", "node"], "left_anti")
+                                  .withColumn("hops", F.lit(hop))
+                                  .observe(grown, F.count(F.lit(1)).alias("n")), "frontier")
+        if not grown.get.get("n"):
             break
         visited = materialize(visited.unionByName(nxt))
         frontier = nxt
