@@ -1,0 +1,56 @@
+"""Connected components of an undirected link table, by star contraction.
+
+Alternates the two star steps of Kiveris et al., "Connected Components in
+MapReduce and Beyond" (2014): every round re-links nodes to the smallest node
+they know, until each component is one star around its smallest node.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from .storage import stored
+
+
+def _smallest_neighbour(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("other").alias("least"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    least = _smallest_neighbour(both).withColumn("least", F.least("least", "node"))
+    return (both.where("other > node").join(least, "node")
+            .select(F.col("other").alias("node"), F.col("least").alias("other"))
+            .where("node <> other").distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = _smallest_neighbour(links)
+    moved = (links.join(least, "node").where("other <> least")
+             .select(F.col("other").alias("node"), F.col("least").alias("other")))
+    return moved.unionByName(least.select("node", F.col("least").alias("other"))).distinct()
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``links(node, other)``; roots lead to themselves.
+
+    Both columns hold integers of one type.  Self-links and repeated links are
+    allowed, null ends are ignored, and an empty table gives an empty result.
+    """
+    links = (links.where("node is not null and other is not null and node <> other")
+             .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+             .distinct())
+    mark = None
+    while True:
+        seen = Observation()
+        state = _small_star(_large_star(links)) if mark is not None else links
+        links = stored(state.observe(
+            seen, F.count(F.lit(1)).alias("links"),
+            F.sum(F.xxhash64("node", "other").cast("decimal(38,0)")).alias("sum")), "components")
+        now = (seen.get["links"], seen.get["sum"])
+        if now == mark or now[0] == 0:
+            break
+        mark = now
+    roots = links.select(F.col("other").alias("node")).distinct().withColumn("root", F.col("node"))
+    return links.select("node", F.col("other").alias("root")).unionByName(roots)
