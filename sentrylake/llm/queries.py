@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import simhash
+from . import mixing, sharding, simhash
 from .storage import corpus_table
 
 
@@ -14,3 +14,16 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.near_duplicates(corpus_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the weighted mix takes."""
+    plan = mixing.mixture(corpus_table(spark, data_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "slices")
+
+
+def mixed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document; row counts per shard are at most one apart."""
+    placed = sharding.interleaved_shards(corpus_table(spark, data_dir, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "source")
