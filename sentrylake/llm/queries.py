@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, sharding, simhash
+from . import bpe, mixing, sharding, simhash
 from .storage import corpus_table
 
 
@@ -27,3 +29,22 @@ def mixed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.interleaved_shards(corpus_table(spark, data_dir, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def tokenizer_definition(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """The text of a tokenizer file; the folder defaults to the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_digests(docs: DataFrame, definition: str) -> DataFrame:
+    """Encode and decode every text of ``docs``; return lengths and digests of both."""
+    coded = bpe.decode(bpe.encode(docs, definition), definition)
+    return coded.select("doc_id", (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"),
+                        F.sha2("tokens", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    return token_digests(corpus_table(spark, data_dir, "documents"), tokenizer_definition())
