@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, mixing, sharding, simhash
+from . import bpe, mixing, sharding, simhash, suffix_dedup
 from .storage import corpus_table
 
 
@@ -48,3 +48,10 @@ def token_digests(docs: DataFrame, definition: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     return token_digests(corpus_table(spark, data_dir, "documents"), tokenizer_definition())
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of the rest."""
+    rest = suffix_dedup.without_repeats(corpus_table(spark, data_dir, "documents"))
+    return rest.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
