@@ -13,6 +13,9 @@ merge ever reaches across it.  ``check_tokenizer`` rejects others.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
+from collections.abc import Callable
+from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -23,7 +26,7 @@ from tokenizers import Tokenizer
 
 from .storage import text_bytes
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 ENCODE_AT_ONCE = 20_000
 DECODE_AT_ONCE = 256
 
@@ -80,14 +83,11 @@ class _Block:
     """The distinct words of some documents, part by part, and the texts as places in that list."""
 
     def __init__(self, ids: list, texts: list[bytes], parts: int):
-        seen: dict[bytes, int] = {}
+        seen: dict[bytes, int] = defaultdict(count().__next__)  # numbers words as they appear
         places = []
         for text in texts:
             words = text.split()
-            for word in words:
-                if word not in seen:
-                    seen[word] = len(seen)
-            places.append(np.fromiter(map(seen.__getitem__, words), np.int64, len(words)))
+            places.append(np.fromiter(map(seen.__getitem__, words), np.int32, len(words)))
         self.dealt: list[list[bytes]] = [[] for _ in range(parts)]
         owner = np.fromiter((crc32(word) % parts for word in seen), np.int64, len(seen))
         for word, part in zip(seen, owner.tolist()):
@@ -129,6 +129,14 @@ def _texts_by_place(parts: int, block_bytes: int):
     return run
 
 
+def _encoded(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """The packed ids of each word; one call encodes all of them, each for itself."""
+    coded = tokenizer.encode([word.decode() for word in words], is_pretokenized=True, add_special_tokens=False)
+    ends = 4 * np.cumsum(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words)))
+    packed = np.array(coded.ids, "<u4").tobytes()
+    return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+
 def _encode_words(definition: str):
     """Encode each distinct word of a part once and answer every block that lists it."""
     def run(batches):
@@ -140,8 +148,7 @@ def _encode_words(definition: str):
                 new = [word for word in words if word not in known]
                 for at in range(0, len(new), ENCODE_AT_ONCE):
                     some = new[at:at + ENCODE_AT_ONCE]
-                    coded = tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False)
-                    known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(some, coded))
+                    known.update(zip(some, _encoded(tokenizer, some)))
                 ids = [known[word] for word in words]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part], pa.int32()), pa.array([block], pa.binary()),
@@ -201,25 +208,54 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
             .withColumnRenamed("id", id_col))
 
 
-def decode(encoded: DataFrame, definition: str, tokens_col: str = "tokens") -> DataFrame:
-    """Add ``decoded``: the pieces that the vocabulary joins to each id, put together by the tokenizer's decoder.
+def decoder(definition: str) -> Callable[[bytes], str]:
+    """A function from packed ids to text: joins each id to its piece and puts the pieces together.
 
-    Special tokens are kept.  Without a decoder, pieces are joined by spaces.
-    The vocabulary is part of the tokenizer and does not grow with the data.
+    Special tokens are kept.  Without a decoder in the tokenizer, pieces are
+    joined by spaces.  The table of pieces is as large as the vocabulary.
     """
+    tokenizer = load_tokenizer(definition)
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    pieces = np.full(max(vocabulary.values()) + 1, "", object)
+    pieces[list(vocabulary.values())] = list(vocabulary)
+    join = tokenizer.decoder.decode if tokenizer.decoder else " ".join
+    return lambda tokens: join(pieces[np.frombuffer(tokens, "<u4")].tolist())
+
+
+def decode(encoded: DataFrame, definition: str, tokens_col: str = "tokens") -> DataFrame:
+    """Add ``decoded``, the text of each row's packed ids; null ids decode to an empty text."""
     where = encoded.columns.index(tokens_col)
 
     def run(batches):
-        tokenizer = load_tokenizer(definition)
-        pieces = {i: piece for piece, i in tokenizer.get_vocab(with_added_tokens=True).items()}
-        join = tokenizer.decoder.decode if tokenizer.decoder else " ".join
+        text_of = decoder(definition)
         for batch in batches:
             for at in range(0, batch.num_rows, DECODE_AT_ONCE):
                 part = batch.slice(at, DECODE_AT_ONCE)
-                texts = [join([pieces[i] for i in np.frombuffer(packed or b"", "<u4").tolist()])
-                         for packed in part.column(where).to_pylist()]
+                texts = [text_of(tokens or b"") for tokens in part.column(where).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  names=[*part.schema.names, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{schema}, decoded string")
+
+
+def digests(encoded: DataFrame, definition: str, id_col: str = "doc_id") -> DataFrame:
+    """(id, n_tokens, ids_sha256, decoded_sha256) of every encoded row, without moving the decoded texts."""
+    id_type = encoded.schema[id_col].dataType.simpleString()
+
+    def run(batches):
+        text_of = decoder(definition)
+        for batch in batches:
+            rows = []
+            for tokens in batch.column(1):
+                ids = tokens.as_py() or b""
+                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(),
+                             hashlib.sha256(text_of(ids).encode()).hexdigest()))
+            sizes, ids_digests, text_digests = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids_digests, pa.string()),
+                 pa.array(text_digests, pa.string())], names=["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return (encoded.select(F.col(id_col).alias("id"), "tokens")
+            .mapInArrow(run, f"id {id_type}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+            .withColumnRenamed("id", id_col))

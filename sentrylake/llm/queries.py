@@ -38,11 +38,8 @@ def tokenizer_definition(folder: str | None = None, name: str = "word_bpe_49k.js
 
 
 def token_digests(docs: DataFrame, definition: str) -> DataFrame:
-    """Encode and decode every text of ``docs``; return lengths and digests of both."""
-    coded = bpe.decode(bpe.encode(docs, definition), definition)
-    return coded.select("doc_id", (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"),
-                        F.sha2("tokens", 256).alias("ids_sha256"),
-                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    """Encode every text of ``docs`` and decode its ids; return lengths and digests of both."""
+    return bpe.digests(bpe.encode(docs, definition), definition)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
