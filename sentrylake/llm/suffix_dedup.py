@@ -136,33 +136,36 @@ def _find_runs(length: int):
     return run
 
 
+def _listed(column: pa.Array, *fields: str) -> tuple[list[int], list[np.ndarray]]:
+    """Row limits and flat values of a column that holds lists of structs; null lists are empty."""
+    sizes = np.array([0 if n is None else n for n in column.value_lengths().to_pylist()], np.int64)
+    flat = column.flatten()
+    return [0, *np.cumsum(sizes).tolist()], [flat.field(f).to_numpy(zero_copy_only=False) for f in fields]
+
+
 def _cut_strings(length: int):
     """Bytes of the wanted runs, and single passages of the runs around crowded anchors."""
     def run(batches):
         for batch in batches:
             doc, crc = _column(batch, "doc"), _column(batch, "crc")
-            keys, docs, crcs, starts, strings = [], [], [], [], []
-            dealt = []
-            for i, (text, runs) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
-                for r in runs:
-                    cut = text[r["start"]:r["start"] + r["n"] + length - 1]
-                    if r["crowded"]:
-                        hashes = _Hashes(np.frombuffer(cut, np.uint8)).every(length)
-                        dealt.append((np.full(r["n"], i), r["start"] + np.arange(r["n"]), hashes))
-                    else:
-                        keys.append(r["key"])
-                        docs.append(doc[i])
-                        crcs.append(crc[i])
-                        starts.append(r["start"])
-                        strings.append(cut)
-            row, start, passage = ([np.concatenate(x) for x in zip(*dealt)] if dealt
-                                   else [np.empty(0, np.int64)] * 2 + [np.empty(0, np.uint64)])
+            limits, (starts, sizes, keys, crowded) = _listed(batch.column(3), "start", "n", "key", "crowded")
+            ends = starts.astype(np.int64) + sizes + length - 1
+            row = np.repeat(np.arange(len(doc)), np.diff(limits))
+            strings, dealt = [], []
+            for i, text in enumerate(batch.column(2).to_pylist()):
+                own = slice(limits[i], limits[i + 1])
+                strings += [text[a:b] for a, b in zip(starts[own].tolist(), ends[own].tolist())]
+            for i in np.flatnonzero(crowded):
+                hashes = _Hashes(np.frombuffer(strings[i], np.uint8)).every(length)
+                dealt.append((np.full(len(hashes), row[i]), starts[i] + np.arange(len(hashes)), hashes))
+            whole = np.flatnonzero(~crowded.astype(bool))
+            single, start, passage = ([np.concatenate(x) for x in zip(*dealt)] if dealt
+                                      else [np.empty(0, np.int64)] * 2 + [np.empty(0, np.uint64)])
+            row = np.concatenate((row[whole], single))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate((np.array(keys, np.int64), _signed(passage)))),
-                 pa.array(np.concatenate((np.array(docs, np.int64), doc[row]))),
-                 pa.array(np.concatenate((np.array(crcs, np.int64), crc[row]))),
-                 pa.array(np.concatenate((np.array(starts, np.int64), start)).astype(np.int32)),
-                 pa.array(strings + [None] * len(row), pa.binary())],
+                [pa.array(np.concatenate((keys[whole], _signed(passage)))), pa.array(doc[row]), pa.array(crc[row]),
+                 pa.array(np.concatenate((starts[whole], start)).astype(np.int32)),
+                 pa.array([strings[i] for i in whole.tolist()] + [None] * len(single), pa.binary())],
                 names=["key", "doc", "crc", "start", "string"])
 
     return run
@@ -239,14 +242,20 @@ def _remove(length: int):
     def run(batches):
         for batch in batches:
             spans, kept = [], []
-            for text, marks in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                if not marks:
+            texts = batch.column(1).to_pylist()
+            limits, (kinds, starts, sizes) = _listed(batch.column(2), "kind", "start", "n")
+            order = np.lexsort((kinds, np.repeat(np.arange(len(texts)), np.diff(limits))))
+            begins, stops = starts[order].tolist(), (starts + sizes)[order].tolist()
+            repeats = ((kinds != FIRST) & (kinds != FIRST_DEALT))[order].tolist()
+            for i, text in enumerate(texts):
+                own = slice(limits[i], limits[i + 1])
+                if own.start == own.stop:
                     spans.append([])
                     kept.append(text)
                     continue
                 repeated = np.zeros(len(text) + 1, bool)
-                for m in sorted(marks, key=lambda m: m["kind"]):
-                    repeated[m["start"]:m["start"] + m["n"]] = m["kind"] not in (FIRST, FIRST_DEALT)
+                for a, b, value in zip(begins[own], stops[own], repeats[own]):
+                    repeated[a:b] = value
                 change = np.flatnonzero(np.diff(np.concatenate(([False], repeated))))
                 begin, end = change[::2], change[1::2] + length - 1
                 apart = np.concatenate(([True], begin[1:] > end[:-1]))[:len(begin)]
@@ -254,7 +263,7 @@ def _remove(length: int):
                 spans.append([{"start": a, "end": b} for a, b in zip(begin, end)])
                 kept.append(b"".join(text[a:b] for a, b in zip([0, *end], [*begin, len(text)])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(t) for t in batch.column(1).to_pylist()], pa.int64()),
+                [batch.column(0), pa.array([len(t) for t in texts], pa.int64()),
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                  pa.array(kept, pa.binary())], names=["id", "n_bytes", "removed", "kept"])
 
