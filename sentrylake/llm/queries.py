@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, mixing, sharding, simhash, suffix_dedup
+from . import (bpe, cover_tree, html_text, mixing, quality_rules, sharding, simhash, suffix_dedup, toxicity,
+               weak_labels)
 from .storage import corpus_table
 
 
@@ -52,3 +53,46 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     rest = suffix_dedup.without_repeats(corpus_table(spark, data_dir, "documents"))
     return rest.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """True for the quarter of documents whose labels no model may learn from."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.FactorizationMachine:
+    return toxicity.train(docs, labels.where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, from labels of those that are not held out."""
+    docs = corpus_table(spark, data_dir, "documents")
+    model = toxicity_model(docs, corpus_table(spark, data_dir, "labels"))
+    return (toxicity.with_scores(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out().alias("held_out"), "score",
+                    (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")))
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = corpus_table(spark, data_dir, "pages")
+    return (html_text.with_main_text(pages.select("page_id", "url", "html"))
+            .select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars")))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and the line-first cleaning verdict of every document."""
+    ruled = quality_rules.with_rules(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return ruled.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        "base_failed", "kept", "lost")
+
+
+def weak_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document as weak labels teach it, and whether it is good enough to keep."""
+    judged = weak_labels.with_quality(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "posterior", F.col("quality").alias("score"), (F.col("quality") >= 0.5).alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    return cover_tree.top_inner_products(corpus_table(spark, data_dir, "embeddings"), lambda key: key % 50 == 0)

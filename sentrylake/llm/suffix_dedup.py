@@ -263,9 +263,9 @@ def _remove(length: int):
                 spans.append([{"start": a, "end": b} for a, b in zip(begin, end)])
                 kept.append(b"".join(text[a:b] for a, b in zip([0, *end], [*begin, len(text)])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(t) for t in texts], pa.int64()),
+                [batch.column(0), batch.column(3), pa.array([len(t) for t in texts], pa.int64()),
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                 pa.array(kept, pa.binary())], names=["id", "n_bytes", "removed", "kept"])
+                 pa.array(kept, pa.binary())], names=["id", "crc", "n_bytes", "removed", "kept"])
 
     return run
 
@@ -311,7 +311,7 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
-    """(id, n_bytes, removed, kept) for every row of ``docs``.
+    """(id, crc, n_bytes, removed, kept) for every row of ``docs``; ``crc`` is the CRC-32 of its text.
 
     Every byte covered by a ``length``-byte string that also starts earlier (in
     a document with a smaller id, or earlier in the same one) is removed.
@@ -320,7 +320,28 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     marks = repeated_passages(docs, id_col, text_col, length)
     id_type = docs.schema[id_col].dataType.simpleString()
-    return (_keyed(docs, id_col, text_col).join(marks, ["doc", "crc"], "left").select("id", "text", "marks")
-            .mapInArrow(_remove(length), f"id {id_type}, n_bytes bigint, "
+    return (_keyed(docs, id_col, text_col).join(marks, ["doc", "crc"], "left").select("id", "text", "marks", "crc")
+            .mapInArrow(_remove(length), f"id {id_type}, crc bigint, n_bytes bigint, "
                                          "removed array<struct<start:bigint,end:bigint>>, kept binary")
             .withColumnRenamed("id", id_col))
+
+
+def cut_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
+    """``docs`` with repeated passages cut out of their texts; documents that have nothing left go.
+
+    Cuts that part a character drop its remaining bytes.  Null texts stay null.
+    """
+    def run(batches):
+        for batch in batches:
+            texts = [None if kept is None else kept.decode(errors="ignore") for kept in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), *batch.columns[2:]],
+                                             names=["id", "text", "crc"])
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    rest = without_repeats(docs, id_col, text_col, length).where("size(removed) > 0")
+    # The text's own checksum tells rows apart that share an id.
+    cut = (rest.select(F.col(id_col).alias("id"), "kept", "crc").mapInArrow(run, f"id {id_type}, text string, crc bigint")
+           .select(F.col("id").alias("_id"), F.col("text").alias("_text"), F.col("crc").alias("_crc")).distinct())
+    same = (F.col(id_col).eqNullSafe(F.col("_id"))) & (F.crc32(text_bytes(text_col)) == F.col("_crc"))
+    return (docs.join(cut, same, "left").where("_text is null or _text <> ''")
+            .withColumn(text_col, F.coalesce("_text", text_col)).select(docs.columns))
