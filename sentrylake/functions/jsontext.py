@@ -1,8 +1,9 @@
 """JSON text helpers.
 
 ``try_parse_json`` yields null for malformed text and for objects that repeat a
-key, so "parses to a variant whose text starts with ``{``" is exactly "one JSON
-object without repeated keys".  The canonical form used for event identity is
+key, but stops at the end of the first value.  A text counts as JSON only when it
+also parses as an array's one element and as an object's value, which nothing
+after the first value survives.  The canonical form used for event identity is
 ``to_json`` of the variant: keys sorted, spacing removed, numbers normalised,
 so two texts of the same JSON value compare equal.
 """
@@ -15,18 +16,21 @@ _JSON_SPACE = "^[ \t\r\n]+"
 
 
 def parse_variant(text: Column) -> Column:
-    return F.try_parse_json(text)
+    """The value of a text that is one JSON value and nothing else, else null."""
+    inside_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    inside_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(inside_array.isNotNull() & inside_object.isNotNull(), F.try_parse_json(text))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object without repeated keys."""
     return (F.regexp_replace(text, _JSON_SPACE, "").startswith("{")
-            & F.try_parse_json(text).isNotNull())
+            & parse_variant(text).isNotNull())
 
 
 def json_kind(text: Column) -> Column:
     """'object', 'other' (valid JSON of another kind) or 'malformed'."""
-    v = F.try_parse_json(text)
+    v = parse_variant(text)
     lead = F.substring(F.regexp_replace(text, _JSON_SPACE, ""), 1, 1)
     return (F.when(v.isNull(), F.lit("malformed"))
             .when(lead == "{", F.lit("object"))
@@ -35,17 +39,19 @@ def json_kind(text: Column) -> Column:
 
 def canonical_json(text: Column) -> Column:
     """Key-order and spacing independent text of a JSON value; null if invalid."""
-    return F.to_json(F.try_parse_json(text))
+    return F.to_json(parse_variant(text))
 
 
 def event_identity(source: Column, raw_json: Column) -> Column:
     """32-byte identity of an event: SHA-256 of its source and canonical JSON.
 
     Falls back to the raw text when it is not valid JSON so such rows still
-    compare by exact content.
+    compare by exact content.  Numbers with more digits than the parser keeps
+    are told apart by their digits.
     """
     canon = F.coalesce(canonical_json(raw_json), F.concat(F.lit("\u0000raw:"), raw_json))
-    return F.unhex(F.sha2(F.concat_ws("\u0001", F.coalesce(source, F.lit("\u0000")), canon), 256))
+    long_numbers = F.array_sort(F.regexp_extract_all(raw_json, F.lit("([0-9]{17,})")))
+    return F.unhex(F.sha2(F.concat_ws("\u0001", F.coalesce(source, F.lit("\u0000")), canon, long_numbers), 256))
 
 
 def is_blank(text: Column) -> Column:

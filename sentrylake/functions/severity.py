@@ -10,7 +10,7 @@ HIGH_AUDIT_EVENTS = ["PutUserPolicy", "AttachUserPolicy", "CreateUser"]
 # Severity labels and the model's 0..1 score for each.
 SEVERITY_LABEL_SCORES = {"low": 0.25, "medium": 0.5, "high": 0.75, "critical": 1.0}
 
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def classify_audit_severity(event_name: Column) -> Column:

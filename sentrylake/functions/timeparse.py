@@ -9,7 +9,7 @@ including ``2024-03-03T12:17`` (no seconds) or an impossible date, is null.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def parse_event_time(text: Column) -> Column:

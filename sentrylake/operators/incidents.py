@@ -24,24 +24,16 @@ def incidents_from_scores(scores: DataFrame, min_risk: float = 70.0) -> DataFram
                   .orderBy(*incident_order()))
 
 
-# Incident sets up to this many rows are broadcast to the store scan when
-# their stored text is attached; larger sets use a shuffle join.
-BROADCAST_INCIDENT_LIMIT = 2_000_000
-
-
 def attach_stored_text(found: DataFrame, batch: DataFrame, columns=("description", "raw_json")) -> DataFrame:
     """Add stored text columns to scored incident rows by id.
 
     Scoring carries only narrow columns; the wide stored text is read once
-    here, for the incident rows only.  The incident set is counted first and
-    broadcast to the store scan when small enough, so the store is filtered
-    where it is read instead of being shuffled.
+    here, for the incident rows only.  The incident set is stored first, so
+    Spark knows its size in bytes when it chooses the join.
     """
     found = materialize(found, "incident-rows")
     text = batch.select("id", *columns)
-    if found.count() <= BROADCAST_INCIDENT_LIMIT:
-        return text.join(F.broadcast(found), "id")
-    return found.join(text, "id")
+    return text.join(found, "id")
 
 
 def escalation_filter(incidents: DataFrame) -> DataFrame:

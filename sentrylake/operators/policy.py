@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.jsontext import is_json_object
+from ..functions.jsontext import is_json_object, parse_variant
 
 # Keywords of the destructive-action rule, matched in lower-cased lines.
 DESTRUCTIVE_KEYWORDS = ["destroy", "delete", "remove", "terminate"]
@@ -44,7 +44,7 @@ GRADE_ORDER = ["Critical", "High", "Medium"]
 def parsed_documents(docs: DataFrame) -> DataFrame:
     """Documents with ``v`` (variant) and ``valid`` (one JSON object, no repeated keys)."""
     return docs.select("doc_id", "doc", is_json_object(F.col("doc")).alias("valid"),
-                       F.try_parse_json(F.col("doc")).alias("v"))
+                       parse_variant(F.col("doc")).alias("v"))
 
 
 def _get(v: str, path: str, typ: str) -> Column:

@@ -20,10 +20,8 @@ TICKET_PRIORITY = "Highest"
 TICKET_LABELS = ["security", "critical", "auto-generated"]
 
 REMEDIATION_INSTRUCTION = (
-    "You are a cloud security engineer. Write infrastructure code that remediates the "
-    "incident below. Answer with a short description of the fix, then one blank line, "
-    "then only the code, with comments explaining each resource and without provider "
-    "blocks or variables.\n\nIncident:\n")
+    "Propose a fix for this security incident. First describe it in a few sentences, then leave "
+    "one line blank, then give the infrastructure code.\n\nIncident:\n")
 
 # Documented standard fix per service, in the order services are matched.
 REMEDIATION_PATTERNS = [

@@ -53,11 +53,6 @@ def typed_event_store(store: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed, quarantine
 
 
-# Drop sets up to this many ids are broadcast to the store scan; larger ones
-# use a shuffle anti-join.
-BROADCAST_ID_LIMIT = 5_000_000
-
-
 def duplicate_ids(store: DataFrame) -> DataFrame:
     """Ids of re-stored copies: every id of an event except its smallest.
 
@@ -76,20 +71,15 @@ def dedup_event_store(store: DataFrame) -> DataFrame:
     """One row per (source, JSON value of raw_json): the one with the smallest id.
 
     The wide stored rows never move: the ids to drop are found from narrow
-    (key, id) pairs, and the store is filtered with an anti-join on id that
-    is broadcast when the drop set is small enough (its size is counted
-    first) and a shuffle join otherwise.
+    (key, id) pairs, and the store is filtered with an anti-join on id.  The
+    drop set is stored first, so Spark knows its size when it chooses the join.
     """
     drop = materialize(duplicate_ids(store), "duplicate-ids")
-    n_drop = drop.count()
-    if n_drop == 0:
-        return store
-    right = F.broadcast(drop) if n_drop <= BROADCAST_ID_LIMIT else drop
-    return store.join(right, "id", "left_anti")
+    return store.join(drop, "id", "left_anti")
 
 
-def approx_account_reach(store: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per account: exact row count and a HyperLogLog++ estimate of distinct resources."""
+def approx_account_reach(store: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Per account: exact row count and a HyperLogLog sketch estimate of distinct resources."""
     return (store.groupBy("account_id")
                  .agg(F.count(F.lit(1)).alias("n_events"),
-                      F.approx_count_distinct("resource_arn", rsd).alias("approx_resources")))
+                      F.hll_sketch_estimate(F.hll_sketch_agg("resource_arn", log_buckets)).alias("approx_resources")))

@@ -10,7 +10,7 @@ from ..operators import iforest, incidents, risk, store as store_ops
 from ..sources.tables import read_event_store
 from ..session import materialize
 from .common import DEFAULT_MIN_RISK, start, whole_store_batch
-from .outputs import write_incident_list
+from .outputs import day_lists, write_incident_list
 
 _INCIDENT_EXTRA = ["description", "raw_json"]
 
@@ -70,8 +70,8 @@ def critical_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = risk.score_events(batch).where(F.col("risk_score") >= DEFAULT_MIN_RISK)
     found = materialize(incidents.incidents_from_scores(incidents.attach_stored_text(scored, batch),
                                                         DEFAULT_MIN_RISK))
-    write_incident_list(spark, found, store_ops.latest_event_time(store))
-    return found
+    write_incident_list(spark, found, store_ops.latest_event_time(store), day_lists(spark))
+    return found.orderBy(*incidents.incident_order())
 
 
 def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,13 @@ INGEST_ORDER = ["source", "file_id", "item_no"]
 
 
 def landed_as_of(spark: SparkSession, data_dir: str):
-    """Run time of a whole-table merge: the newest object modification time."""
+    """Run time of a whole-table merge: a day after the oldest object landed.
+
+    Every landed object is then within the 24-hour freshness window.
+    """
     files = read_table(spark, data_dir, "finding_files").select("modified_at").unionByName(
         read_table(spark, data_dir, "trail_files").select("modified_at"))
-    return files.agg(F.max("modified_at")).first()[0]
+    return files.agg(F.min("modified_at") + F.expr("interval 24 hours")).first()[0]
 
 
 def ingest_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,11 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/sentrylake-output/{name}/run-{uuid.uuid4().hex[:16]}"
 
 
+def day_lists(spark: SparkSession) -> str:
+    """The one folder of the registered detection job, where a rerun replaces the day's list."""
+    return f"{checkpoint_root(spark).rstrip('/')}/sentrylake-output/incident-lists"
+
+
 def write_incident_list(spark: SparkSession, found: DataFrame, as_of, root: str | None = None) -> str:
     """Write a new version of the run day's incident list (JSON lines) and return its path.
 

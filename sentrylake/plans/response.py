@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import incidents, response
 from ..sources.tables import read_table
-from .detection import incidents_standin_frame
+from .detection import critical_incidents, incidents_standin_frame
 from .common import start, store_and_as_of
 from .outputs import output_dir, read_incident_list, write_incident_list, write_ordered_text, write_outbox
 from ..session import materialize
@@ -18,7 +18,12 @@ def triage_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     found = incidents_standin_frame(spark, data_dir)
     path = write_incident_list(spark, found, as_of, output_dir(spark, f"incidents-standin"))
     day_list = read_incident_list(spark, path)
-    return materialize(incidents.triage_incidents(day_list))
+    return in_order(day_list)
+
+
+def in_order(day_list: DataFrame) -> DataFrame:
+    """Triage a list once; a stored table does not keep its order, so readers sort it again."""
+    return materialize(incidents.triage_incidents(day_list)).orderBy(*incidents.incident_order())
 
 
 def triage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +65,8 @@ def remediation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def respond(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """The daily response run: triage once, write both outboxes and the bundle."""
-    triaged = triage_frame(spark, data_dir)
+    """The daily response run: triage the forest-scored list, write both outboxes and the bundle."""
+    triaged = in_order(critical_incidents(spark, data_dir))
     responses = read_table(spark, data_dir, "remediation_responses")
     return {
         "tickets": write_outbox(response.ticket_payloads(triaged), output_dir(spark, "ticket-outbox")),

@@ -122,7 +122,8 @@ def run_incidents(events: DataFrame, stored: Callable[[], DataFrame], incidents_
     incident list (the newest committed one is current).
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max(parse_event_time(F.col("event_time")))).first()[0]
+        # The store's newest event ends the window: a late batch does not move it.
+        newest = stored().agg(F.max(parse_event_time(F.col("event_time")))).first()[0]
         if newest is None:
             return
         window = lookback_batch(stored(), newest, lookback_hours)

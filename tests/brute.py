@@ -12,7 +12,7 @@ import re
 
 import pandas as pd
 
-ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$")
+ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\Z")
 PATH = re.compile(r"^AWSLogs/([^/]+)/([^/]+)/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/")
 MISSING = object()
 

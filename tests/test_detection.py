@@ -286,7 +286,9 @@ def test_retention_and_newest_first(spark):
 def test_response_run_shares_one_triage(spark, sf001):
     import glob
     import os
+    from sentrylake.operators.store import latest_event_time
     from sentrylake.plans import response as rp
+    from sentrylake.plans.outputs import day_lists, latest_incident_list
     from sentrylake.sources.parts import committed_parts
     out = rp.respond(spark, sf001)
     tickets = spark.read.parquet(*committed_parts(spark, out["tickets"]))
@@ -294,7 +296,10 @@ def test_response_run_shares_one_triage(spark, sf001):
     t_ids = sorted(r["incident_id"] for r in tickets.collect())
     assert t_ids and t_ids == sorted(r["incident_id"] for r in requests.collect())
     assert len(set(t_ids)) == len(t_ids)
-    blocks = response.remediation_bundle(rp.triage_frame(spark, sf001),
+    day = latest_event_time(read_table(spark, sf001, "event_store")).date()
+    detected = rp.in_order(latest_incident_list(spark, day_lists(spark), day.isoformat()))
+    assert t_ids == sorted(r["id"] for r in detected.collect())
+    blocks = response.remediation_bundle(detected,
                                          read_table(spark, sf001, "remediation_responses")).collect()
     ordered = [r["block"] for r in sorted(blocks, key=lambda r: r["rank"])]
     folder = out["bundle"].replace("file:", "")
