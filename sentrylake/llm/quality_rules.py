@@ -6,6 +6,9 @@ lines are removed, and a text that loses too much of itself is rejected.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,21 +20,26 @@ REPEAT_PERCENT = 50
 MAX_LOST = 0.5
 
 SYMBOLS = r"[#*$%&|<>]"
-# Lines of sites rather than of texts, whatever their language.
+# Lines of sites rather than of texts.
 NAVIGATION = (r"(?i)^\W*(?:home|menu|search|login|log in|sign (?:in|up)|subscribe|share|next|previous|back to top"
               r"|read more|click here|skip to \w+|contact(?: us)?|about(?: us)?)\W*$")
-SEPARATED = r"(?:\S[^|»›>]{0,40}\s[|»›>]\s){3,}"
-BOILERPLATE = (r"(?i)all rights reserved|(?:terms of (?:use|service)|privacy policy|cookie policy)\b.{0,80}$"
-               r"|licensed under the|released under the|enable javascript|this (?:site|website) uses cookies"
-               r"|^\W*(?:©|\(c\)|copyright\b)|lorem ipsum")
+SEPARATOR = r"\s[|»›>]\s"
+BOILERPLATE = ("all rights reserved", "licensed under the", "released under the", "enable javascript",
+               "this site uses cookies", "this website uses cookies", "lorem ipsum")
+LEGAL_LINKS = ("terms of use", "terms of service", "privacy policy", "cookie policy")
+SHORT_LINE = 100
 
 
 def failing_line(line: Column) -> Column:
     """True for lines that are symbols, menus or boilerplate; short plain lines pass."""
-    symbols = F.regexp_count(line, F.lit(SYMBOLS))
-    return ((symbols * 10 > F.char_length(line))
-            | ~line.rlike(r"[\p{L}\p{N}]")
-            | line.rlike(NAVIGATION) | line.rlike(SEPARATED) | line.rlike(BOILERPLATE))
+    size = F.char_length(line)
+    separators = F.regexp_count(line, F.lit(SEPARATOR))
+    lower = F.lower(line)
+    phrases = reduce(or_, [F.contains(lower, F.lit(phrase)) for phrase in BOILERPLATE])
+    links = reduce(or_, [F.contains(lower, F.lit(phrase)) for phrase in LEGAL_LINKS])
+    return ((F.regexp_count(line, F.lit(SYMBOLS)) * 10 > size) | ~line.rlike(r"[\p{L}\p{N}]")
+            | ((size < SHORT_LINE) & (line.rlike(NAVIGATION) | line.rlike(r"(?i)^\W*(?:©|\(c\)|copyright\b)") | links))
+            | ((separators >= 3) & (separators * 40 > size)) | phrases)
 
 
 def with_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
