@@ -33,6 +33,11 @@ class Node:
     children: list["Node"] = field(default_factory=list)
 
 
+def _distances(vectors: np.ndarray, squares: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """From one point to all of ``vectors``; whole-number components make the squares exact."""
+    return np.sqrt(np.maximum(squares + centre @ centre - 2 * (vectors @ centre), 0))
+
+
 def cover_tree(vectors: np.ndarray, leaf: int = LEAF, points: np.ndarray | None = None,
                centre: int | None = None) -> Node:
     """Split points among centres that cover them at half the radius and lie further apart than that.
@@ -41,7 +46,9 @@ def cover_tree(vectors: np.ndarray, leaf: int = LEAF, points: np.ndarray | None
     """
     points = np.arange(len(vectors)) if points is None else points
     centre = points[0] if centre is None else centre
-    away = np.linalg.norm(vectors[points] - vectors[centre], axis=1)
+    own = vectors[points]
+    squares = np.einsum("ij,ij->i", own, own)
+    away = _distances(own, squares, vectors[centre])
     node = Node(vectors[centre], float(away.max()), points)
     if len(points) <= leaf or not node.radius:
         return node
@@ -50,7 +57,7 @@ def cover_tree(vectors: np.ndarray, leaf: int = LEAF, points: np.ndarray | None
         if len(centres) * leaf > 2 * len(points):
             return node
         new = points[nearest.argmax()]
-        distance = np.linalg.norm(vectors[points] - vectors[new], axis=1)
+        distance = _distances(own, squares, vectors[new])
         closer = distance < nearest
         nearest, owner = np.where(closer, distance, nearest), np.where(closer, len(centres), owner)
         centres.append(new)
