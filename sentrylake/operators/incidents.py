@@ -104,7 +104,7 @@ def incident_timeline(triaged: DataFrame, events: DataFrame,
     the two neighbours, then an exact time test; the bucket also spreads a
     busy account over many join keys.  'unknown' accounts and resources link
     nothing.  One row per (incident, event), the incident itself left out,
-    with relation 'account', 'resource' or 'both' and the offset in seconds.
+    with relation 'account', 'resource' or 'both' and the offset in microseconds.
     """
     w = float(window_seconds)
     inc = (triaged.select(F.col("id").alias("incident_id"), F.col("event_time").alias("inc_time"),
@@ -132,5 +132,5 @@ def incident_timeline(triaged: DataFrame, events: DataFrame,
                 .agg(rels.alias("_rels"))
                 .select("incident_id", "event_id", "event_time",
                         F.when(F.size("_rels") == 2, F.lit("both")).otherwise(F.col("_rels")[0]).alias("relation"),
-                        ((F.unix_micros("event_time") - F.unix_micros("inc_time")) / 1e6).alias("offset_sec"),
+                        (F.unix_micros("event_time") - F.unix_micros("inc_time")).alias("offset_us"),
                         "source", "event_type", "severity"))

@@ -15,7 +15,7 @@ action passes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.jsontext import is_json_object, parse_variant
@@ -231,6 +231,29 @@ def policy_gate(docs: DataFrame) -> DataFrame:
                          grade.alias("grade"), n.alias("n_violations"))
 
 
+def policy_regressions(docs: DataFrame) -> DataFrame:
+    """Which version of a file introduced or fixed each rule violation.
+
+    A path's versions follow each other by commit time, then ``doc_id``.  Invalid
+    documents are passed over, and the first version introduces all it violates.
+    """
+    none = F.array().cast("array<string>")
+    judged = (with_rule_inputs(parsed_documents(docs)).where("valid")
+              .select("doc_id", F.array_distinct(F.transform(rule_hits(), lambda h: h["rule_id"])).alias("rules")))
+    order = Window.partitionBy("path").orderBy("committed_at", "doc_id")
+    versions = (judged.join(docs.select("doc_id", "path", "committed_at"), "doc_id")
+                .withColumns({"previous_doc_id": F.lag("doc_id").over(order),
+                              "before": F.coalesce(F.lag("rules").over(order), none)}))
+
+    def changes(rules: Column, change: str) -> Column:
+        return F.transform(rules, lambda rule: F.struct(rule.alias("rule_id"), F.lit(change).alias("change")))
+
+    changed = F.concat(changes(F.array_except("rules", "before"), "introduced"),
+                       changes(F.array_except("before", "rules"), "fixed"))
+    return (versions.select("doc_id", "previous_doc_id", F.explode(changed).alias("c"))
+            .select("doc_id", "c.rule_id", "c.change", "previous_doc_id"))
+
+
 def policy_violation_summary(docs: DataFrame) -> DataFrame:
     """Per rule: documents violating it and distinct document texts among them."""
     scan = policy_scan(docs)

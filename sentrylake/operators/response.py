@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import float_text, none_text, strip_space, utc_timestamp_text
+from .policy import GRADE_ORDER, policy_gate
 from .ordering import global_row_number, incident_order
 
 # Fixed fields of every ticket payload.
@@ -125,6 +126,28 @@ def remediation_coverage(triaged: DataFrame, responses: DataFrame) -> DataFrame:
     return joined.select(F.col("id").alias("incident_id"), n.alias("n_responses"), status.alias("status"))
 
 
+def remediation_release(responses: DataFrame, commits: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per incident, whether its latest fix may be deployed: all documents it was committed in must pass.
+
+    A document that fails the policy gate, or that is missing, blocks the fix;
+    a fix without documents is 'uncommitted'.
+    """
+    latest = (responses.where(F.col("response").isNotNull()).groupBy("incident_id")
+              .agg(F.max(F.struct("received_at", "response_id"))["response_id"].alias("response_id")))
+    links = commits.where(F.col("doc_id").isNotNull()).select("response_id", "doc_id").distinct()
+    gate = policy_gate(docs.join(links, "doc_id", "left_semi"))
+    level = F.array_position(F.array(*[F.lit(grade) for grade in GRADE_ORDER]), F.col("grade"))
+    judged = (links.join(gate, "doc_id", "left").groupBy("response_id")
+              .agg(F.count(F.lit(1)).alias("n_docs"),
+                   F.count_if(F.coalesce(F.col("verdict"), F.lit("fail")) == "fail").alias("n_failed"),
+                   F.min_by("grade", level).alias("grade")))
+    count = {name: F.coalesce(F.col(name), F.lit(0).cast("bigint")) for name in ("n_docs", "n_failed")}
+    return (latest.join(judged, "response_id", "left").withColumns(count)
+            .select("incident_id", "response_id", "n_docs", "n_failed", "grade",
+                    F.when(F.col("n_docs") == 0, "uncommitted").when(F.col("n_failed") > 0, "blocked")
+                    .otherwise("released").alias("status")))
+
+
 def remediation_patterns(triaged: DataFrame) -> DataFrame:
     arn = F.lower("resource_arn")
     service = issue = fix = None

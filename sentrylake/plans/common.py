@@ -14,6 +14,10 @@ from ..sources.tables import read_event_store
 WHOLE_STORE_LOOKBACK = None
 DEFAULT_MIN_RISK = 60.0
 
+# Run time and lookback of the jobs that close a month: March 2024 and the days before it.
+MONTH_END = "2024-04-01T00:00:00Z"
+MONTH_HOURS = 864
+
 
 def start(spark: SparkSession) -> None:
     prepare_session(spark)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import features as feat
+from ..operators import activity, features as feat
 from ..operators import iforest, incidents, risk, store as store_ops
 from ..sources.tables import read_event_store
 from ..session import materialize
@@ -115,3 +115,15 @@ def run_critical_incidents(spark: SparkSession, store: DataFrame, output_root: s
                         "incidents")
     write_incident_list(spark, found, as_of, output_root)
     return found.count()
+
+
+def least_privilege_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each user and role really did, as evidence for narrower rights."""
+    start(spark)
+    return activity.least_privilege_profile(read_event_store(spark, data_dir))
+
+
+def finding_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identities that acted on a finding's resource in the day before it."""
+    start(spark)
+    return activity.finding_suspects(read_event_store(spark, data_dir))

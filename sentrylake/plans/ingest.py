@@ -117,3 +117,9 @@ def delivery_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     start(spark)
     return ing.delivery_delay_report(read_table(spark, data_dir, "finding_files"),
                                      read_table(spark, data_dir, "trail_files"))
+
+
+def current_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current state of every threat finding, whatever order its versions landed in."""
+    start(spark)
+    return ing.current_findings(read_table(spark, data_dir, "finding_files"))

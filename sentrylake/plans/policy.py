@@ -76,5 +76,10 @@ def policy_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return pol.policy_gate(_docs(spark, data_dir))
 
 
+def policy_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commit that introduced or fixed each violation of a configuration file."""
+    return pol.policy_regressions(_docs(spark, data_dir))
+
+
 def policy_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return pol.policy_violation_summary(_docs(spark, data_dir))

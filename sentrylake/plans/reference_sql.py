@@ -201,12 +201,11 @@ FROM blocks
 """
 
 APPLY_RETENTION = f"""
-WITH parsed AS (SELECT *, {_TS} AS ts FROM event_store),
-run_time AS (SELECT max(ts) AS a FROM parsed)
+WITH parsed AS (SELECT *, {_TS} AS ts FROM event_store)
 SELECT id, event_time, source, severity, event_type, description, resource_arn, account_id, region,
        raw_json, anomaly_score, processed
-FROM parsed CROSS JOIN run_time
-WHERE ts IS NULL OR ts >= a - INTERVAL 30 DAY
+FROM parsed
+WHERE ts IS NULL OR ts >= TIMESTAMP '2024-04-01' - INTERVAL 30 DAY
 """
 
 TYPED_EVENT_STORE = f"""

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ..operators import incidents, response
-from ..sources.tables import read_table
-from .detection import critical_incidents, incidents_standin_frame
-from .common import start, store_and_as_of
-from .outputs import output_dir, read_incident_list, write_incident_list, write_ordered_text, write_outbox
+from pyspark.sql import functions as F
+
+from ..operators import incidents, response, risk
+from ..operators.batch import select_batch, to_utc_datetime
+from ..sources.tables import read_event_store, read_table
+from .detection import critical_incidents, incidents_standin_frame, run_critical_incidents
+from .common import DEFAULT_MIN_RISK, MONTH_END, MONTH_HOURS, start, store_and_as_of
+from .outputs import (latest_incident_list, output_dir, read_incident_list, write_incident_list, write_ordered_text,
+                      write_outbox)
 from ..session import materialize
 
 
@@ -78,10 +81,52 @@ def respond(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 def incident_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each triaged incident, stored events of its account or resource within an hour of it."""
-    from ..operators.batch import select_batch
-    from ..sources.tables import read_event_store
     triaged = triage_frame(spark, data_dir)
     batch = select_batch(read_event_store(spark, data_dir), None, None)
     accounts = batch.select("id", "account_id")
     with_account = incidents.attach_stored_text(triaged, accounts, ("account_id",))
-    return incidents.incident_timeline(with_account, batch)
+    near = incidents.incident_timeline(with_account, batch)
+    return near.select("incident_id", "event_id", "event_time", "relation",
+                       (F.col("offset_us") / 1e6).alias("offset_sec"), "source", "event_type", "severity")
+
+
+def incident_timeline_window(spark: SparkSession, data_dir: str, as_of: str = MONTH_END,
+                             lookback_hours: float = MONTH_HOURS, window_minutes: int = 60) -> DataFrame:
+    """Stored events near each incident of one triage run; they may lie outside the run's lookback."""
+    start(spark)
+    store = read_event_store(spark, data_dir)
+    scored = risk.score_events_standin(select_batch(store, as_of, lookback_hours)).where(
+        F.col("risk_score") >= DEFAULT_MIN_RISK)
+    found = incidents.attach_stored_text(scored.drop("account_id"), store, ("description", "raw_json", "account_id"))
+    found = materialize(found, "incidents")
+    triaged = incidents.triage_incidents(found).join(found.select("id", "account_id"), "id")
+    return (incidents.incident_timeline(triaged, select_batch(store, None, None), window_minutes * 60)
+            .select("incident_id", "event_id", "relation", "offset_us"))
+
+
+def respond_to_incidents(spark: SparkSession, data_dir: str, as_of: str = MONTH_END,
+                         lookback_hours: float = MONTH_HOURS, min_risk: float = DEFAULT_MIN_RISK) -> DataFrame:
+    """Detect incidents, store the list, and turn that stored list into tickets and remediation requests."""
+    start(spark)
+    lists = output_dir(spark, "incidents")
+    run_critical_incidents(spark, read_event_store(spark, data_dir), lists, as_of, lookback_hours, min_risk)
+    day = to_utc_datetime(as_of).date().isoformat()
+    triaged = materialize(incidents.triage_incidents(latest_incident_list(spark, lists, day)), "triaged")
+    tickets, requests = response.ticket_payloads(triaged), response.remediation_requests(triaged)
+    write_outbox(tickets, output_dir(spark, "ticket-outbox"))
+    write_outbox(requests, output_dir(spark, "remediation-outbox"))
+    return (triaged.select(F.col("id").alias("incident_id"), "resource_arn", "event_type", "severity", "risk_score")
+            .join(tickets.select("incident_id", "summary", "description"), "incident_id")
+            .join(requests, "incident_id"))
+
+
+def remediation_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which generated fixes may be deployed; the released ones are written with their code."""
+    start(spark)
+    responses = read_table(spark, data_dir, "remediation_responses")
+    judged = materialize(response.remediation_release(
+        responses, read_table(spark, data_dir, "remediation_commits"), read_table(spark, data_dir, "config_docs")))
+    released = judged.where(F.col("status") == "released").select("response_id")
+    (response.split_remediation_responses(responses).join(released, "response_id", "left_semi")
+     .write.parquet(output_dir(spark, "released-fixes")))
+    return judged

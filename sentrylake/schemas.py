@@ -33,6 +33,8 @@ INGESTED_EVENT = _s(("event_time", TimestampType()), ("source", StringType()),
 REMEDIATION_RESPONSES = _s(("response_id", LongType()), ("incident_id", LongType()),
                            ("received_at", TimestampType()), ("response", StringType()))
 
+REMEDIATION_COMMITS = _s(("commit_id", LongType()), ("response_id", LongType()), ("doc_id", LongType()))
+
 CONFIG_DOCS = _s(("doc_id", LongType()), ("path", StringType()),
                  ("committed_at", TimestampType()), ("doc", StringType()))
 

@@ -11,6 +11,7 @@ TABLE_SCHEMAS = {
     "finding_files": schemas.LANDED_FILES,
     "trail_files": schemas.LANDED_FILES,
     "remediation_responses": schemas.REMEDIATION_RESPONSES,
+    "remediation_commits": schemas.REMEDIATION_COMMITS,
     "config_docs": schemas.CONFIG_DOCS,
     "resource_links": schemas.RESOURCE_LINKS,
 }
