@@ -89,7 +89,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weak_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document as weak labels teach it, and whether it is good enough to keep."""
-    judged = weak_labels.with_quality(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    judged = weak_labels.quality_scores(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     return judged.select("doc_id", "posterior", F.col("quality").alias("score"), (F.col("quality") >= 0.5).alias("kept"))
 
 

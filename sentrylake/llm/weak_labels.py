@@ -15,11 +15,10 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .storage import SPACE, WORD
+from .storage import SPACE, WORD, stored
 from .terms import flat_rows, row_sums
 
 BUCKETS = 1 << 16
@@ -122,44 +121,43 @@ def fit_linear(rows: list[np.ndarray], goal: np.ndarray, buckets: int = BUCKETS,
     return weights
 
 
-def with_quality(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
-                 max_rows: int = TRAINING_ROWS, seed: int = 0) -> DataFrame:
-    """``docs`` with ``posterior`` from the labellers and ``quality``, the scorer's probability of a good text.
+def quality_scores(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
+                   max_rows: int = TRAINING_ROWS, seed: int = 0) -> DataFrame:
+    """``docs`` without its texts, with ``posterior`` from the labellers and ``quality``, the scorer's
+    probability of a good text.
 
-    Accuracies are estimated from the votes on all rows: the driver gets counts
-    per vote pattern, of which there are at most ``3 ** labellers``.  The scorer
-    learns from at most ``max_rows`` rows, drawn by a seeded hash of id and text.
-    Null texts count as empty.
+    Every text is read once: its votes and features are stored, and all later
+    steps read those.  Accuracies are estimated from the votes on all rows: the
+    driver gets counts per vote pattern, of which there are at most
+    ``3 ** labellers``.  The scorer learns from at most ``max_rows`` rows, drawn by
+    a seeded hash of id and text.  Null texts count as empty, and input columns
+    named like the results are replaced.
     """
     named = votes(text_col)
-    pattern = F.array(*named.values()).cast("array<int>")
-    seen = docs.groupBy(pattern.alias("pattern")).count().collect()
-    patterns = np.array([r.pattern for r in seen], np.int64).reshape(-1, len(named))
-    counts = np.array([r["count"] for r in seen], float)
+    kept = [name for name in docs.columns if name not in (text_col, "posterior", "quality")]
+
+    @F.pandas_udf("binary")
+    def features(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: shape_features(text).astype(np.int64).tobytes())
+
+    seen = stored(docs.select(*kept, F.array(*named.values()).cast("array<int>").alias("_votes"),
+                              F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("_draw"),
+                              features(F.coalesce(F.col(text_col), F.lit(""))).alias("_features")), "text-votes")
+    found = seen.groupBy("_votes").count().collect()
+    patterns = np.array([r["_votes"] for r in found], np.int64).reshape(-1, len(named))
+    counts = np.array([r["count"] for r in found], float)
     posterior = estimate(patterns, counts).posterior(patterns)
     table = {tuple(p): float(q) for p, q in zip(patterns.tolist(), posterior)}
 
-    share = min(1.0, 1.2 * max_rows / max(counts.sum(), 1))  # leaves little to sort
-    draw = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
-    drawn = (docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), pattern.alias("pattern"), draw.alias("draw"))
-             .where(F.pmod("draw", F.lit(1 << 20)) <= int(share * (1 << 20)))
-             .mapInArrow(_features, "features binary, pattern array<int>, draw bigint")
-             .orderBy("draw", "features").limit(max_rows).collect())
-    weights = fit_linear([np.frombuffer(r.features, np.int64) for r in drawn],
-                         np.array([table[tuple(r.pattern)] for r in drawn]))
+    drawn = seen.select("_features", "_votes", "_draw").orderBy("_draw", "_features").limit(max_rows).collect()
+    weights = fit_linear([np.frombuffer(r["_features"], np.int64) for r in drawn],
+                         np.array([table[tuple(r["_votes"])] for r in drawn]))
 
     @F.pandas_udf("posterior double, quality double")
-    def judge(texts: pd.Series, given: pd.Series) -> pd.DataFrame:
-        flat, begins = flat_rows([shape_features(text) for text in texts])
+    def judge(rows: pd.Series, given: pd.Series) -> pd.DataFrame:
+        flat, begins = flat_rows([np.frombuffer(row, np.int64) for row in rows])
         margin = row_sums(weights[flat], begins) + weights[-1]
         return pd.DataFrame({"posterior": [table[tuple(p)] for p in given], "quality": 1 / (1 + np.exp(-margin))})
 
-    judged = docs.withColumn("_judged", judge(F.coalesce(F.col(text_col), F.lit("")), pattern))
-    return judged.withColumns({"posterior": F.col("_judged.posterior"), "quality": F.col("_judged.quality")}).drop("_judged")
-
-
-def _features(batches):
-    for batch in batches:
-        features = [shape_features(text).astype(np.int64).tobytes() for text in batch.column(0).to_pylist()]
-        yield pa.RecordBatch.from_arrays([pa.array(features, pa.binary()), batch.column(1), batch.column(2)],
-                                         names=["features", "pattern", "draw"])
+    return (seen.withColumn("_judged", judge("_features", "_votes"))
+            .select(*kept, "_judged.posterior", "_judged.quality"))

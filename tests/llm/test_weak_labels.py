@@ -31,5 +31,5 @@ def test_scores_agree_with_labels_that_were_never_shown(spark):
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, 2), (1, "", 2), (1, "", 2), (2, "One plain sentence.", 2)],
                                  "doc_id long, text string, quality int")
-    assert all(0 <= r.quality <= 1 for r in weak_labels.with_quality(docs).collect())
-    assert weak_labels.with_quality(docs.limit(0)).count() == 0
+    assert all(0 <= r.quality <= 1 for r in weak_labels.quality_scores(docs).collect())
+    assert weak_labels.quality_scores(docs.limit(0)).count() == 0
