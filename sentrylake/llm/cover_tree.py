@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .storage import stored
+
 LEAF = 64
 QUERY_LEAF = 8  # a node's worst query decides what it may skip
 QUERY_BLOCK = 4096
@@ -96,18 +98,27 @@ class Search:
     def _compare(self, a: np.ndarray, b: np.ndarray) -> None:
         for at in range(0, len(b), 4096):
             some = b[at:at + 4096]
-            ids = np.broadcast_to(self.row_ids[some], (len(a), len(some)))
-            scores = np.where(ids == self.query_ids[a][:, None], -np.inf, self.queries[a] @ self.rows[some].T)
-            scores, ids = np.hstack((self.scores[a], scores)), np.hstack((self.ids[a], ids))
-            best = np.lexsort((ids, -scores), axis=1)[:, :self.k]
-            self.scores[a], self.ids[a] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
+            scores = self.queries[a] @ self.rows[some].T
+            scores[self.row_ids[some] == self.query_ids[a][:, None]] = -np.inf
+            # Only scores that reach a query's k-th best so far, ties included, are sorted.
+            floor = self.scores[a, -1]
+            if np.isinf(floor).any() and len(some) > self.k:
+                floor = np.maximum(floor, np.partition(scores, -self.k, axis=1)[:, -self.k])
+            query, row = np.nonzero((scores >= floor[:, None]) & (scores > -np.inf))
+            owner = np.concatenate((np.repeat(np.arange(len(a)), self.k), query))
+            ids = np.concatenate((self.ids[a].ravel(), self.row_ids[some][row]))
+            found = np.concatenate((self.scores[a].ravel(), scores[query, row]))
+            order = np.lexsort((ids, -found, owner))
+            best = order[np.searchsorted(owner[order], np.arange(len(a)))[:, None] + np.arange(self.k)]
+            self.scores[a], self.ids[a] = found[best], ids[best]
 
 
 def _search_blocks(k: int):
     def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
         def side(table):
-            vectors = [np.asarray(v, float) for v in table["vector"].to_pylist()]
-            return np.array(vectors).reshape(len(vectors), -1), table["id"].to_numpy().astype(np.int64)
+            flat = pa.chunked_array([chunk.flatten() for chunk in table["vector"].chunks], pa.int64()).to_numpy()
+            width = len(flat) // max(len(table), 1)  # all vectors of a group have one length
+            return flat.astype(float).reshape(len(table), width), table["id"].to_numpy().astype(np.int64)
 
         search = Search(*side(queries), *side(rows), k)
         query, rank = np.nonzero(np.isfinite(search.scores))
@@ -127,10 +138,10 @@ def top_inner_products(table: DataFrame, is_query, k: int = 5, id_col: str = "ve
     one length are compared.  Scores must stay below 2^53.
     """
     usable = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = (table.where(F.col(id_col).isNotNull() & usable)
+    rows = stored(table.where(F.col(id_col).isNotNull() & usable)
             .groupBy(F.col(id_col).cast("bigint").alias("id")).agg(F.min(vector_col).alias("vector"))
             .select("id", F.transform("vector", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
-            .withColumn("length", F.size("vector")))
+            .withColumn("length", F.size("vector")), "search-vectors")
     queries = rows.where(is_query(F.col("id")))
     n_rows, n_queries = rows.count(), queries.count()
     row_blocks, query_blocks = -(-n_rows // CANDIDATE_BLOCK) or 1, -(-n_queries // QUERY_BLOCK) or 1
