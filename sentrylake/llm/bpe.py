@@ -13,13 +13,13 @@ merge ever reaches across it.  ``check_tokenizer`` rejects others.
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
+import json
 from collections.abc import Callable
-from itertools import count
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -83,19 +83,19 @@ class _Block:
     """The distinct words of some documents, part by part, and the texts as places in that list."""
 
     def __init__(self, ids: list, texts: list[bytes], parts: int):
-        seen: dict[bytes, int] = defaultdict(count().__next__)  # numbers words as they appear
-        places = []
-        for text in texts:
-            words = text.split()
-            places.append(np.fromiter(map(seen.__getitem__, words), np.int32, len(words)))
+        runs = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        words = runs.flatten()
+        real = pc.greater(pc.binary_length(words), 0)  # white space at either end leaves empty strings
+        numbered = words.filter(real).dictionary_encode()
+        seen = numbered.dictionary.cast(pa.binary()).to_pylist()
         self.dealt: list[list[bytes]] = [[] for _ in range(parts)]
         owner = np.fromiter((crc32(word) % parts for word in seen), np.int64, len(seen))
         for word, part in zip(seen, owner.tolist()):
             self.dealt[part].append(word)
         moved = np.empty(len(seen), np.int64)
         moved[np.argsort(owner, kind="stable")] = np.arange(len(seen))
-        self.sizes = np.array([len(p) for p in places], np.int64)
-        self.places = moved[np.concatenate(places)] if places else moved[:0]
+        self.sizes = np.bincount(pc.list_parent_indices(runs).filter(real).to_numpy(), minlength=len(texts))
+        self.places = moved[numbered.indices.to_numpy()]
         # Names what is in the block, so that parts of unlike blocks never meet.
         mark = hashlib.blake2b(repr(ids).encode(), digest_size=16)
         mark.update(b" ".join(seen))
@@ -219,6 +219,16 @@ def decoder(definition: str) -> Callable[[bytes], str]:
     pieces = np.full(max(vocabulary.values()) + 1, "", object)
     pieces[list(vocabulary.values())] = list(vocabulary)
     join = tokenizer.decoder.decode if tokenizer.decoder else " ".join
+    if (json.loads(definition).get("decoder") or {}).get("type") == "BPEDecoder":
+        # Word-end marks turn each piece into its text alone; only the last piece of a text differs.
+        last = np.array([join([piece]) for piece in pieces.tolist()], object)
+        inner = np.array([join([piece, "."])[:-1] for piece in pieces.tolist()], object)
+
+        def text(tokens: bytes) -> str:
+            ids = np.frombuffer(tokens, "<u4")
+            return "".join(inner[ids[:-1]].tolist()) + last[ids[-1]] if len(ids) else ""
+
+        return text
     return lambda tokens: join(pieces[np.frombuffer(tokens, "<u4")].tolist())
 
 
