@@ -2,8 +2,9 @@
 
 A passage of ``length`` bytes that occurs twice has the same lowest-hashed
 ``GRAM``-byte anchor in both places.  Every text is therefore cut into runs of
-consecutive passages that share one anchor, and only runs whose anchor occurs
-again are looked at further:
+consecutive passages that share one anchor.  Runs travel in packed blocks to the
+bucket of their anchor, and only those whose anchor occurs again are looked at
+further:
 
 - runs with equal bytes are one string; all occurrences but the first repeat it;
 - different strings around one anchor go to one suffix array, where equal
@@ -27,6 +28,8 @@ GRAM = 32
 BUCKET_STRINGS = 32
 # Bytes that one round of suffix arrays takes; small enough to stay in cache.
 SORT_BYTES = 300_000
+# Bytes of text per bucket of anchors; the number of buckets grows with the input.
+BUCKET_BYTES = 1 << 23
 CHUNK = 1 << 16
 PLACE = (1 << 17) - 1  # low bits that hold a position within a chunk
 NO_ID = (1 << 63) - 1
@@ -36,9 +39,15 @@ _BYTE_VALUES = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64
 _BASE = 0x9E3779B97F4A7C15
 
 # Marks on passage starts, applied in this order.
-ALL, FIRST, ALL_DEALT, FIRST_DEALT, SORTED = range(5)
+REPEATED, FIRST = range(2)
 MARK = "doc bigint, crc bigint, start int, n int, kind int"
 
+# A run of passages, and what is known of it: it repeats an earlier run, it is the
+# first with its bytes, or it is one of very many different runs around its anchor.
+RUN = np.dtype([("key", "<i8"), ("content", "<i8"), ("doc", "<i8"), ("crc", "<u4"), ("start", "<i4"), ("n", "<i4"),
+                ("state", "i1")])
+REPEAT, STRING, CROWDED = range(3)
+
 
 def _powers(base: int, n: int) -> np.ndarray:
     factors = np.full(n, base, np.uint64)
@@ -121,17 +130,90 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.uint64).view(np.int64)
 
 
-def _find_runs(length: int):
+def distinct_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first, rank, repeats): runs with other bytes than all earlier ones of their key, and the rest.
+
+    ``rank`` numbers the first runs of each key downwards to zero, so a key with
+    one string has only rank zero.  The same run given twice counts once.
+    """
+    runs = runs[np.argsort(runs["key"])]
+    same = runs["key"][1:] == runs["key"][:-1]
+    shared = np.append(same, False) | np.append(False, same) if len(runs) else np.empty(0, bool)
+    alone, runs = runs[~shared], runs[shared]
+    runs = runs[np.lexsort([runs[f] for f in ("start", "crc", "doc", "content", "key")])]
+    changed = {f: np.append(True, runs[f][1:] != runs[f][:-1])[:len(runs)] for f in RUN.names[:5]}
+    new = changed["key"] | changed["content"]
+    again = ~new & (changed["doc"] | changed["crc"] | changed["start"])
+    first = runs[new]
+    ends = np.append(np.flatnonzero(changed["key"][new])[1:], len(first))
+    sizes = np.diff(np.append(0, ends)) if len(first) else np.empty(0, np.int64)
+    rank = np.repeat(ends[:len(sizes)], sizes) - np.arange(len(first)) - 1
+    return np.concatenate((alone, first)), np.append(np.zeros(len(alone), np.int64), rank), runs[again]
+
+
+def _with_state(runs: np.ndarray, state) -> np.ndarray:
+    runs["state"] = state
+    return runs
+
+
+def _pack_runs(length: int, buckets: int, crowd: int):
+    """The runs of each batch of texts, packed into one row per bucket.
+
+    ``crowd`` + 1 strings show that an anchor is crowded; more than that go to
+    the buckets of their own bytes, so a popular anchor does not fill its bucket.
+    """
     def run(batches):
         for batch in batches:
             doc, crc = _column(batch, "doc"), _column(batch, "crc")
             texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
-            ends = np.cumsum([len(t) for t in texts])
+            ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
             start, count, key, content = anchored_runs(np.frombuffer(b"".join(texts), np.uint8), ends, length, GRAM)
             row = np.searchsorted(ends, start, "right")
-            begins = np.concatenate(([0], ends[:-1])) if len(ends) else ends
-            yield _batch(key=_signed(key), content=_signed(content), doc=doc[row], crc=crc[row],
-                         start=(start - begins[row]).astype(np.int32), n=count.astype(np.int32))
+            runs = np.empty(len(start), RUN)
+            runs["key"], runs["content"], runs["n"] = _signed(key), _signed(content), count
+            runs["doc"], runs["crc"] = doc[row], crc[row]
+            runs["start"] = start - np.append(0, ends)[row]
+
+            first, rank, repeats = distinct_runs(runs)
+            runs = np.concatenate((_with_state(first, np.where(rank > crowd, CROWDED, STRING)),
+                                   _with_state(repeats, REPEAT)))
+            place = np.choose(runs["state"], (runs["doc"] + runs["start"], runs["key"], runs["content"]))
+            bucket = place % buckets
+            order = np.argsort(bucket, kind="stable")
+            runs, bucket = runs[order], bucket[order]
+            at = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[:len(bucket)])
+            limits = (np.append(at, len(runs)) * RUN.itemsize).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(limits), pa.py_buffer(runs.tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[at]), packed], names=["bucket", "runs"])
+
+    return run
+
+
+def _meet_runs(crowd: int):
+    """What becomes of the runs of each bucket; rows of one bucket are neighbours."""
+    def settled(blocks):
+        runs = np.frombuffer(b"".join(blocks), RUN)
+        first, rank, repeats = distinct_runs(runs[runs["state"] == STRING])
+        anchors = np.cumsum(np.append(0, rank[:-1] == 0)) if len(rank) else rank
+        strings = np.bincount(anchors)[anchors] if len(rank) else rank
+        first, strings = first[strings > 1], strings[strings > 1]
+        crowded, _, more = distinct_runs(runs[runs["state"] == CROWDED])
+        found = np.concatenate((_with_state(first, np.where(strings > crowd, CROWDED, STRING)), crowded,
+                                _with_state(repeats, REPEAT), _with_state(more, REPEAT), runs[runs["state"] == REPEAT]))
+        return _batch(**{f: found[f].astype(t) for f, t in (("key", np.int64), ("doc", np.int64), ("crc", np.int64),
+                                                            ("start", np.int32), ("n", np.int32), ("state", np.int32))})
+
+    def run(batches):
+        held, current = [], None
+        for batch in batches:
+            for bucket, block in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if bucket != current and held:
+                    yield settled(held)
+                    held = []
+                current = bucket
+                held.append(block)
+        if held:
+            yield settled(held)
 
     return run
 
@@ -223,7 +305,7 @@ def _sort_buckets(length: int):
                     own = string[at]
                     yield _batch(doc=doc[own], crc=crc[own], start=(start[own] + offset[at]).astype(np.int32),
                                  n=np.diff(np.append(at, len(string))).astype(np.int32),
-                                 kind=np.full(len(at), SORTED, np.int32))
+                                 kind=np.full(len(at), REPEATED, np.int32))
                     part, size = [], 0
 
         for batch in batches:
@@ -246,7 +328,7 @@ def _remove(length: int):
             limits, (kinds, starts, sizes) = _listed(batch.column(2), "kind", "start", "n")
             order = np.lexsort((kinds, np.repeat(np.arange(len(texts)), np.diff(limits))))
             begins, stops = starts[order].tolist(), (starts + sizes)[order].tolist()
-            repeats = ((kinds != FIRST) & (kinds != FIRST_DEALT))[order].tolist()
+            repeats = (kinds == REPEATED)[order].tolist()
             for i, text in enumerate(texts):
                 own = slice(limits[i], limits[i + 1])
                 if own.start == own.stop:
@@ -277,15 +359,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     of their text; fully repeated rows count as one document.
     """
     rows = _keyed(docs, id_col, text_col).drop("id")
-    runs = rows.mapInArrow(_find_runs(length), "key bigint, content bigint, doc bigint, crc bigint, start int, n int")
-    again = runs.groupBy("key").count().where("count > 1").select("key")
-    shared = stored(runs.join(again, "key", "left_semi"), "repeated-anchors")
-
-    strings = stored(shared.groupBy("key", "content").agg(F.min(F.struct("doc", "crc", "start", "n")).alias("first"))
-                     .select("key", "first.*"), "repeated-strings")
-    crowds = strings.groupBy("key").count().where("count > 1").select("key", (F.col("count") > BUCKET_STRINGS).alias("crowded"))
-    wanted = (strings.join(crowds, "key").groupBy("doc", "crc")
-              .agg(F.collect_list(F.struct("start", "n", "key", "crowded")).alias("runs")))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    packed = rows.mapInArrow(_pack_runs(length, 1 + size // BUCKET_BYTES, BUCKET_STRINGS), "bucket bigint, runs binary")
+    runs = stored(packed.repartition("bucket").sortWithinPartitions("bucket")
+                  .mapInArrow(_meet_runs(BUCKET_STRINGS), "key bigint, doc bigint, crc bigint, start int, n int, state int"),
+                  "anchored-runs")
+
+    wanted = (runs.where(F.col("state") != REPEAT).groupBy("doc", "crc")
+              .agg(F.collect_list(F.struct("start", "n", "key", (F.col("state") == CROWDED).alias("crowded"))).alias("runs")))
     cuts = stored(rows.dropDuplicates(["doc", "crc"]).join(wanted, ["doc", "crc"])
                   .select("doc", "crc", "text", "runs")
                   .mapInArrow(_cut_strings(length), "key bigint, doc bigint, crc bigint, start int, string binary"),
@@ -299,8 +380,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         n = F.col("n") if "n" in frame.columns else F.lit(1)
         return frame.select("doc", "crc", "start", n.alias("n"), F.lit(kind).alias("kind"))
 
-    marks = (mark(shared, ALL).unionByName(mark(strings, FIRST)).unionByName(mark(dealt, ALL_DEALT))
-             .unionByName(mark(firsts, FIRST_DEALT)).unionByName(compared))
+    marks = (mark(runs.where(F.col("state") == REPEAT), REPEATED).unionByName(mark(dealt, REPEATED))
+             .unionByName(mark(firsts, FIRST)).unionByName(compared))
     return marks.groupBy("doc", "crc").agg(F.collect_list(F.struct("kind", "start", "n")).alias("marks"))
 
 
