@@ -115,11 +115,14 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
 
     slices = F.filter(F.transform(F.sequence(F.lit(0), F.lit(shards * max_passes - 1)), part),
                       lambda x: x.n_words > 0)
-    taken = F.aggregate("slices", F.lit(0).cast("bigint"), lambda total, x: total + x.n_words)
+    # The slices of one pass join up, so their sum needs only where the source's reading ends.
+    stop = F.coalesce(F.element_at("_ends", -1), F.lit(0))
+    taken = sum(F.greatest(F.lit(0), F.least(F.col("size"), stop - F.col("start") - turn * F.col("source_size")))
+                for turn in range(max_passes))
     return (placed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("slices", slices.cast(SLICES))
             .select(F.col("id").alias(id_col), "text_crc32", F.col("source").alias(source_col), "size",
-                    "source_size", "target", taken.alias("taken"), "slices"))
+                    "source_size", "target", taken.cast("bigint").alias("taken"), "slices"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
