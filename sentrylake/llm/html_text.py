@@ -7,7 +7,9 @@ menus, and a threshold that splits the lines into two clusters selects the
 content (after Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios",
 WWW 2010).  Elements that say what they hold take part in the choice: menus,
 forms, adverts and comments never count as text, and when the chosen lines lie in
-an ``article`` or ``main`` element, the region is that whole element.
+an ``article`` or ``main`` element, the region is that whole element.  A class or
+id such as ``has-sidebar`` may also name the wrapper of a whole page, so names
+hide no block that holds the article.  End tags that HTML lets authors omit are implied.
 """
 
 from __future__ import annotations
@@ -21,30 +23,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SILENT = frozenset("script style noscript template svg math iframe object canvas head title textarea select".split())
-ASIDE = frozenset("nav header footer aside form button menu dialog".split())
+ASIDE = frozenset("nav header footer aside button menu dialog".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr img".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form menu menubar dialog alertdialog".split())
 # Words in class and id names of blocks that are not part of the article.
 LABELS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|side-?bar|footer|header|masthead"
+    r"(?<![^\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|side-?bar|footer|header|masthead"
     r"|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|share|social|related|recommended|widget"
-    r"|comments?|comment-?list|respond|disqus)(?:$|[\s_-])", re.I)
+    r"|comments?|comment-?list|respond|disqus)(?![^\s_-])", re.I)
+# Page builders give every block of a page this name.
+BUILDING_BLOCK = frozenset(["widget"])
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title head html".split())
+# Start tags that end an open paragraph.
+BLOCKS = frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure "
+                   "footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary "
+                   "table ul".split())
+SCOPES = BLOCKS | frozenset("body button caption html object tbody td template tfoot th thead tr".split())
+ITEM_SCOPES = SCOPES - {"address", "div", "p"}
+TABLE = frozenset(["table"])
+CELLS = frozenset(["td", "th"])
+ROWS = CELLS | {"tr", "caption"}
+SECTIONS = ROWS | {"thead", "tbody", "tfoot"}
+# For start tags: the open elements they end, and the elements beyond which they end none.
+IMPLIED_ENDS = ({"li": (frozenset(["li"]), ITEM_SCOPES), "body": (frozenset(["head"]), frozenset()), "tr": (ROWS, TABLE)}
+                | dict.fromkeys(("dd", "dt"), (frozenset(["dd", "dt"]), ITEM_SCOPES))
+                | dict.fromkeys(CELLS, (CELLS, TABLE)) | dict.fromkeys(("thead", "tbody", "tfoot"), (SECTIONS, TABLE)))
+PARAGRAPH = frozenset(["p"])
 SMOOTHING = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, number of the enclosing main element or 0, heading) per block."""
+    """Collects (text, tags, number of the enclosing main element or 0, heading) per block.
 
-    def __init__(self):
+    Labelled blocks and main elements are numbered as they start; those in ``shown`` hide nothing.
+    """
+
+    def __init__(self, shown: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.shown = shown
         self.lines: list[tuple[str, int, int, bool]] = []
         self.parts: list[str] = []
         self.tags = 0
-        self.open: list[tuple[str, bool, bool]] = []  # (tag, hides its text, is a main element)
-        self.hidden = self.main = self.mains = 0
+        self.open: list[tuple[str, bool, bool, bool, int]] = []  # (tag, silent, labelled, is a main element, block around)
+        self.silent = self.labelled = self.main = self.mains = 0
         self.heading = False
+        self.block = 0
+        self.blocks: list[tuple[str, frozenset[str], int]] = [("", frozenset(), 0)]  # (tag, labels, block around)
+        self.sizes = [0]  # text directly in each block
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -53,21 +80,54 @@ class _Lines(HTMLParser):
             self.tags = 0
         self.parts = []
 
+    def close_from(self, at: int) -> None:
+        for _, silent, labelled, main, _ in self.open[at:]:
+            self.silent -= silent
+            self.labelled -= labelled
+            self.main -= main
+        self.block = self.open[at][4]
+        del self.open[at:]
+
+    def imply_ends(self, ends: frozenset[str], scopes: frozenset[str]) -> None:
+        found = -1
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at][0] in ends:
+                found = at
+            elif self.open[at][0] in scopes:
+                break
+        if found >= 0:
+            self.close_from(found)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
             self.heading = len(tag) == 2 and tag[0] == "h" and tag[1].isdigit()
+        if self.open and self.open[-1][0] == "head" and tag not in HEAD:
+            self.close_from(len(self.open) - 1)
+        if tag in IMPLIED_ENDS:
+            self.imply_ends(*IMPLIED_ENDS[tag])
+        if tag in BLOCKS:
+            self.imply_ends(PARAGRAPH, SCOPES)
         if tag in VOID:
             return
         main = tag in ("article", "main")
-        hides = tag in SILENT or tag in ASIDE and not (tag == "header" and self.main)
-        if attrs and not hides and tag not in ("html", "body"):
+        silent = tag in SILENT or tag in ASIDE and not (tag == "header" and self.main)
+        labels = frozenset(["form"] if tag == "form" else [])
+        if attrs and not silent and tag not in ("html", "body"):
             named = {name: value for name, value in attrs if value}
-            hides = (named.get("role", "").lower() in ROLES or "hidden" in dict(attrs)
-                     or not main and any(LABELS.search(named.get(name, "")) for name in ("class", "id")))
-        self.open.append((tag, hides, main))
-        self.hidden += hides
+            silent = named.get("role", "").lower() in ROLES or "hidden" in dict(attrs)
+            if not main and ("class" in named or "id" in named):
+                labels |= {x.lower() for x in LABELS.findall(f"{named.get('class', '')} {named.get('id', '')}")}
+        around = self.block
+        if labels or main:
+            self.block = len(self.blocks)
+            self.blocks.append((tag, labels, around))
+            self.sizes.append(0)
+        labelled = bool(labels) and self.block not in self.shown
+        self.open.append((tag, silent, labelled, main, around))
+        self.silent += silent
+        self.labelled += labelled
         self.mains += main and not self.main
         self.main += main
 
@@ -78,18 +138,53 @@ class _Lines(HTMLParser):
             self.heading = False
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
-                for _, hides, main in self.open[at:]:
-                    self.hidden -= hides
-                    self.main -= main
-                del self.open[at:]
+                self.close_from(at)
                 break
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)  # as browsers read it; the base class raises on unknown sections
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
-            self.parts.append(data)
+        if self.silent and self.open[-1][0] == "head" and data.strip():
+            self.close_from(len(self.open) - 1)
+        if not self.silent:
+            self.sizes[self.block] += len(data.strip())
+            if not self.labelled:
+                self.parts.append(data)
+
+    def misnamed(self) -> frozenset[int]:
+        """The labelled blocks that hold the article, whatever their names say.
+
+        They hold a ``main`` element, the longest ``article`` (related posts and
+        comments are articles too) or most of the page's text.
+        """
+        totals = self.sizes.copy()
+        for i in range(len(totals) - 1, 0, -1):
+            totals[self.blocks[i][2]] += totals[i]
+        holders = [i for i, block in enumerate(self.blocks) if block[0] == "main" or 2 * totals[i] > totals[0]]
+        holders.append(max((i for i, block in enumerate(self.blocks) if block[0] == "article"),
+                           key=totals.__getitem__, default=0))
+        found = set()
+        for i in holders:
+            while i and i not in found:
+                found.add(i)
+                i = self.blocks[i][2]
+        hidden_by = [frozenset()]
+        for i, (_, labels, around) in enumerate(self.blocks[1:], 1):
+            hidden_by.append(hidden_by[around] if i in found else hidden_by[around] | labels)
+        seen = sum(size for size, labels in zip(self.sizes, hidden_by) if not labels)
+        built = sum(size for size, labels in zip(self.sizes, hidden_by) if labels == BUILDING_BLOCK)
+        if built > seen:
+            found.update(i for i, block in enumerate(self.blocks) if block[1] == BUILDING_BLOCK)
+        return frozenset(i for i in found if self.blocks[i][1])
+
+
+def read_lines(html: str, shown: frozenset[int] = frozenset()) -> _Lines:
+    parser = _Lines(shown)
+    parser.feed(html)
+    parser.close()
+    parser.end_line()
+    return parser
 
 
 def split_level(values: np.ndarray) -> float:
@@ -109,10 +204,9 @@ def split_level(values: np.ndarray) -> float:
 
 def main_text(html: str | None) -> str:
     """The article's blocks, white space collapsed, joined by empty lines; empty when there is none."""
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
+    parser = read_lines(html or "")
+    if shown := parser.misnamed():
+        parser = read_lines(html, shown)
     if not parser.lines:
         return ""
     sizes = np.array([len(line[0]) for line in parser.lines])

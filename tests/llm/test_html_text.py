@@ -24,6 +24,29 @@ def test_ratio_selects_content_without_structure():
     assert html_text.main_text(page) == "\n\n".join(["Title"] + [PROSE] * 5)
 
 
+def test_names_do_not_hide_the_article():
+    article = f"<h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p>"
+    wanted = "\n\n".join(["Title", PROSE, PROSE])
+    side = "<div class=sidebar><p>Other news</div>"
+    for page in (f"<div class='right-sidebar'><article>{article}</article>{side}</div>",
+                 f"<div id=page class=has-sidebar>{article}{side}</div>",
+                 f"<form id=page><div class=share-page><main>{article}</main></div>{side}</form>",
+                 f"<main><div class=has-header><article>{article}</article></div></main>",
+                 "".join(f"<div class='x-widget'>{x}</div>" for x in article.replace("><", ">\n<").split("\n")) + side):
+        assert html_text.main_text(f"<body>{page}</body>") == wanted
+    cards = f"<div class=related>{f'<article><p>{PROSE}</article>' * 2}</div>"
+    assert html_text.main_text(f"<article>{article * 3}</article>{cards}") == "\n\n".join([wanted] * 3)
+
+
+def test_omitted_end_tags():
+    for start in ("<html><head><title>No</title><meta charset=utf-8><body>", "<head><title>No</title>"):
+        assert html_text.main_text(f"{start}<main><p>{PROSE}<p>{PROSE}") == f"{PROSE}\n\n{PROSE}"
+    assert html_text.main_text("<head><title>No</title>Plain text") == "Plain text"
+    assert html_text.main_text(f"<article><p class=ad>Buy<p>{PROSE}<ul><li class=ad>Buy<li>One</ul><table><tr><td class=ad>"
+                               "Buy<td>Two<tr><td>Three</table><dl><dt class=ad>Buy<dd>Four</dl></article>"
+                               ).split("\n\n") == [PROSE, "One", "Two", "Three", "Four"]
+
+
 def test_odd_pages():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p></p><![bad ]>") == ""
     assert html_text.main_text("plain text") == "plain text"
