@@ -5,7 +5,8 @@ block element.  Each line has a ratio of text to tags.  Smoothed over its
 neighbours with a Gaussian, the ratio is high along an article and low along
 menus, and a threshold that splits the lines into two clusters selects the
 content (after Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios",
-WWW 2010).  Elements that say what they hold take part in the choice: menus,
+WWW 2010).  Short lines between and beside the selected ones, such as lists, verse
+and dialogue, belong to the same text unless they are links.  Elements that say what they hold take part in the choice: menus,
 forms, adverts and comments never count as text, and when the chosen lines lie in
 an ``article`` or ``main`` element, the region is that whole element.  A class or
 id such as ``has-sidebar`` may also name the wrapper of a whole page, so names
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -54,8 +56,21 @@ PARAGRAPH = frozenset(["p"])
 SMOOTHING = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 
 
+# Blocks that are single parts of a text; other elements group them.
+PARTS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre".split())
+
+
+class Line(NamedTuple):
+    text: str
+    tags: int
+    element: int  # number of the enclosing main element, or 0
+    heading: bool
+    linked: int  # characters in links
+    group: int  # number of the element that holds this block
+
+
 class _Lines(HTMLParser):
-    """Collects (text, tags, number of the enclosing main element or 0, heading) per block.
+    """Collects one line per block with text.
 
     Labelled blocks and main elements are numbered as they start; those in ``shown`` hide nothing.
     """
@@ -63,29 +78,34 @@ class _Lines(HTMLParser):
     def __init__(self, shown: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.shown = shown
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.tags = 0
-        self.open: list[tuple[str, bool, bool, bool, int]] = []  # (tag, silent, labelled, is a main element, block around)
+        self.tags = self.linked = 0
+        self.link = False
+        # (tag, silent, labelled, is a main element, block around, group around)
+        self.open: list[tuple[str, bool, bool, bool, int, int]] = []
         self.silent = self.labelled = self.main = self.mains = 0
         self.heading = False
         self.block = 0
         self.blocks: list[tuple[str, frozenset[str], int]] = [("", frozenset(), 0)]  # (tag, labels, block around)
         self.sizes = [0]  # text directly in each block
+        self.group = 0
+        self.groups = [0]  # the group around each group
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, self.mains if self.main else 0, self.heading))
-            self.tags = 0
+            self.lines.append(Line(text, self.tags, self.mains if self.main else 0, self.heading, self.linked, self.group))
         self.parts = []
+        self.tags = self.linked = 0
 
     def close_from(self, at: int) -> None:
-        for _, silent, labelled, main, _ in self.open[at:]:
+        for tag, silent, labelled, main, _, _ in self.open[at:]:
+            self.link &= tag != "a"
             self.silent -= silent
             self.labelled -= labelled
             self.main -= main
-        self.block = self.open[at][4]
+        self.block, self.group = self.open[at][4:]
         del self.open[at:]
 
     def imply_ends(self, ends: frozenset[str], scopes: frozenset[str]) -> None:
@@ -99,7 +119,6 @@ class _Lines(HTMLParser):
             self.close_from(found)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        self.tags += 1
         if tag not in INLINE:
             self.end_line()
             self.heading = len(tag) == 2 and tag[0] == "h" and tag[1].isdigit()
@@ -110,7 +129,10 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self.imply_ends(PARAGRAPH, SCOPES)
         if tag in VOID:
+            self.tags += not (self.silent or self.labelled)
             return
+        if tag == "a":
+            self.link = any(name == "href" for name, _ in attrs)
         main = tag in ("article", "main")
         silent = tag in SILENT or tag in ASIDE and not (tag == "header" and self.main)
         labels = frozenset(["form"] if tag == "form" else [])
@@ -125,14 +147,18 @@ class _Lines(HTMLParser):
             self.blocks.append((tag, labels, around))
             self.sizes.append(0)
         labelled = bool(labels) and self.block not in self.shown
-        self.open.append((tag, silent, labelled, main, around))
+        self.open.append((tag, silent, labelled, main, around, self.group))
+        if tag not in INLINE and tag not in PARTS:
+            self.groups.append(self.group)
+            self.group = len(self.groups) - 1
         self.silent += silent
         self.labelled += labelled
+        self.tags += not (self.silent or self.labelled)
         self.mains += main and not self.main
         self.main += main
 
     def handle_endtag(self, tag: str) -> None:
-        self.tags += 1
+        self.tags += not (self.silent or self.labelled)
         if tag not in INLINE:
             self.end_line()
             self.heading = False
@@ -151,6 +177,8 @@ class _Lines(HTMLParser):
             self.sizes[self.block] += len(data.strip())
             if not self.labelled:
                 self.parts.append(data)
+                if self.link:
+                    self.linked += len(data.strip())
 
     def misnamed(self) -> frozenset[int]:
         """The labelled blocks that hold the article, whatever their names say.
@@ -202,6 +230,41 @@ def split_level(values: np.ndarray) -> float:
     return level
 
 
+def whole_text(chosen: np.ndarray, lines: list[Line], groups: list[int]) -> np.ndarray:
+    """``chosen`` with the lines that belong to the same text.
+
+    In an element with chosen lines, these are all lines from the first to the last
+    of them and their neighbours up to the next link; between elements, gaps that
+    are not mostly links.
+    """
+    sizes = np.array([len(line.text) for line in lines])
+    linked = np.array([line.linked for line in lines])
+    links = np.concatenate(([-1], np.flatnonzero(2 * linked > sizes), [len(lines)]))
+    first, last = [len(lines)] * len(groups), [-1] * len(groups)
+    for i, line in enumerate(lines):
+        first[line.group] = min(first[line.group], i)
+        last[line.group] = i
+    for group in range(len(groups) - 1, 0, -1):
+        around = groups[group]
+        first[around], last[around] = min(first[around], first[group]), max(last[around], last[group])
+    spans: dict[int, tuple[int, int]] = {}
+    for i in np.flatnonzero(chosen).tolist():
+        group = lines[i].group
+        if first[group] == last[group]:  # an element of one line is itself a part
+            group = groups[group]
+        spans[group] = spans.get(group, (i, i))[0], i
+    whole = chosen.copy()
+    for group, (start, end) in spans.items():
+        start = max(first[group], links[np.searchsorted(links, start) - 1] + 1)
+        end = min(last[group], links[np.searchsorted(links, end, "right")] - 1)
+        whole[start:end + 1] = True
+    kept = np.flatnonzero(whole)
+    for before, after in zip(kept[:-1], kept[1:]):
+        gap = slice(before + 1, after)
+        whole[gap] = 2 * linked[gap].sum() <= sizes[gap].sum()
+    return whole
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, white space collapsed, joined by empty lines; empty when there is none."""
     parser = read_lines(html or "")
@@ -209,8 +272,8 @@ def main_text(html: str | None) -> str:
         parser = read_lines(html, shown)
     if not parser.lines:
         return ""
-    sizes = np.array([len(line[0]) for line in parser.lines])
-    ratios = sizes / np.maximum([line[1] for line in parser.lines], 1)
+    sizes = np.array([len(line.text) for line in parser.lines])
+    ratios = sizes / np.maximum([line.tags for line in parser.lines], 1)
     weights = np.convolve(np.ones(len(ratios)), SMOOTHING)[2:-2]
     smooth = np.convolve(ratios, SMOOTHING)[2:-2] / weights
     level = min(split_level(smooth), ratios.mean())
@@ -221,13 +284,15 @@ def main_text(html: str | None) -> str:
             chosen[i] &= not outside or ratios[i] >= level
             outside = not chosen[i]
     for i, line in enumerate(parser.lines[:-1]):
-        chosen[i] |= line[3] and chosen[i + 1]  # a heading goes with the block below it
-    element = np.array([line[2] for line in parser.lines])
+        chosen[i] |= line.heading and chosen[i + 1]  # a heading goes with the block below it
+    element = np.array([line.element for line in parser.lines])
     held = np.bincount(element, sizes * chosen)
     if held[1:].any():  # short blocks of the article belong to it as much as long ones
         chosen = (element > 0) & (2 * held >= np.bincount(element, sizes))[element]
         chosen |= element == 1 + held[1:].argmax()
-    return "\n\n".join(line[0] for line, keep in zip(parser.lines, chosen) if keep)
+    else:
+        chosen = whole_text(chosen, parser.lines, parser.groups)
+    return "\n\n".join(line.text for line, keep in zip(parser.lines, chosen) if keep)
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html", name: str = "text") -> DataFrame:

@@ -24,6 +24,21 @@ def test_ratio_selects_content_without_structure():
     assert html_text.main_text(page) == "\n\n".join(["Title"] + [PROSE] * 5)
 
 
+def test_short_blocks_of_an_article_stay():
+    menu = f"<ul>{''.join(f'<li><a href=/{i}>Link {i}</a>' for i in range(30))}</ul>"
+    items = "".join(f"<li>Item {i}" for i in range(12))
+    talk = "".join(f"<p>{x}</p>" for x in ("Yes.", "No?", "Yes!") * 4)
+    see = "<p><a href=/a>See also this</a></p>" * 6
+    blocks = [f"<p>{PROSE}</p>", f"<ul>{items}</ul>", f"<p>{PROSE}</p>", talk, f"<p>{PROSE}</p>", see, f"<p>{PROSE}</p>", talk]
+    wanted = ([PROSE, *(f"Item {i}" for i in range(12)), PROSE] + ["Yes.", "No?", "Yes!"] * 4 + [PROSE]
+              + ["See also this"] * 6 + [PROSE] + ["Yes.", "No?", "Yes!"] * 4)
+    for start in (f"<nav>{menu}</nav>", menu, "<div>" * 30):
+        assert html_text.main_text(f"{start}<div>{''.join(blocks)}</div>{menu}").split("\n\n") == wanted
+    parts = "".join(f"<section>{x}</section>" for x in blocks[:5])
+    assert html_text.main_text(f"{menu}<div>{parts}</div>{menu}").split("\n\n") == wanted[:wanted.index("See also this")]
+    assert html_text.main_text(f"<nav>{menu}</nav><p>{PROSE}<p>{PROSE * 3}<p>{PROSE}").startswith(f"{PROSE}\n\n")
+
+
 def test_names_do_not_hide_the_article():
     article = f"<h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p>"
     wanted = "\n\n".join(["Title", PROSE, PROSE])
