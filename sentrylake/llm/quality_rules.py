@@ -26,7 +26,9 @@ NAVIGATION = (r"(?i)^\W*(?:home|menu|search|login|log in|sign (?:in|up)|subscrib
 SEPARATOR = r"\s[|»›>]\s"
 BOILERPLATE = ("all rights reserved", "licensed under the", "released under the", "enable javascript",
                "this site uses cookies", "this website uses cookies", "lorem ipsum")
+FILLER = r"(?i)^\W*lorem ipsum dolor\b"
 LEGAL_LINKS = ("terms of use", "terms of service", "privacy policy", "cookie policy")
+# Longer lines are paragraphs, which may hold such phrases as part of their prose.
 SHORT_LINE = 100
 
 
@@ -38,8 +40,8 @@ def failing_line(line: Column) -> Column:
     phrases = reduce(or_, [F.contains(lower, F.lit(phrase)) for phrase in BOILERPLATE])
     links = reduce(or_, [F.contains(lower, F.lit(phrase)) for phrase in LEGAL_LINKS])
     return ((F.regexp_count(line, F.lit(SYMBOLS)) * 10 > size) | ~line.rlike(r"[\p{L}\p{N}]")
-            | ((size < SHORT_LINE) & (line.rlike(NAVIGATION) | line.rlike(r"(?i)^\W*(?:©|\(c\)|copyright\b)") | links))
-            | ((separators >= 3) & (separators * 40 > size)) | phrases)
+            | ((size < SHORT_LINE) & (line.rlike(NAVIGATION) | line.rlike(r"(?i)^\W*(?:©|\(c\)|copyright\b)") | links | phrases))
+            | ((separators >= 3) & (separators * 40 > size)) | line.rlike(FILLER))
 
 
 def with_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -53,3 +53,12 @@ def test_lines_are_removed_before_the_verdict(spark):
     first, second = quality_rules.with_rules(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
     assert first.cleaned == prose and first.kept
     assert second.cleaned == prose and not second.kept
+
+
+def test_phrases_remove_short_lines_only(spark):
+    prose = " ".join(f"Sentence number {i} has its own words, such as w{i} and v{i}." for i in range(10))
+    album = prose + " The album was released under the name of the band, and all rights reserved for it were sold."
+    filler = "Lorem ipsum dolor sit amet, " + "consectetur adipiscing elit, " * 5
+    rows = [(1, album), (2, f"{album}\nReleased under the MIT license.\n{filler}")]
+    for row in quality_rules.with_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert row.cleaned == album and row.kept
