@@ -35,6 +35,8 @@ LABELS = re.compile(
     r"(?<![^\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|side-?bar|footer|header|masthead"
     r"|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|share|social|related|recommended|widget"
     r"|comments?|comment-?list|respond|disqus)(?![^\s_-])", re.I)
+# Names of lists whose entries are often ``article`` elements too.
+LISTS = frozenset("comment comments comment-list commentlist respond disqus related recommended".split())
 # Page builders give every block of a page this name.
 BUILDING_BLOCK = frozenset(["widget"])
 HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title head html".split())
@@ -183,15 +185,23 @@ class _Lines(HTMLParser):
     def misnamed(self) -> frozenset[int]:
         """The labelled blocks that hold the article, whatever their names say.
 
-        They hold a ``main`` element, the longest ``article`` (related posts and
-        comments are articles too) or most of the page's text.
+        They hold a ``main`` element or the longest ``article``, or most of the page's
+        text where no such element stands apart from them.
         """
         totals = self.sizes.copy()
         for i in range(len(totals) - 1, 0, -1):
             totals[self.blocks[i][2]] += totals[i]
-        holders = [i for i, block in enumerate(self.blocks) if block[0] == "main" or 2 * totals[i] > totals[0]]
-        holders.append(max((i for i, block in enumerate(self.blocks) if block[0] == "article"),
-                           key=totals.__getitem__, default=0))
+        listed, elements = [False], []
+        for i, (tag, labels, around) in enumerate(self.blocks[1:], 1):
+            listed.append(listed[around] or not LISTS.isdisjoint(labels))
+            if totals[i] and (tag == "main" or tag == "article" and not listed[i]):
+                elements.append(i)
+        holders = [i for i in elements if self.blocks[i][0] == "main"]
+        holders.append(max((i for i in elements if self.blocks[i][0] == "article"), key=totals.__getitem__, default=0))
+        inside = [not elements]  # where the article can be
+        for i, (_, _, around) in enumerate(self.blocks[1:], 1):
+            inside.append(inside[around] or i in holders)
+        holders += [i for i in range(1, len(totals)) if inside[i] and 2 * totals[i] > totals[0]]
         found = set()
         for i in holders:
             while i and i not in found:
@@ -200,10 +210,9 @@ class _Lines(HTMLParser):
         hidden_by = [frozenset()]
         for i, (_, labels, around) in enumerate(self.blocks[1:], 1):
             hidden_by.append(hidden_by[around] if i in found else hidden_by[around] | labels)
-        seen = sum(size for size, labels in zip(self.sizes, hidden_by) if not labels)
-        built = sum(size for size, labels in zip(self.sizes, hidden_by) if labels == BUILDING_BLOCK)
-        if built > seen:
-            found.update(i for i, block in enumerate(self.blocks) if block[1] == BUILDING_BLOCK)
+        own = [(size, labels) for size, labels, within in zip(self.sizes, hidden_by, inside) if within]
+        if sum(size for size, labels in own if labels == BUILDING_BLOCK) > sum(size for size, labels in own if not labels):
+            found.update(i for i, block in enumerate(self.blocks) if inside[i] and block[1] == BUILDING_BLOCK)
         return frozenset(i for i in found if self.blocks[i][1])
 
 

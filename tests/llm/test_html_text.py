@@ -49,6 +49,9 @@ def test_names_do_not_hide_the_article():
                  f"<main><div class=has-header><article>{article}</article></div></main>",
                  "".join(f"<div class='x-widget'>{x}</div>" for x in article.replace("><", ">\n<").split("\n")) + side):
         assert html_text.main_text(f"<body>{page}</body>") == wanted
+    assert html_text.main_text(f"<div class=ad>{PROSE}</div><article><h1>Short</h1><p>News.</article>") == "Short\n\nNews."
+    comments = f"<div id=comments><div class=comment><article><p>{PROSE}</article></div></div>"
+    assert html_text.main_text(f"<div class=post>{article}</div>{comments}") == wanted
     cards = f"<div class=related>{f'<article><p>{PROSE}</article>' * 2}</div>"
     assert html_text.main_text(f"<article>{article * 3}</article>{cards}") == "\n\n".join([wanted] * 3)
 
