@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (bpe, cover_tree, html_text, mixing, quality_rules, sharding, simhash, suffix_dedup, toxicity,
-               weak_labels)
+from . import (bpe, chat_format, cover_tree, fill_middle, html_text, mixing, quality_rules, sharding, simhash,
+               suffix_dedup, toxicity, weak_labels)
 from .storage import corpus_table
 
 
@@ -96,3 +96,30 @@ def weak_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others."""
     return cover_tree.top_inner_products(corpus_table(spark, data_dir, "embeddings"), lambda key: key % 50 == 0)
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text, as digests of it and of the text it gives back."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    output, form = F.col("output"), F.col("form")
+    cut = (fill_middle.with_middle_moved(docs).drop("text")
+           .withColumns({"_parts": fill_middle.parts(output, form), "_text": fill_middle.restored(output, form)}))
+    return cut.select("doc_id", F.col("n_tokens").alias("n"), "form",
+                      F.char_length("_parts.prefix").cast("bigint").alias("prefix_chars"),
+                      F.char_length("_parts.middle").cast("bigint").alias("middle_chars"),
+                      F.sha2(output.cast("binary"), 256).alias("output_sha256"),
+                      F.sha2(F.col("_text").cast("binary"), 256).alias("restored_sha256"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Each conversation's training text, read back: digests of its turns and of what the loss covers."""
+    texts = chat_format.chat_segments(turns).select(
+        "conv_id", chat_format.learnt_text(F.col("segments")).alias("_learnt"),
+        chat_format.training_text(F.col("segments")).alias("_text"))
+    read = texts.withColumn("_turns", chat_format.read_turns(F.col("_text")))
+    told = F.array_join(F.transform("_turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))), "")
+    return read.select("conv_id", F.size("_turns").cast("bigint").alias("n_turns"),
+                       F.sha2(told.cast("binary"), 256).alias("turns_sha256"),
+                       F.char_length("_learnt").cast("bigint").alias("loss_chars"),
+                       F.sha2(F.col("_learnt").cast("binary"), 256).alias("loss_sha256"),
+                       F.char_length("_text").cast("bigint").alias("formatted_chars"))
