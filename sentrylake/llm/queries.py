@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (bpe, chat_format, cover_tree, fill_middle, html_text, mixing, quality_rules, sharding, simhash,
-               suffix_dedup, toxicity, weak_labels)
+from . import (bpe, chat_format, cover_tree, divergence, fill_middle, html_text, mixing, quality_rules, sharding,
+               simhash, suffix_dedup, toxicity, weak_labels)
 from .storage import corpus_table
 
 
@@ -123,3 +123,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
                        F.char_length("_learnt").cast("bigint").alias("loss_chars"),
                        F.sha2(F.col("_learnt").cast("binary"), 256).alias("loss_sha256"),
                        F.char_length("_text").cast("bigint").alias("formatted_chars"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the word use of each source differs from the other sources of its language, and in which terms."""
+    return divergence.source_divergence(corpus_table(spark, data_dir, "documents"))
