@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest as ing
 from ..operators.store import count_by_source_severity
-from ..sources.event_store import EventStore, as_store_rows, assign_ids, new_events
+from ..sources.event_store import EventStore, append_new, new_events
+from ..sources.landed import AUDIT_KIND, AUDIT_SUFFIX, FINDINGS_KIND, FINDINGS_SUFFIX, select_files
+from ..sources.parts import new_part
 from ..sources.tables import read_table, table_path
 from .common import start
 from .outputs import output_dir
@@ -26,16 +30,55 @@ def landed_as_of(spark: SparkSession, data_dir: str):
     return files.agg(F.min("modified_at") + F.expr("interval 24 hours")).first()[0]
 
 
+@dataclass
+class Ingested:
+    """What one ingest run read and stored."""
+    rows: DataFrame            # every event row of the objects, repeats included
+    unreadable: DataFrame      # (kind, file_id, path) of objects that gave nothing because they could not be read
+    n_rows: int
+    n_appended: int
+
+
+def _stored_rows(store: EventStore, rows: DataFrame, report: DataFrame, order: list[str]) -> Ingested:
+    rows = materialize(rows, "ingested")
+    fresh = append_new(store, new_events(rows, store.keys(), order))
+    unreadable = materialize(report.where(~F.col("readable")).select("kind", "file_id", "path"), "unreadable")
+    unreadable.write.parquet(new_part(f"{store.root}/unreadable"))
+    return Ingested(rows, unreadable, rows.count(), fresh.count())
+
+
+def run_ingest_findings(store: EventStore, files: DataFrame, account=None, region=None, day=None,
+                        as_of=None) -> Ingested:
+    """Append the new events of one day's finding objects, and name the objects that cannot be read.
+
+    Leaving account, region and day out takes every partition, each as its own
+    daily run.  A rerun appends nothing.
+    """
+    rows = ing.ingest_findings(files, account, region, day, as_of, with_line_no=True)
+    taken = select_files(files, FINDINGS_KIND, FINDINGS_SUFFIX, account, region, day)
+    return _stored_rows(store, rows, ing.finding_file_report(taken), ["file_id", "line_no"])
+
+
+def run_ingest_audit_events(store: EventStore, files: DataFrame, account=None, region=None, day=None,
+                            as_of=None) -> Ingested:
+    """The same for one day's fresh audit-log objects."""
+    rows = ing.ingest_audit_events(files, account, region, day, as_of)
+    taken = ing.fresh_files(select_files(files, AUDIT_KIND, AUDIT_SUFFIX, account, region, day), as_of, day)
+    return _stored_rows(store, rows, ing.audit_file_report(taken), ["file_id"])
+
+
 def ingest_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account, region and day of the finding objects, each as its own daily run."""
+    """Every account, region and day of the finding objects into an event store; the rows they gave."""
     start(spark)
-    return ing.ingest_findings(read_table(spark, data_dir, "finding_files"))
+    store = EventStore(spark, output_dir(spark, "event-store-findings"))
+    return run_ingest_findings(store, read_table(spark, data_dir, "finding_files")).rows.drop("line_no")
 
 
 def ingest_audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account, region and day of the audit objects, each as its own daily run."""
+    """Every account, region and day of the audit objects into an event store; the rows they gave."""
     start(spark)
-    return ing.ingest_audit_events(read_table(spark, data_dir, "trail_files"))
+    store = EventStore(spark, output_dir(spark, "event-store-audit"))
+    return run_ingest_audit_events(store, read_table(spark, data_dir, "trail_files")).rows
 
 
 def _candidates(findings: DataFrame, audits: DataFrame) -> DataFrame:
@@ -49,11 +92,8 @@ def daily_run(spark: SparkSession, store: EventStore, finding_files: DataFrame,
     """Ingest both feeds, append the new events and count the store by source and severity."""
     findings = ing.ingest_findings(finding_files, account, region, day, as_of, with_line_no=True)
     audits = ing.ingest_audit_events(trail_files, account, region, day, as_of)
-    fresh = new_events(_candidates(findings, audits), store.keys(), INGEST_ORDER)
-    fresh = materialize(assign_ids(fresh, store.max_id()))
+    fresh = append_new(store, new_events(_candidates(findings, audits), store.keys(), INGEST_ORDER))
     counts = {r["source"]: r["count"] for r in fresh.groupBy("source").count().collect()}
-    if sum(counts.values()):
-        store.append(as_store_rows(fresh))
     return count_by_source_severity(store.read()), counts
 
 
@@ -84,10 +124,7 @@ def merge_frame(spark: SparkSession, store: EventStore, finding_files: DataFrame
     """New events of every landed object at one run time, appended with fresh ids."""
     findings = ing.ingest_findings(finding_files, as_of=as_of, with_line_no=True)
     audits = ing.ingest_audit_events(trail_files, as_of=as_of)
-    fresh = new_events(_candidates(findings, audits), store.keys(), INGEST_ORDER)
-    fresh = materialize(assign_ids(fresh, store.max_id()))
-    if fresh.limit(1).count():
-        store.append(as_store_rows(fresh))
+    fresh = append_new(store, new_events(_candidates(findings, audits), store.keys(), INGEST_ORDER))
     return fresh.select("id", *ing.INGEST_COLUMNS)
 
 

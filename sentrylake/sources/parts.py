@@ -20,20 +20,44 @@ def new_part(folder: str, label: str = "part") -> str:
     return f"{folder.rstrip('/')}/{label}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def committed_parts(spark: SparkSession, folder: str) -> list[str]:
-    """Committed part folders directly below ``folder``, in name order."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = base.getFileSystem(conf)
+def _file_system(spark: SparkSession, path: str):
+    """(Hadoop path, its file system)."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def child_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Folders directly below ``folder``, in name order; none if it does not exist."""
+    base, fs = _file_system(spark, folder)
     if not fs.exists(base):
         return []
-    out = []
-    for st in fs.listStatus(base):
-        p = st.getPath()
-        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-            out.append(p.toString())
-    return sorted(out, key=lambda x: x.rstrip("/").rsplit("/", 1)[-1])
+    found = [st.getPath().toString() for st in fs.listStatus(base) if st.isDirectory()]
+    return sorted(found, key=part_name)
+
+
+def part_name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def file_exists(spark: SparkSession, path: str) -> bool:
+    place, fs = _file_system(spark, path)
+    return fs.exists(place)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    place, fs = _file_system(spark, path)
+    fs.mkdirs(place)
+
+
+def leave_mark(spark: SparkSession, path: str) -> None:
+    """An empty file that says a step is done; leaving it again changes nothing."""
+    place, fs = _file_system(spark, path)
+    fs.createNewFile(place)
+
+
+def committed_parts(spark: SparkSession, folder: str) -> list[str]:
+    """Committed part folders directly below ``folder``, in name order."""
+    return [path for path in child_folders(spark, folder) if file_exists(spark, f"{path}/_SUCCESS")]
 
 
 def latest_part(spark: SparkSession, folder: str) -> str | None:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from .. import schemas
 from ..functions.timeparse import parse_event_time
 from ..operators import graph as g
 from ..operators import ingest as ing
@@ -15,17 +17,18 @@ from ..operators import incidents as inc
 from ..operators import policy as pol
 from ..operators import risk
 from ..operators.batch import lookback_batch
-from ..sources.event_store import EventStore, as_store_rows, assign_ids, new_events
+from ..sources.event_store import EventStore, append_new, identity_key, not_stored
 from ..sources.graph_store import GraphStore
+from ..sources.key_table import KEY_COLUMN
 from ..sources.parts import committed_parts, latest_part, new_part
 from ..session import materialize
 
-INGEST_ORDER = ["source", "file_id", "item_no"]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
-           processing_time: str | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _trigger(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -33,33 +36,91 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
     return writer.start()
 
 
-def _append_new(store: EventStore, candidates: DataFrame, batch_id: int) -> None:
-    """Append the batch's events not yet stored.
+def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
+           processing_time: str | None) -> StreamingQuery:
+    return _trigger(stream.writeStream.foreachBatch(handler), checkpoint, available_now, processing_time)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB, so it may outgrow the executors' memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
 
-    A batch replayed after a failure finds its own earlier rows stored (if
-    that write committed) and appends nothing, so no row is stored twice.
+def finding_events(files: DataFrame) -> DataFrame:
+    """Event rows of finding objects as they land."""
+    return ing.ingest_findings(files, as_of=F.current_timestamp())
+
+
+def audit_events(files: DataFrame) -> DataFrame:
+    """Event rows of audit objects as they land, whatever their age."""
+    return ing.ingest_audit_events(files, as_of=F.current_timestamp(), freshness=False)
+
+
+def run_ingest(events: DataFrame, store: EventStore, checkpoint: str,
+               available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Append streamed events that are not stored yet.
+
+    The query's state holds the identity key of every event seen, so a batch
+    looks up its own keys and reads nothing of the store.  The state is seeded
+    by a second source, the store's key table: the first batch of a run brings
+    the keys that were stored since the last one.  Within that batch a key and
+    an event may meet in any order, so its events are also compared with the key
+    table.  A restarted query may first repeat a planned batch, hence two such
+    batches; this is also why a repeated batch appends nothing twice.
+
+    One running query may append to a store at a time, as it gives out the ids;
+    union the feeds to ingest several.
     """
-    fresh = materialize(assign_ids(new_events(candidates, store.keys(), INGEST_ORDER), store.max_id()))
-    if fresh.limit(1).count():
-        store.append(as_store_rows(fresh), label=f"batch-{batch_id:09d}")
+    spark = store.spark
+    stored = store.keys()
+    seeds = spark.readStream.schema(stored.schema).parquet(store.key_table.location)
+    keyed = events.withColumn(KEY_COLUMN, identity_key(events))
+    unseen = seeds.unionByName(keyed, allowMissingColumns=True).dropDuplicates([KEY_COLUMN])
+    compared = iter((True, True))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.where(F.col("source").isNotNull())
+        if next(compared, False):
+            fresh = not_stored(materialize(fresh, "first-events"), stored)
+        append_new(store, fresh, f"batch-{batch_id:09d}")
+        store.severity_counts()
+
+    with _state_on_disk(spark):
+        return _start(unseen, handle, checkpoint, available_now, processing_time)
 
 
 def run_ingest_findings(files: DataFrame, store: EventStore, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Normalise finding objects as they land and append events not yet stored."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = ing.ingest_findings(batch, as_of=F.current_timestamp(), with_line_no=True)
-        _append_new(store, rows.withColumnRenamed("line_no", "item_no"), batch_id)
-    return _start(files, handle, checkpoint, available_now, processing_time)
+    return run_ingest(finding_events(files), store, checkpoint, available_now, processing_time)
 
 
 def run_ingest_audit(files: DataFrame, store: EventStore, checkpoint: str,
                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Unnest audit objects as they land (no freshness filter) and append new events."""
+    return run_ingest(audit_events(files), store, checkpoint, available_now, processing_time)
+
+
+def run_file_report(reports: DataFrame, report_path: str, checkpoint: str,
+                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Store what became of every landed object, as (kind, file_id, path, n_rows, readable) rows."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = ing.ingest_audit_events(batch, as_of=F.current_timestamp(), freshness=False)
-        _append_new(store, rows.withColumn("item_no", F.lit(None).cast("int")), batch_id)
-    return _start(files, handle, checkpoint, available_now, processing_time)
+        batch.write.parquet(new_part(report_path, f"batch-{batch_id:09d}"))
+    return _start(reports, handle, checkpoint, available_now, processing_time)
+
+
+def file_report(spark: SparkSession, report_path: str) -> DataFrame:
+    """One row per landed object so far; a repeated batch counts once."""
+    parts = committed_parts(spark, report_path)
+    if not parts:
+        return spark.createDataFrame([], schemas.FILE_REPORT)
+    return spark.read.schema(schemas.FILE_REPORT).parquet(*parts).dropDuplicates(["kind", "file_id"])
 
 
 def run_severity_counts(events: DataFrame, counts_path: str, checkpoint: str,
@@ -75,13 +136,8 @@ def run_severity_counts(events: DataFrame, counts_path: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.parquet(new_part(counts_path, f"batch-{batch_id:09d}"))
 
-    writer = (agg.writeStream.outputMode("complete").foreachBatch(handle)
-                 .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return _trigger(agg.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, available_now,
+                    processing_time)
 
 
 def run_graph_load(events: DataFrame, graph: GraphStore, checkpoint: str,
