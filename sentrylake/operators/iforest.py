@@ -15,9 +15,8 @@ Score
     The node table is shipped to executors with the scoring function and
     evaluated by a vectorised pandas UDF: ``raw = -2^(-mean(h) / c(psi))``
     with ``h = depth + c(leaf size)``.  The offset is the linearly
-    interpolated ``contamination`` quantile of ``raw``; Spark's exact
-    ``percentile`` keeps one counter per distinct value, and scores take few
-    distinct values because the features are coarse.
+    interpolated ``contamination`` quantile of ``raw``, selected by counting
+    (``quantiles``), so no task holds the scores of a batch.
 """
 
 from __future__ import annotations
@@ -31,7 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import IFOREST_NODES
+from ..session import materialize
 from .features import FEATURE_COLUMNS
+from .quantiles import exact_quantiles
 
 EULER_GAMMA = 0.5772156649
 MIN_BATCH_ROWS = 10
@@ -213,28 +214,25 @@ def with_iforest_scores(features: DataFrame, n_trees: int = 100, max_samples: in
                         seed: int = 42, contamination: float = 0.1) -> DataFrame:
     """``features`` plus ``anomaly_score`` and ``is_anomaly`` (null under ten rows).
 
-    ``features`` should be materialized (a Parquet table): it is read three
-    times, each time only for the columns that pass needs -- the pool for the
-    fit, the raw scores for the offset quantile, and the output.  Scoring is a
-    map-side UDF in both later passes, so the wide rows are never shuffled.
+    ``features`` should be materialized (a Parquet table).  Each row is scored
+    once, map-side, and stored with its raw score; the offset is then selected
+    from that column alone.
     """
     n = features.count()
     if n < MIN_BATCH_ROWS:
         return (features.withColumn("anomaly_score", F.lit(None).cast("double"))
                         .withColumn("is_anomaly", F.lit(None).cast("int")))
     nodes = fit_iforest(features.select("id", *FEATURE_COLUMNS), n_trees, max_samples, seed, n_rows=n)
-    psi = min(max_samples, n)
-    raw_score = raw_score_udf(nodes, psi)
-    offset = (features.select(raw_score(*_vector_columns()).alias("raw"))
-                      .agg(F.percentile("raw", F.lit(contamination))).first()[0])
-    return (features.withColumn("anomaly_score", raw_score(*_vector_columns()) - F.lit(offset))
-                    .withColumn("is_anomaly", (F.col("anomaly_score") < 0).cast("int")))
+    raw_score = raw_score_udf(nodes, min(max_samples, n))
+    scored = materialize(features.withColumn("anomaly_score", raw_score(*_vector_columns())), "raw-scores")
+    offset = exact_quantiles(scored, "anomaly_score", [contamination]).first()["value"]
+    return (scored.withColumn("anomaly_score", F.col("anomaly_score") - F.lit(offset))
+                  .withColumn("is_anomaly", (F.col("anomaly_score") < 0).cast("int")))
 
 
 def iforest_scores(features: DataFrame, n_trees: int = 100, max_samples: int = 256,
                    seed: int = 42, contamination: float = 0.1) -> DataFrame:
     """(id, anomaly_score, is_anomaly) for every feature row."""
-    from ..session import materialize
     vec = materialize(features.select("id", *FEATURE_COLUMNS), "iforest-features")
     return with_iforest_scores(vec, n_trees, max_samples, seed, contamination).select(
         "id", "anomaly_score", "is_anomaly")
