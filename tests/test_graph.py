@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sentrylake.operators import graph as g
 from sentrylake.operators import links as lk
 from sentrylake.operators import risk, store as st
+from sentrylake.operators.bucketed import bucketed
+from sentrylake.operators.components import smallest_reachable
 from sentrylake.plans import detection, graph as plans
 from sentrylake.sources.graph_store import GraphStore
 from sentrylake.sources.tables import read_event_store
@@ -88,6 +90,53 @@ def test_attack_paths_small_graph(spark):
     assert got == [("r1", "r2", 1), ("r1", "r3", 2), ("r1", "r5", 3)]
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_attack_paths_match_a_search_per_seed(spark, dataset):
+    d = sf_dir(dataset)
+    resources, principals = collections.defaultdict(set), collections.defaultdict(set)
+    for r in plans.blast_radius(spark, d).collect():
+        resources[r.account_id].add(r.resource_arn)
+        principals[r.resource_arn].add(r.account_id)
+
+    def spread(seed):
+        hops, edge = {seed: 0}, {seed}
+        for hop in (1, 2, 3):
+            edge = {r for at in edge for p in principals[at] for r in resources[p]} - hops.keys()
+            hops.update(dict.fromkeys(edge, hop))
+        return {(seed, r, hop) for r, hop in hops.items() if hop}
+
+    seeds = sorted(principals)[::7]
+    got = [tuple(r) for r in plans.attack_paths(spark, d, seeds + seeds[:3] + ["not there"]).collect()]
+    assert len(got) == len(set(got)) and set(got) == set().union(*map(spread, seeds))
+    found = {r.seed for r in plans.attack_paths(spark, d).collect()}
+    assert found and found <= principals.keys()
+
+
+def _links(spark, pairs):
+    return spark.createDataFrame(pairs, "node string, other string")
+
+
+def test_components_of_chains_stars_and_odd_links(spark):
+    chain = [(f"c{i:03}", f"c{i + 1:03}") for i in range(200)]
+    star = [("s-hub", f"t{i:05}") for i in range(5000)] + [(f"t{i:05}", "s-hub") for i in range(0, 5000, 3)]
+    odd = [("x", "x"), ("y", None), (None, None), ("p", "q"), ("q", "p"), ("q", "p"), ("b-hub", "s-hub")]
+    pairs = chain + star + odd
+    nodes = {n for pair in pairs if None not in pair and pair[0] != pair[1] for n in pair}
+    want = {v: root for v, (root, _) in _components_py(nodes, [p for p in pairs if set(p) <= nodes]).items()}
+    got = {r.node: r.root for r in smallest_reachable(_links(spark, pairs)).collect()}
+    assert got == want
+    assert smallest_reachable(_links(spark, [("a", None)])).count() == 0
+
+
+def test_edges_stay_in_their_buckets_in_every_round(spark):
+    edges = bucketed(spark.range(1000).selectExpr("cast(id % 40 as string) src", "cast(id as string) dst"), "src", "test")
+    ranks = spark.range(40).selectExpr("cast(id as string) src", "1.0 as rank")
+    plan = edges.hint("merge").join(ranks, "src")._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(plan) if "Bucketed: true" in line)
+    join = next(i for i, line in enumerate(plan) if "SortMergeJoin" in line)
+    assert not any("Exchange" in line for line in plan[join:scan])
+
+
 def test_privilege_reach_small_links(spark):
     rows = [(1, "u1", "iam_user", "ASSUMED_ROLE", "r1", "iam_role"), (2, "r1", "iam_role", "assumed_role ", "r2", "iam_role"),
             (3, "r2", "iam_role", "ASSUMED_ROLE", "r1", "iam_role"), (4, "r2", "iam_role", "POLICY", "admin", "admin_policy"),
