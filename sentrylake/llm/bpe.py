@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .storage import text_bytes
+from .worker_memory import release, tidy
 
 BLOCK_BYTES = 8 << 20
 ENCODE_AT_ONCE = 20_000
@@ -180,8 +181,11 @@ def _join_by_place(texts: pa.Table, words: pa.Table) -> pa.Table:
             coded.append(tokens[np.repeat(shift, many) + np.arange(many.sum())].astype("<u4").tobytes())
             at += size
         keys += ids
-    return pa.table([pa.array(keys, texts.schema.field("ids").type.value_type), pa.array(coded, pa.binary())],
-                    names=["id", "tokens"])
+    joined = pa.table([pa.array(keys, texts.schema.field("ids").type.value_type), pa.array(coded, pa.binary())],
+                      names=["id", "tokens"])
+    del by_part, answers, counts, tokens, begins, coded
+    release()
+    return joined
 
 
 def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
@@ -198,10 +202,10 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
-    words = (rows.mapInArrow(_word_lists(parts, block_bytes), "part int, block binary, words binary")
+    words = (rows.mapInArrow(tidy(_word_lists(parts, block_bytes)), "part int, block binary, words binary")
              .repartition(parts, "part")
-             .mapInArrow(_encode_words(definition), "part int, block binary, counts binary, tokens binary"))
-    texts = rows.mapInArrow(_texts_by_place(parts, block_bytes),
+             .mapInArrow(tidy(_encode_words(definition)), "part int, block binary, counts binary, tokens binary"))
+    texts = rows.mapInArrow(tidy(_texts_by_place(parts, block_bytes)),
                             f"block binary, ids array<{id_type}>, sizes binary, places binary")
     return (texts.groupBy("block").cogroup(words.groupBy("block"))
             .applyInArrow(_join_by_place, f"id {id_type}, tokens binary")
@@ -246,7 +250,7 @@ def decode(encoded: DataFrame, definition: str, tokens_col: str = "tokens") -> D
                                                  names=[*part.schema.names, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(run, f"{schema}, decoded string")
+    return encoded.mapInArrow(tidy(run), f"{schema}, decoded string")
 
 
 def digests(encoded: DataFrame, definition: str, id_col: str = "doc_id") -> DataFrame:
@@ -267,5 +271,5 @@ def digests(encoded: DataFrame, definition: str, id_col: str = "doc_id") -> Data
                  pa.array(text_digests, pa.string())], names=["id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return (encoded.select(F.col(id_col).alias("id"), "tokens")
-            .mapInArrow(run, f"id {id_type}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+            .mapInArrow(tidy(run), f"id {id_type}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
             .withColumnRenamed("id", id_col))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import stored, text_bytes
+from .worker_memory import tidy
 
 # Lower-cases A-Z and turns every other ASCII character but a-z into white space.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -57,7 +58,7 @@ def word_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     """(lang, source, term, n, docs) over all texts; each group also has a row whose term is null."""
     rows = docs.select(F.coalesce(lang_col, F.lit("")).alias("lang"), F.coalesce(source_col, F.lit("")).alias("source"),
                        text_bytes(text_col).alias("text"))
-    parts = rows.mapInArrow(_counted, "lang string, source string, term binary, n bigint, docs bigint")
+    parts = rows.mapInArrow(tidy(_counted), "lang string, source string, term binary, n bigint, docs bigint")
     return (parts.groupBy("lang", "source", F.col("term").cast("string").alias("term"))
             .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from .components import smallest_reachable
 from .storage import stored, text_bytes
+from .worker_memory import tidy
 
 FINGERPRINT_BITS = 64
 SHINGLE_SEED = 42
@@ -63,7 +64,7 @@ def with_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 names=["id", "fingerprint"])
 
     return (docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
-            .mapInArrow(run, f"id {id_type}, fingerprint bigint"))
+            .mapInArrow(tidy(run), f"id {id_type}, fingerprint bigint"))
 
 
 def covering_masks(radius: int, turn: int = 0) -> list[int]:
@@ -152,7 +153,7 @@ def close_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
                  covering_masks(radius, turn=1), F.col("key")).alias("key"))))
     return (dealt.repartition("key").sortWithinPartitions("key")
             .select("key", "fingerprint")
-            .mapInArrow(_compare_buckets(radius), "node bigint, other bigint"))
+            .mapInArrow(tidy(_compare_buckets(radius)), "node bigint, other bigint"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

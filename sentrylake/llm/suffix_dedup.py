@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from .storage import stored, text_bytes
 from .suffix_array import suffix_arrays
+from .worker_memory import tidy
 
 GRAM = 32
 # Different strings around one anchor that are sorted together.
@@ -360,19 +361,19 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     rows = _keyed(docs, id_col, text_col).drop("id")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    packed = rows.mapInArrow(_pack_runs(length, 1 + size // BUCKET_BYTES, BUCKET_STRINGS), "bucket bigint, runs binary")
+    packed = rows.mapInArrow(tidy(_pack_runs(length, 1 + size // BUCKET_BYTES, BUCKET_STRINGS)), "bucket bigint, runs binary")
     runs = stored(packed.repartition("bucket").sortWithinPartitions("bucket")
-                  .mapInArrow(_meet_runs(BUCKET_STRINGS), "key bigint, doc bigint, crc bigint, start int, n int, state int"),
+                  .mapInArrow(tidy(_meet_runs(BUCKET_STRINGS)), "key bigint, doc bigint, crc bigint, start int, n int, state int"),
                   "anchored-runs")
 
     wanted = (runs.where(F.col("state") != REPEAT).groupBy("doc", "crc")
               .agg(F.collect_list(F.struct("start", "n", "key", (F.col("state") == CROWDED).alias("crowded"))).alias("runs")))
     cuts = stored(rows.dropDuplicates(["doc", "crc"]).join(wanted, ["doc", "crc"])
                   .select("doc", "crc", "text", "runs")
-                  .mapInArrow(_cut_strings(length), "key bigint, doc bigint, crc bigint, start int, string binary"),
+                  .mapInArrow(tidy(_cut_strings(length)), "key bigint, doc bigint, crc bigint, start int, string binary"),
                   "anchor-strings")
     compared = (cuts.where("string is not null").repartition("key").sortWithinPartitions("key")
-                .mapInArrow(_sort_buckets(length), MARK))
+                .mapInArrow(tidy(_sort_buckets(length)), MARK))
     dealt = cuts.where("string is null")
     firsts = dealt.groupBy("key").agg(F.min(F.struct("doc", "crc", "start")).alias("first")).select("first.*")
 
@@ -402,7 +403,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     marks = repeated_passages(docs, id_col, text_col, length)
     id_type = docs.schema[id_col].dataType.simpleString()
     return (_keyed(docs, id_col, text_col).join(marks, ["doc", "crc"], "left").select("id", "text", "marks", "crc")
-            .mapInArrow(_remove(length), f"id {id_type}, crc bigint, n_bytes bigint, "
+            .mapInArrow(tidy(_remove(length)), f"id {id_type}, crc bigint, n_bytes bigint, "
                                          "removed array<struct<start:bigint,end:bigint>>, kept binary")
             .withColumnRenamed("id", id_col))
 
@@ -421,7 +422,7 @@ def cut_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     id_type = docs.schema[id_col].dataType.simpleString()
     rest = without_repeats(docs, id_col, text_col, length).where("size(removed) > 0")
     # The text's own checksum tells rows apart that share an id.
-    cut = (rest.select(F.col(id_col).alias("id"), "kept", "crc").mapInArrow(run, f"id {id_type}, text string, crc bigint")
+    cut = (rest.select(F.col(id_col).alias("id"), "kept", "crc").mapInArrow(tidy(run), f"id {id_type}, text string, crc bigint")
            .select(F.col("id").alias("_id"), F.col("text").alias("_text"), F.col("crc").alias("_crc")).distinct())
     same = (F.col(id_col).eqNullSafe(F.col("_id"))) & (F.crc32(text_bytes(text_col)) == F.col("_crc"))
     return (docs.join(cut, same, "left").where("_text is null or _text <> ''")

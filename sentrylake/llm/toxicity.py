@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .terms import flat_rows, hashed_terms, row_sums
+from .worker_memory import release, tidy
 
 BUCKETS = 1 << 20
 TRAINING_ROWS = 20_000
@@ -124,7 +125,7 @@ def term_rows(rows: DataFrame, buckets: int) -> tuple[list[np.ndarray], np.ndarr
                      for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(terms, pa.binary()), batch.column(1)], names=["terms", "label"])
 
-    found = rows.mapInArrow(run, "terms binary, label int").collect()
+    found = rows.mapInArrow(tidy(run), "terms binary, label int").collect()
     return [np.frombuffer(r.terms, np.int32).astype(np.int64) for r in found], np.array([r.label for r in found])
 
 
@@ -150,6 +151,8 @@ def with_scores(docs: DataFrame, model: FactorizationMachine, text_col: str = "t
     """``docs`` with the probability of a toxic label; null texts are scored as empty."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score([text or "" for text in texts]))
+        scores = pd.Series(model.score([text or "" for text in texts]))
+        release()
+        return scores
 
     return docs.withColumn(name, score(F.col(text_col)))
