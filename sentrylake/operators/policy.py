@@ -114,16 +114,23 @@ def version_below(text: Column, minimum=MIN_EKS_VERSION) -> Column:
     major, minor = minimum
     p0 = F.element_at(parts, 1)
     p1 = F.coalesce(F.try_element_at(parts, F.lit(2)), F.lit(0).cast("decimal(38,0)"))
-    ok = text.rlike(r"^[0-9]+(\.[0-9]+)*$") & p0.isNotNull()
+    ok = text.rlike(r"^[0-9]+(\.[0-9]+)*\z") & p0.isNotNull()
     return F.coalesce(ok & ((p0 < major) | ((p0 == major) & (p1 < minor))), F.lit(False))
 
 
-def eks_version(b: Column) -> Column:
-    x = F.try_variant_get(b, "$.version", "variant")
-    kind = F.schema_of_variant(x)
-    text = (F.when(kind == "STRING", F.try_variant_get(x, "$", "string"))
-             .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|INT|FLOAT|SMALLINT|TINYINT)"), F.to_json(x)))
-    return version_below(text)
+def eks_versions(doc: Column) -> Column:
+    """The version of every cluster of a document, numbers as they are written (``1.30``, not ``1.3``).
+
+    Parsers keep a number's value only, so numbers after the key ``version`` are
+    quoted first.  No string can hold this key with plain quotes around it.
+    """
+    quoted = F.regexp_replace(doc, r'("version"[ \t\r\n]*:[ \t\r\n]*)(-?[0-9][-+.0-9eE]*)', '$1"$2"')
+
+    def clusters(kind: str) -> Column:
+        return F.from_json(quoted, f"resource struct<aws_eks_cluster: {kind}>")["resource"]["aws_eks_cluster"]
+
+    bodies = F.coalesce(F.map_values(clusters("map<string, string>")), clusters("array<string>"))
+    return F.transform(bodies, lambda body: F.from_json(body, "version string")["version"])
 
 
 RESOURCE_RULES = {
@@ -134,11 +141,11 @@ RESOURCE_RULES = {
     "kms_rotation": ("aws_kms_key", kms_rotation),
     "kms_key_policy": ("aws_kms_key", kms_key_policy),
     "eks_public_access": ("aws_eks_cluster", eks_public_access),
-    "eks_version": ("aws_eks_cluster", eks_version),
+    "eks_version": ("eks_versions", lambda text: version_below(text)),
 }
 
 
-RESOURCE_TYPES = sorted({rtype for rtype, _ in RESOURCE_RULES.values()})
+RESOURCE_TYPES = sorted({rtype for rtype, _ in RESOURCE_RULES.values()} - {"eks_versions"})
 
 
 def _type_col(rtype: str) -> str:
@@ -157,6 +164,8 @@ def with_rule_inputs(parsed: DataFrame) -> DataFrame:
                           lambda x: F.try_variant_get(x, "$", "string"))
     return parsed.select("doc_id", "valid",
                          F.lower(F.array_join(strings, "\u0000")).alias("_lines"),
+                         F.when(_get("v", "$.resource.aws_eks_cluster", "variant").isNotNull(),
+                                eks_versions(F.col("doc"))).alias(_type_col("eks_versions")),
                          *[resources_of(t).alias(_type_col(t)) for t in RESOURCE_TYPES])
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
-from ..functions.timeparse import parse_event_time
 from ..operators import graph as g
 from ..operators import ingest as ing
 from ..operators import incidents as inc
 from ..operators import policy as pol
 from ..operators import risk
 from ..operators.batch import lookback_batch
+from ..sources.dated_store import DatedStore
 from ..sources.event_store import EventStore, append_new, identity_key, not_stored
 from ..sources.graph_store import GraphStore
 from ..sources.key_table import KEY_COLUMN
@@ -167,22 +167,24 @@ def run_policy_scan(docs: DataFrame, violations_path: str, checkpoint: str,
     return _start(docs, handle, checkpoint, available_now, processing_time)
 
 
-def run_incidents(events: DataFrame, stored: Callable[[], DataFrame], incidents_path: str, checkpoint: str,
+def run_incidents(events: DataFrame, store: DatedStore, incidents_path: str, checkpoint: str,
                   lookback_hours: float = 1.0, min_risk: float = 60.0,
                   available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """After each batch of appended events, rescore the trailing window of the store.
+    """After each batch of appended events, rescore the trailing window and store a new incident list.
 
-    Scores are relative to the batch, so the stored lookback is rescored as a
-    whole rather than scoring each micro-batch alone.  ``stored`` returns the
-    current store as a DataFrame; each batch writes a new version of the
-    incident list (the newest committed one is current).
+    Batches are kept by day, and only the days that the window touches are read.
+    Scores are relative to the window, so it is rescored as a whole.  The newest
+    event of all ends it: a batch of late events neither moves the window nor,
+    if all of them are older, gives a new list.  The newest committed list is current.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The store's newest event ends the window: a late batch does not move it.
-        newest = stored().agg(F.max(parse_event_time(F.col("event_time")))).first()[0]
-        if newest is None:
+        batch = materialize(batch, "stored-events")
+        store.append(batch)
+        newest = store.newest_time()
+        if newest is None or not lookback_batch(batch, newest, lookback_hours).limit(1).count():
             return
-        window = lookback_batch(stored(), newest, lookback_hours)
+        first_day = (newest - dt.timedelta(hours=lookback_hours)).date()
+        window = lookback_batch(store.since(first_day), newest, lookback_hours)
         scored = risk.score_events(window).where(F.col("risk_score") >= float(min_risk))
         found = inc.incidents_from_scores(inc.attach_stored_text(scored, window), min_risk)
         found.write.parquet(new_part(incidents_path, f"batch-{batch_id:09d}"))

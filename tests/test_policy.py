@@ -132,3 +132,13 @@ def test_gate_and_summary(spark, sf001):
     want_summary = canon([(rid, len({x.doc_id for x in rs}), len({x.doc for x in rs})) for rid, rs in per_rule.items()])
     got = canon([tuple(r) for r in plans.policy_violation_summary(spark, sf001).collect()])
     assert_same(got, want_summary, "summary")
+
+
+def test_versions_count_as_they_are_written(spark):
+    versions = ["1.30", '"1.24\\n"', "1.24", '"1.24"', "1.9", '"1.100"', '"1.25.3"', "2", "1", "true", "null", '["1.2"]', '{"a":1}', "1.2e0", '" 1.2"']
+    docs = [(i, f'{{"resource":{{"aws_eks_cluster":{{"c":{{"version":{v}}}}}}}}}') for i, v in enumerate(versions)]
+    docs += [(100 + i, f'{{"resource":{{"aws_eks_cluster":[{{"version":"9"}},{{"x":1,"version":{v}}}, 5]}}}}') for i, v in enumerate(versions)]
+    docs += [(200, '{"resource":{"aws_eks_cluster":{"c":{}}}}'), (201, '{"resource":{"aws_eks_cluster":"1.2"}}'), (202, '{"resource":[]}')]
+    rows = pol.rule_violations(spark.createDataFrame(docs, "doc_id long, doc string"), "eks_version").collect()
+    below = [i for i, v in enumerate(versions) if v in ("1.24", '"1.24"', "1.9", "1")]
+    assert sorted(r.doc_id for r in rows) == below + [100 + i for i in below]
