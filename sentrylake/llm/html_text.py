@@ -10,12 +10,16 @@ and dialogue, belong to the same text unless they are links.  Elements that say
 forms, adverts and comments never count as text, and when the chosen lines lie in
 an ``article`` or ``main`` element, the region is that whole element.  A class or
 id such as ``has-sidebar`` may also name the wrapper of a whole page, so names
-hide no block that holds the article.  End tags that HTML lets authors omit are implied.
+hide no block that holds the article.  Names such as ``entry-header`` or ``share-price``
+leave open what the block is; it stays unless it is mostly links.  End tags that HTML
+lets authors omit are implied.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -35,6 +39,12 @@ LABELS = re.compile(
     r"(?<![^\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|side-?bar|footer|header|masthead"
     r"|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|share|social|related|recommended|widget"
     r"|comments?|comment-?list|respond|disqus)(?![^\s_-])", re.I)
+# Those that mean the same in any longer name, such as ``post-comments``.
+CERTAIN = re.compile(r"ads?|advert.*|sponsor.*|promo.*|breadcrumbs?|side-?bar|consent|popup|newsletter|comments?|comment-?list|disqus")
+# Words that add nothing to a label: ``site-header`` is a header, ``share-price`` no sharing block.
+PLACES = frozenset("site page top bottom left right main global primary secondary mobile desktop sticky fixed area bar block "
+                   "box button buttons container content group icon icons inner item items link links list outer panel "
+                   "post posts row section wrap wrapper".split())
 # Names of lists whose entries are often ``article`` elements too.
 LISTS = frozenset("comment comments comment-list commentlist respond disqus related recommended".split())
 # Page builders give every block of a page this name.
@@ -62,6 +72,13 @@ SMOOTHING = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 PARTS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre".split())
 
 
+def names_labels(name: str) -> tuple[frozenset[str], bool]:
+    """The labels in a class or id name, and whether the name leaves no doubt about them."""
+    found = frozenset(label.lower() for label in LABELS.findall(name))
+    others = set(re.split("[_-]", LABELS.sub("", name).lower())) - PLACES - {""}
+    return found, not others or any(CERTAIN.fullmatch(label) for label in found)
+
+
 class Line(NamedTuple):
     text: str
     tags: int
@@ -86,11 +103,14 @@ class _Lines(HTMLParser):
         self.link = False
         # (tag, silent, labelled, is a main element, block around, group around)
         self.open: list[tuple[str, bool, bool, bool, int, int]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag is open, outermost first
         self.silent = self.labelled = self.main = self.mains = 0
         self.heading = False
         self.block = 0
         self.blocks: list[tuple[str, frozenset[str], int]] = [("", frozenset(), 0)]  # (tag, labels, block around)
+        self.doubtful: set[int] = set()  # blocks whose names may mean something else
         self.sizes = [0]  # text directly in each block
+        self.link_sizes = [0]  # that part of it which is in links
         self.group = 0
         self.groups = [0]  # the group around each group
 
@@ -103,6 +123,7 @@ class _Lines(HTMLParser):
 
     def close_from(self, at: int) -> None:
         for tag, silent, labelled, main, _, _ in self.open[at:]:
+            self.places[tag].pop()
             self.link &= tag != "a"
             self.silent -= silent
             self.labelled -= labelled
@@ -111,14 +132,11 @@ class _Lines(HTMLParser):
         del self.open[at:]
 
     def imply_ends(self, ends: frozenset[str], scopes: frozenset[str]) -> None:
-        found = -1
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in ends:
-                found = at
-            elif self.open[at][0] in scopes:
-                break
-        if found >= 0:
-            self.close_from(found)
+        limit = max((self.places[tag][-1] for tag in scopes - ends if self.places[tag]), default=-1)
+        within = [places[at] for places in map(self.places.__getitem__, ends)
+                  if (at := bisect_right(places, limit)) < len(places)]
+        if within:
+            self.close_from(min(within))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
@@ -137,18 +155,25 @@ class _Lines(HTMLParser):
             self.link = any(name == "href" for name, _ in attrs)
         main = tag in ("article", "main")
         silent = tag in SILENT or tag in ASIDE and not (tag == "header" and self.main)
-        labels = frozenset(["form"] if tag == "form" else [])
+        labels, sure = frozenset(["form"] if tag == "form" else []), tag == "form"
         if attrs and not silent and tag not in ("html", "body"):
             named = {name: value for name, value in attrs if value}
             silent = named.get("role", "").lower() in ROLES or "hidden" in dict(attrs)
             if not main and ("class" in named or "id" in named):
-                labels |= {x.lower() for x in LABELS.findall(f"{named.get('class', '')} {named.get('id', '')}")}
+                for name in f"{named.get('class', '')} {named.get('id', '')}".split():
+                    found, certain = names_labels(name)
+                    labels |= found
+                    sure |= bool(found) and certain
         around = self.block
         if labels or main:
             self.block = len(self.blocks)
             self.blocks.append((tag, labels, around))
             self.sizes.append(0)
+            self.link_sizes.append(0)
+            if labels and not sure:
+                self.doubtful.add(self.block)
         labelled = bool(labels) and self.block not in self.shown
+        self.places[tag].append(len(self.open))
         self.open.append((tag, silent, labelled, main, around, self.group))
         if tag not in INLINE and tag not in PARTS:
             self.groups.append(self.group)
@@ -164,10 +189,8 @@ class _Lines(HTMLParser):
         if tag not in INLINE:
             self.end_line()
             self.heading = False
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                self.close_from(at)
-                break
+        if self.places[tag]:
+            self.close_from(self.places[tag][-1])
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)  # as browsers read it; the base class raises on unknown sections
@@ -177,20 +200,23 @@ class _Lines(HTMLParser):
             self.close_from(len(self.open) - 1)
         if not self.silent:
             self.sizes[self.block] += len(data.strip())
+            self.link_sizes[self.block] += len(data.strip()) * self.link
             if not self.labelled:
                 self.parts.append(data)
                 if self.link:
                     self.linked += len(data.strip())
 
     def misnamed(self) -> frozenset[int]:
-        """The labelled blocks that hold the article, whatever their names say.
+        """The labelled blocks that hold text of the article, whatever their names say.
 
         They hold a ``main`` element or the longest ``article``, or most of the page's
-        text where no such element stands apart from them.
+        text where no such element stands apart from them.  Blocks with doubtful names
+        belong to the text around them unless they are mostly links.
         """
-        totals = self.sizes.copy()
+        totals, linked = self.sizes.copy(), self.link_sizes.copy()
         for i in range(len(totals) - 1, 0, -1):
             totals[self.blocks[i][2]] += totals[i]
+            linked[self.blocks[i][2]] += linked[i]
         listed, elements = [False], []
         for i, (tag, labels, around) in enumerate(self.blocks[1:], 1):
             listed.append(listed[around] or not LISTS.isdisjoint(labels))
@@ -202,11 +228,13 @@ class _Lines(HTMLParser):
         for i, (_, _, around) in enumerate(self.blocks[1:], 1):
             inside.append(inside[around] or i in holders)
         holders += [i for i in range(1, len(totals)) if inside[i] and 2 * totals[i] > totals[0]]
-        found = set()
+        holding: set[int] = set()
+        found = {i for i in self.doubtful if 2 * linked[i] <= totals[i]}
         for i in holders:
-            while i and i not in found:
-                found.add(i)
+            while i and i not in holding:
+                holding.add(i)
                 i = self.blocks[i][2]
+        found |= holding
         hidden_by = [frozenset()]
         for i, (_, labels, around) in enumerate(self.blocks[1:], 1):
             hidden_by.append(hidden_by[around] if i in found else hidden_by[around] | labels)

@@ -1,5 +1,6 @@
 import html
 import re
+import time
 
 from sentrylake.llm import html_text, queries
 from tests.conftest import sf_dir
@@ -56,6 +57,31 @@ def test_names_do_not_hide_the_article():
     assert html_text.main_text(f"<article>{article * 3}</article>{cards}") == "\n\n".join([wanted] * 3)
 
 
+def test_doubtful_names_are_judged_by_their_links():
+    kept = ["entry-header", "share-price", "social-history", "related-work", "login-howto", "cookies-recipe", "lunch-menu"]
+    links = "<a href=/x>Follow us here</a> "
+    dropped = ["ad-slot", "article-ad", "post-comments", "reader_comments", "newsletter-form", "site-header", "share-buttons",
+               "cookie-notice", "comments-area", "sponsored-post", "share", "notice"]
+    blocks = [f"<p>{PROSE}</p>"] + [f"<div class='{name}'><p>Text of {name}.</p></div>" for name in kept]
+    blocks += [f"<div class='{name}'><p>{PROSE} {name}</p></div>" for name in dropped]
+    blocks += [f"<div class='{name}'>{links * 3}</div>" for name in kept] + [f"<p>{PROSE}</p>"]
+    for page in (f"<article><div class=entry-header><h1>The Title</h1></div>{''.join(blocks)}</article>",
+                 f"<main><h1>The Title</h1>{''.join(blocks)}</main><div class=share-price>{links}</div>"):
+        assert html_text.main_text(page).split("\n\n") == ["The Title", PROSE, *(f"Text of {name}." for name in kept), PROSE]
+
+
+def test_time_grows_in_proportion_to_unclosed_tags():
+    def seconds(n):
+        start = time.process_time()
+        text = html_text.main_text("<article>" + "<span>" * n + "<ul><li>x" * n + "</b>" * n + "</article>")
+        assert text.count("x") == n
+        return time.process_time() - start
+
+    seconds(1000)
+    small, large = min(seconds(4000) for _ in range(3)), min(seconds(16_000) for _ in range(3))
+    assert large < 8 * small  # 16 times for quadratic work
+
+
 def test_omitted_end_tags():
     for start in ("<html><head><title>No</title><meta charset=utf-8><body>", "<head><title>No</title>"):
         assert html_text.main_text(f"{start}<main><p>{PROSE}<p>{PROSE}") == f"{PROSE}\n\n{PROSE}"
