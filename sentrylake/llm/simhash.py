@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .components import smallest_reachable
+from ..operators.components import smallest_reachable
 from .storage import stored, text_bytes
 from .worker_memory import tidy
 
@@ -168,7 +168,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = stored(with_fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     classes = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "fingerprint-classes")
-    roots = smallest_reachable(close_fingerprints(classes.select("fingerprint"), radius))
+    roots = smallest_reachable(close_fingerprints(classes.select("fingerprint"), radius), stored)
     joined = (classes.join(roots, F.col("fingerprint") == F.col("node"), "left")
               .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
     component = joined.groupBy("root").agg(F.min("least").alias("component_id"))
@@ -181,11 +181,13 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of its near-duplicate group.
 
-    Rows that repeat a kept id are reduced to one.  Rows without an id cannot be
-    addressed by a removal and are kept.
+    Rows that repeat both id and text are reduced to one; other texts under a kept
+    id are documents of their own and stay.  Rows without an id cannot be addressed
+    by a removal and are kept.  Other columns pass through, whatever their names.
     """
     groups = near_duplicates(docs.where(F.col(id_col).isNotNull()), id_col, text_col, shingle_words, radius)
     keep = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return (docs.join(keep, id_col, "left_semi").dropDuplicates([id_col])
+    return (docs.join(keep, id_col, "left_semi")
+            .withColumn("_own_text", F.xxhash64(text_col)).dropDuplicates([id_col, "_own_text"])
             .select(docs.columns)
             .unionByName(docs.where(F.col(id_col).isNull())))

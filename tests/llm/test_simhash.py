@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sentrylake.llm import queries, simhash
-from sentrylake.llm.components import smallest_reachable
+from sentrylake.operators.components import smallest_reachable
 from tests.conftest import sf_dir
 
 SPACES = " \t\n\r\x0b\x0c"
@@ -103,3 +103,10 @@ def test_job_covers_every_document(spark):
     rows = queries.near_duplicate_groups(spark, sf_dir("sf0.001")).collect()
     assert len(rows) == spark.read.parquet(sf_dir("sf0.001") + "/documents.parquet").count()
     assert all(len(r.fingerprint) == 16 for r in rows)
+
+
+def test_other_texts_under_one_id_stay(spark):
+    rows = [(3, "a b c d", 1), (3, "totally other words here", 2), (3, "a b c d", 3), (4, "a b c d", 4), (None, "a b c d", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint int")
+    kept = sorted((str(r.doc_id), r.text) for r in simhash.one_per_group(docs).collect())
+    assert kept == [("3", "a b c d"), ("3", "totally other words here"), ("None", "a b c d")]
