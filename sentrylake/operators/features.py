@@ -4,8 +4,9 @@ Rarity and scope are relative to the batch, so they are computed with two
 aggregations over the batch and joined back:
 
 * event-type shares: a ``groupBy(event_type)`` whose result is as small as the
-  type vocabulary; adaptive execution broadcasts it once its measured size is
-  under the broadcast threshold, otherwise it is a shuffle join;
+  type vocabulary.  It is stored first, so its size is known and the join
+  broadcasts it if it is under the threshold; the batch then stays in place and
+  a type that most events have heats no task;
 * per-instant distinct resources and sources: ``groupBy(event_ts)`` with
   distinct counts.  Spark first combines on (instant, value), so a burst
   instant holding a large share of the batch is spread over many tasks; the
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.severity import severity_score
+from ..session import materialize
 
 FEATURE_COLUMNS = ["hour", "day_of_week", "severity_score", "event_rarity",
                    "resource_count", "multi_source", "scope"]
@@ -40,7 +42,7 @@ def instant_scope(batch: DataFrame) -> DataFrame:
 
 def with_features(batch: DataFrame) -> DataFrame:
     """Batch rows (needing ``event_ts``) plus the feature columns."""
-    shares = event_type_frequency(batch).select("event_type", "share")
+    shares = materialize(event_type_frequency(batch).select("event_type", "share"), "type-shares")
     scope = instant_scope(batch)
     return (batch
             .join(shares, "event_type", "left")

@@ -67,27 +67,6 @@ def triage_incidents(incidents: DataFrame) -> DataFrame:
     return best.orderBy(*incident_order())
 
 
-def triage_by_branches(incidents: DataFrame) -> DataFrame:
-    """Triage written as separate steps, equal to ``triage_incidents``.
-
-    IAM rows keep their maximum risk per (resource_arn, event_type) by an
-    aggregate joined back to the rows (all ties survive), other rows pass as
-    they are, the two branches are united by column name, and one row per
-    (resource_arn, event_type) is kept in incident order.  It exists to show
-    the single aggregate of ``triage_incidents`` computes the same thing.
-    """
-    kept = service_scope_filter(escalation_filter(incidents))
-    iam = F.lower("resource_arn").contains("iam")
-    iam_rows = kept.where(iam)
-    maxima = iam_rows.groupBy("resource_arn", "event_type").agg(F.max("risk_score").alias("risk_score"))
-    iam_max = iam_rows.join(maxima, ["resource_arn", "event_type", "risk_score"], "inner")
-    both = iam_max.unionByName(kept.where(~iam))
-    rank_key = F.struct(F.col("risk_score"), F.col("event_time"), (-F.col("id")).alias("neg_id"))
-    row = F.struct(*[F.col(c) for c in INCIDENT_COLUMNS])
-    return (both.groupBy("resource_arn", "event_type").agg(F.max_by(row, rank_key).alias("r"))
-                .select("r.*").orderBy(*incident_order()))
-
-
 TIMELINE_WINDOW_SECONDS = 3600
 HUB_VALUE = "unknown"
 

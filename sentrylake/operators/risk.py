@@ -47,22 +47,22 @@ def _scored(features: DataFrame) -> DataFrame:
 
 
 def score_events(batch: DataFrame, n_trees: int = 100, max_samples: int = 256, seed: int = 42,
-                 contamination: float = 0.1, keep_columns: list[str] | None = None) -> DataFrame:
+                 contamination: float = 0.1) -> DataFrame:
     """Features, isolation-forest score and flag, and the risk of every batch row."""
     needed = [c for c in SCORE_COLUMNS if c not in ("anomaly_score", "is_anomaly", "risk_score", "event_time")]
     feats = with_features(batch.drop("anomaly_score"))
     feats = materialize(feats.select(*needed, "event_ts", "hour", "day_of_week", "resource_count",
-                                     "multi_source", *(keep_columns or [])), "scored-features")
+                                     "multi_source"), "scored-features")
     out = _scored(with_iforest_scores(feats, n_trees, max_samples, seed, contamination))
-    return out.select(*SCORE_COLUMNS, *(keep_columns or []))
+    return out.select(*SCORE_COLUMNS)
 
 
-def score_events_standin(batch: DataFrame, keep_columns: list[str] | None = None) -> DataFrame:
+def score_events_standin(batch: DataFrame) -> DataFrame:
     """As ``score_events`` with the stand-in anomaly score in place of the forest."""
     feats = (with_features(batch)
              .withColumn("anomaly_score", standin_anomaly_score(F.col("id")))
              .withColumn("is_anomaly", (F.col("anomaly_score") < 0).cast("int")))
-    return _scored(feats).select(*SCORE_COLUMNS, *(keep_columns or []))
+    return _scored(feats).select(*SCORE_COLUMNS)
 
 
 def tier_of(risk: Column) -> tuple[Column, Column]:

@@ -12,8 +12,6 @@ from ..session import materialize
 from .common import DEFAULT_MIN_RISK, start, whole_store_batch
 from .outputs import day_lists, write_incident_list
 
-_INCIDENT_EXTRA = ["description", "raw_json"]
-
 
 def count_by_source_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored events per source and raw severity text."""
@@ -56,8 +54,8 @@ def scores_standin(spark: SparkSession, data_dir: str) -> DataFrame:
 def incidents_standin_frame(spark: SparkSession, data_dir: str,
                             min_risk: float = DEFAULT_MIN_RISK) -> DataFrame:
     batch, _ = whole_store_batch(spark, data_dir)
-    scores = risk.score_events_standin(batch, keep_columns=_INCIDENT_EXTRA)
-    return incidents.incidents_from_scores(scores, min_risk)
+    scored = risk.score_events_standin(batch).where(F.col("risk_score") >= float(min_risk))
+    return incidents.incidents_from_scores(incidents.attach_stored_text(scored, batch), min_risk)
 
 
 def incidents_standin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from sentrylake.operators import iforest, incidents, response, risk
 from sentrylake.operators.batch import select_batch
 from sentrylake.operators.features import with_features
 from sentrylake.plans import detection, response as response_plans
+from sentrylake.schemas import INCIDENT_COLUMNS
 from sentrylake.sources.tables import read_event_store, read_table
 
 from . import brute
@@ -248,11 +249,25 @@ def test_hourly_detection_run_writes_the_day_list(spark, sf001, tmp_path):
     assert latest_incident_list(spark, out, "2024-03-20").count() == again
 
 
+def triage_by_branches(found):
+    """Triage step by step: IAM rows at their maximum risk, united with the others, one per resource and type."""
+    kept = incidents.service_scope_filter(incidents.escalation_filter(found))
+    iam = F.lower("resource_arn").contains("iam")
+    iam_rows = kept.where(iam)
+    maxima = iam_rows.groupBy("resource_arn", "event_type").agg(F.max("risk_score").alias("risk_score"))
+    iam_max = iam_rows.join(maxima, ["resource_arn", "event_type", "risk_score"], "inner")
+    both = iam_max.unionByName(kept.where(~iam))
+    rank_key = F.struct(F.col("risk_score"), F.col("event_time"), (-F.col("id")).alias("neg_id"))
+    row = F.struct(*[F.col(c) for c in INCIDENT_COLUMNS])
+    return (both.groupBy("resource_arn", "event_type").agg(F.max_by(row, rank_key).alias("r"))
+                .select("r.*").orderBy(*incidents.incident_order()))
+
+
 def test_one_aggregate_triage_equals_branch_triage(spark, sf001):
     from sentrylake.plans.detection import incidents_standin_frame
     found = incidents_standin_frame(spark, sf001)
     one = [tuple(r) for r in incidents.triage_incidents(found).collect()]
-    chain = [tuple(r) for r in incidents.triage_by_branches(found).collect()]
+    chain = [tuple(r) for r in triage_by_branches(found).collect()]
     assert one == chain and len(one) > 0
 
 
@@ -330,3 +345,15 @@ def test_incident_timeline_matches_plain_python(spark, sf001):
                              (ts - t0).total_seconds(), src, et, sev))
     got = canon([tuple(r) for r in rp.incident_timeline(spark, sf001).collect()])
     assert got == canon(want) and len(got) > 0
+
+
+def test_stored_text_takes_no_part_in_the_feature_joins(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        batch = select_batch(read_event_store(spark, sf001), None, None)
+        for scored in (risk.score_events_standin(batch), with_features(batch).select("id", "event_rarity", "scope")):
+            plan = scored._jdf.queryExecution().executedPlan().toString()
+            assert "Exchange" in plan and "raw_json" not in plan and "description" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
