@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from operator import eq
 from zlib import crc32
 
 import numpy as np
@@ -26,6 +27,9 @@ TRAINING_ROWS = 20_000
 POOR, ABSTAIN, GOOD = -1, 0, 1
 RUNS = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+")
 
+# A word that is said again at once.
+ECHO = r"(?<!\S)(\S++)(?=\s++\1(?!\S))"
+
 
 def votes(text_col: str = "text") -> dict[str, Column]:
     """The heuristic labellers: 1 for good, -1 for poor, 0 to abstain."""
@@ -41,6 +45,7 @@ def votes(text_col: str = "text") -> dict[str, Column]:
 
     distinct = F.size(F.array_distinct(F.split(text, SPACE))) / F.greatest(words, F.lit(1))
     upper, lower = share(r"\p{Lu}"), share(r"\p{Ll}")
+    echoes = F.regexp_count(text, F.lit(ECHO))
     symbols, ends = share(r"[#*$%&|<>{}=~^]"), F.regexp_count(text, F.lit(r"[.!?](?:\s|$)"))
     return {
         "symbols": vote(symbols > 0.05, symbols < 0.005),
@@ -50,6 +55,7 @@ def votes(text_col: str = "text") -> dict[str, Column]:
         "letters": vote(upper + lower < 0.6, upper + lower > 0.72),
         "repeated_marks": vote(F.regexp_count(text, F.lit(r"([!?*#$%&|])\1")) * 20 > words,
                                ~text.rlike(r"([!?*#$%&|])\1")),
+        "echoes": vote(echoes * 10 > words, (words > 0) & (echoes * 50 < words)),
     }
 
 
@@ -71,9 +77,11 @@ class Accuracies:
 def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> Accuracies:
     """EM over distinct vote patterns and how many texts show them.
 
-    It starts from the majority vote, which also fixes which class is the good one.
+    It starts with texts that two labellers call poor as poor, which also fixes
+    which class is the good one.  Poor texts differ in their faults, so a majority
+    would only find those with most of them.
     """
-    good = 1 / (1 + np.exp(-patterns.sum(axis=1).astype(float)))
+    good = 1 / (1 + np.exp(4.0 * (patterns == POOR).sum(axis=1) - 6))
     found = None
     for _ in range(rounds):
         before = good
@@ -102,6 +110,8 @@ def shape_features(text: str, buckets: int = BUCKETS) -> np.ndarray:
     named = [f"{kind}:{min(int(np.log2(count / total) + 12), 12)}" for kind, count in kinds.items()]
     named.append(f"distinct:{int(10 * len(set(runs)) / total)}")
     named.append(f"length:{len(runs).bit_length()}")
+    words = text.split()
+    named.append(f"echoes:{int(10 * sum(map(eq, words, words[1:])) / max(len(words), 1))}")
     return np.unique([crc32(name.encode()) % buckets for name in named])
 
 

@@ -24,8 +24,7 @@ def test_scores_agree_with_labels_that_were_never_shown(spark):
     assert len(rows) == spark.read.parquet(sf_dir("sf0.1") + "/documents.parquet").count()
     good = [r.kept for r in rows if labels.get(r.doc_id) == 1]
     poor = [r.kept for r in rows if labels.get(r.doc_id) == 0]
-    print("good kept", np.mean(good), "poor kept", np.mean(poor))
-    assert np.mean(good) > 0.97 and np.mean(poor) < 0.3
+    assert np.mean(good) > 0.97 and np.mean(poor) < 0.1
 
 
 def test_odd_rows(spark):
