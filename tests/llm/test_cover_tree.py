@@ -49,3 +49,25 @@ def test_odd_vectors(spark):
     found = cover_tree.top_inner_products(table, lambda i: i % 2 == 0)
     assert sorted(map(tuple, found.collect())) == brute(good, lambda i: i % 2 == 0)
     assert cover_tree.top_inner_products(table.limit(0), lambda i: i % 2 == 0).count() == 0
+
+
+def test_whole_cells_are_skipped_on_clustered_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    centres = 4 * rng.normal(size=(10, 8))
+    points = centres[rng.integers(0, 10, 2000)] + 0.02 * rng.normal(size=(2000, 8))
+    rows = [(i, [float(x) for x in np.float32(point)]) for i, point in enumerate(points)] + [(5000 + i, [1.0, 0.5 * i]) for i in range(9)]
+    monkeypatch.setattr(cover_tree, "CANDIDATE_BLOCK", 50)
+    monkeypatch.setattr(cover_tree, "QUERY_BLOCK", 8)
+    plain, shares = cover_tree._meeting_cells, []
+
+    def counted(cells, centres):
+        pairs, n = plain(cells, centres), {(c["length"], c["cell"]): c for c in cells}
+        met = sum(n[length, a]["n_queries"] * n[length, b]["n"] for length, a, b in pairs if length == 8)
+        shares.append(met / (2000 * 40))
+        return pairs
+
+    monkeypatch.setattr(cover_tree, "_meeting_cells", counted)
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = cover_tree.top_inner_products(table, lambda i: i % 50 == 0)
+    assert sorted(map(tuple, found.collect())) == brute(rows, lambda i: i % 50 == 0)
+    assert shares[0] < 0.5
