@@ -54,18 +54,17 @@ def _pairs(factors: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndar
     return ((total ** 2).sum(axis=1) - row_sums((factors ** 2).sum(axis=1), begins)) / 2, total
 
 
-def telling_terms(rows: list[np.ndarray], labels: np.ndarray, keep: int) -> np.ndarray:
+def telling_terms(rows: list[np.ndarray], labels: np.ndarray, keep: int, buckets: int = BUCKETS) -> np.ndarray:
     """The ``keep`` terms whose presence depends most on the label, if it clearly does."""
-    flat, begins = flat_rows(rows)
-    sizes = np.diff(np.append(begins, len(flat)))
-    term, place = np.unique(flat, return_inverse=True)
-    seen = np.bincount(place, minlength=len(term))
-    positive = np.bincount(place, np.repeat(labels, sizes), minlength=len(term))
+    seen, positive = np.zeros(buckets), np.zeros(buckets)
+    for row, label in zip(rows, labels):  # a row holds each of its terms once
+        seen[row] += 1
+        positive[row] += label
     share = labels.mean()
     expected = seen * share
     score = (positive - expected) ** 2 / np.maximum(expected * (1 - share), 1e-9)
     often = np.flatnonzero((seen >= 5) & (score >= EVIDENCE))
-    return np.sort(term[often[np.argsort(-score[often], kind="stable")[:keep]]])
+    return np.sort(often[np.argsort(-score[often], kind="stable")[:keep]])
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray, buckets: int = BUCKETS, keep: int = TERMS_KEPT,
@@ -74,7 +73,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, buckets: int = BUCKETS, keep
     """Train on term rows by Adam steps on the log loss with weight decay; without both labels, scores are constant."""
     labels = labels.astype(float)
     share = (labels.sum() + 0.5) / (len(labels) + 1)
-    terms = telling_terms(rows, labels, keep) if 0 < labels.sum() < len(labels) else np.empty(0, np.int64)
+    terms = telling_terms(rows, labels, keep, buckets) if 0 < labels.sum() < len(labels) else np.empty(0, np.int64)
     columns = np.full(buckets, -1, np.int32)
     columns[terms] = np.arange(len(terms))
     rng = np.random.default_rng(seed)
@@ -125,8 +124,8 @@ def term_rows(rows: DataFrame, buckets: int) -> tuple[list[np.ndarray], np.ndarr
                      for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(terms, pa.binary()), batch.column(1)], names=["terms", "label"])
 
-    found = rows.mapInArrow(tidy(run), "terms binary, label int").collect()
-    return [np.frombuffer(r.terms, np.int32).astype(np.int64) for r in found], np.array([r.label for r in found])
+    found = rows.mapInArrow(tidy(run), "terms binary, label int").toArrow()
+    return [np.frombuffer(terms, np.int32) for terms in found["terms"].to_pylist()], found["label"].to_numpy()
 
 
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
@@ -144,7 +143,10 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col:
     chosen = rows.join(F.broadcast(drawn), id_col).select("text", "label")
     terms, marks = term_rows(chosen, BUCKETS)
     order = sorted(range(len(terms)), key=lambda i: (terms[i].tobytes(), marks[i]))  # whatever the partitioning
-    return fit([terms[i] for i in order], marks[order] if order else np.empty(0), seed=seed)
+    model = fit([terms[i] for i in order], marks[order] if order else np.empty(0), seed=seed)
+    del terms
+    release()
+    return model
 
 
 def with_scores(docs: DataFrame, model: FactorizationMachine, text_col: str = "text", name: str = "score") -> DataFrame:
