@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timeparse import parse_event_time
+from ..session import materialize
+from .components import smallest_reachable
 from .incidents import HUB_VALUE
 from .store import dedup_event_store
 
@@ -65,3 +67,81 @@ def finding_suspects(store: DataFrame, lookback: _dt.timedelta = DAY) -> DataFra
             .groupBy("finding_id", "identity", "resource_arn")
             .agg(F.sum("n").alias("n_actions"), F.timestamp_micros(F.max("at")).alias("last_action"))
             .select("finding_id", "identity", "resource_arn", "n_actions", "last_action"))
+
+
+def role_arn(identity: Column) -> Column:
+    """The role's own ARN for an identity that assumed it, with or without a session; other identities unchanged."""
+    return F.regexp_replace(identity, r"\Aarn:aws:sts::([^:]*):assumed-role/([^/]*)(?:/[\s\S]*)?\z", "arn:aws:iam::$1:role/$2")
+
+
+def least_privilege_policies(profile: DataFrame) -> DataFrame:
+    """(role_arn, policy): for each role, a policy document that allows what it really used.
+
+    Policies ignore case, so spellings of an action that differ in case or outer
+    spaces are one.  An action whose resources are all unknown is allowed on any.
+    """
+    action = F.lower(F.concat(F.substring_index("service", ".", 1), F.lit(":"), F.trim("action")))
+    known = F.when(F.col("resource_arn") != HUB_VALUE, F.col("resource_arn"))
+    role = role_arn(F.col("identity"))
+    allowed = (profile.where(F.col("service").isNotNull() & (role != F.col("identity")))
+               .groupBy(role.alias("role_arn"), action.alias("Action"))
+               .agg(F.sort_array(F.collect_set(known)).alias("_used")))
+    resources = F.when(F.size("_used") > 0, F.col("_used")).otherwise(F.array(F.lit("*")))
+    # Structs sort by their first field, the action.
+    statement = F.struct("Action", F.lit("Allow").alias("Effect"), resources.alias("Resource"))
+    statements = allowed.groupBy("role_arn").agg(F.sort_array(F.collect_list(statement)).alias("Statement"))
+    return statements.select("role_arn", F.to_json(F.struct(F.lit("2012-10-17").alias("Version"), "Statement")).alias("policy"))
+
+
+def first_seen_activity(store: DataFrame, baseline_days: int = 7) -> DataFrame:
+    """Actions, regions and source addresses that an identity shows for the first time after its baseline.
+
+    The baseline is the time from the identity's own first event.  Each value is
+    reported once, with the event that showed it first.
+    """
+    events = (dedup_event_store(store.where(F.col("source") == "cloudtrail"))
+              .select("id", acting_identity().alias("identity"), F.unix_micros(parse_event_time(F.col("event_time"))).alias("at"),
+                      F.expr("stack(3, 'action', event_type, 'region', nullif(region, 'unknown'), 'address', "
+                             "try_variant_get(try_parse_json(raw_json), '$.sourceIPAddress', 'string'))")
+                      .alias("aspect", "value"))
+              .where("identity is not null and at is not null"))
+    # Values that are null still date the identity's first event.
+    firsts = events.groupBy("identity", "aspect", "value").agg(F.min(F.struct("at", "id")).alias("first"))
+    firsts = materialize(firsts, "first-activity")
+    began = firsts.groupBy("identity").agg(F.min("first.at").alias("began"))
+    return (firsts.where("value is not null").join(began, "identity")
+            .where(F.col("first.at") - F.col("began") >= baseline_days * 86_400_000_000)
+            .select("identity", "aspect", "value", F.col("first.id").alias("event_id"),
+                    F.timestamp_micros("first.at").alias("seen_at")))
+
+
+def incident_cases(found: DataFrame, minutes: int = 60) -> DataFrame:
+    """(incident_id, case_id): incidents of one actor or resource within ``minutes`` of each other, and chains of them.
+
+    ``found`` has id, event_time, source, resource_arn and raw_json.  Incidents that
+    name the same ARN in the same time slot are all linked, so each joins the slot
+    and not each other; slots that follow closely are linked by their nearest ends.
+    No task holds all incidents of a busy ARN.
+    """
+    resource = F.when(F.col("source") == "guardduty", _raw("$.resource.target")).otherwise(F.col("resource_arn"))
+    width = minutes * 60_000_000
+    named = (found.select("id", F.unix_micros("event_time").alias("at"),
+                          F.explode(F.array_distinct(F.array(role_arn(_raw("$.userIdentity.arn")), resource))).alias("arn"))
+             .where(F.col("arn").isNotNull() & (F.col("arn") != HUB_VALUE))
+             .withColumn("slot", F.floor(F.col("at") / F.lit(width)).cast("bigint")))
+    named = materialize(named, "incident-names")
+
+    def slot_node(slot: Column) -> Column:
+        return F.concat_ws(" ", F.lit("slot"), slot.cast("string"), "arn")  # sorts after every incident's digits
+
+    def incident_node(number: Column) -> Column:
+        return F.lpad(number.cast("string"), 20, "0")
+
+    slots = named.groupBy("arn", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    following = slots.select("arn", (F.col("slot") - 1).alias("slot"), F.col("first").alias("next"))
+    near = slots.join(following, ["arn", "slot"]).where(F.col("next") - F.col("last") <= width)
+    links = (named.select(incident_node(F.col("id")).alias("node"), slot_node(F.col("slot")).alias("other"))
+             .unionByName(near.select(slot_node(F.col("slot")).alias("node"), slot_node(F.col("slot") + 1).alias("other"))))
+    roots = smallest_reachable(links).where(~F.col("node").startswith("slot"))
+    return (found.select("id").join(roots.select(F.col("node").cast("bigint").alias("id"), "root"), "id", "left")
+            .select(F.col("id").alias("incident_id"), F.coalesce(F.col("root").cast("bigint"), "id").alias("case_id")))

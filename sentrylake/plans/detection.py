@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ..operators import activity, features as feat
 from ..operators import iforest, incidents, risk, store as store_ops
+from ..operators.batch import select_batch
 from ..sources.tables import read_event_store
 from ..session import materialize
-from .common import DEFAULT_MIN_RISK, start, whole_store_batch
+from .common import DEFAULT_MIN_RISK, MONTH_END, MONTH_HOURS, start, whole_store_batch
 from .outputs import day_lists, write_incident_list
 
 
@@ -125,3 +126,23 @@ def finding_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identities that acted on a finding's resource in the day before it."""
     start(spark)
     return activity.finding_suspects(read_event_store(spark, data_dir))
+
+
+def least_privilege_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A policy per role that allows what the role really used, ready to replace a wider one."""
+    return activity.least_privilege_policies(least_privilege_profile(spark, data_dir))
+
+
+def first_seen_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New actions, regions and addresses of users and roles after a week of known behaviour."""
+    start(spark)
+    return activity.first_seen_activity(read_event_store(spark, data_dir))
+
+
+def incident_cases(spark: SparkSession, data_dir: str, as_of: str = MONTH_END,
+                   lookback_hours: float = MONTH_HOURS) -> DataFrame:
+    """The case that each incident of one run belongs to, so that responders work on attacks and not on alerts."""
+    start(spark)
+    batch = select_batch(read_event_store(spark, data_dir), as_of, lookback_hours)
+    scored = risk.score_events_standin(batch).where(F.col("risk_score") >= DEFAULT_MIN_RISK)
+    return activity.incident_cases(incidents.attach_stored_text(scored, batch, ("raw_json",)))

@@ -2,6 +2,9 @@
 
 import collections
 import datetime as dt
+import itertools
+import json
+import re
 
 import pytest
 
@@ -45,6 +48,65 @@ def test_least_privilege_profile(spark, data_dir):
     assert want and result(detection.least_privilege_profile(spark, data_dir)) == canon(want)
 
 
+def role(arn):
+    found = re.fullmatch(r"arn:aws:sts::([^:]*):assumed-role/([^/]*)(/.*)?", arn or "", re.S)
+    return f"arn:aws:iam::{found[1]}:role/{found[2]}" if found else arn
+
+
+def test_least_privilege_policies(spark, data_dir):
+    used = collections.defaultdict(lambda: collections.defaultdict(set))
+    for row, record, _ in distinct_events(data_dir):
+        who, service = identity(record), record.get("eventSource")
+        if row.source == "cloudtrail" and isinstance(row.event_type, str) and service and who and role(who) != who:
+            action = f"{service.split('.')[0]}:{row.event_type.strip(' ')}".lower()
+            used[role(who)][action] |= {row.resource_arn} - {None, "unknown"}
+    want = {who: {"Version": "2012-10-17", "Statement": [
+        {"Effect": "Allow", "Action": action, "Resource": sorted(actions[action]) or ["*"]} for action in sorted(actions)]}
+        for who, actions in used.items()}
+    rows = detection.least_privilege_policies(spark, data_dir).collect()
+    assert want and len(rows) == len(want) and {r.role_arn: json.loads(r.policy) for r in rows} == want
+
+
+def test_first_seen_activity(spark, data_dir):
+    began, firsts = {}, {}
+    for row, record, at in distinct_events(data_dir):
+        who = identity(record)
+        if row.source != "cloudtrail" or not at or not who:
+            continue
+        began[who] = min(at, began.get(who, at))
+        for aspect, value in (("action", row.event_type), ("region", row.region), ("address", record.get("sourceIPAddress"))):
+            if isinstance(value, str) and (aspect, value) != ("region", "unknown"):
+                firsts[who, aspect, value] = min((at, row.id), firsts.get((who, aspect, value), (at, row.id)))
+    want = [(*key, number, at) for key, (at, number) in firsts.items() if at - began[key[0]] >= dt.timedelta(days=7)]
+    assert want and result(detection.first_seen_activity(spark, data_dir)) == canon(want)
+
+
+def test_incident_cases(spark, data_dir):
+    store = {r.id: r for r in brute.read(data_dir, "event_store").itertuples()}
+    found = [(store[r.id], r.event_time) for r in detection.incidents_standin(spark, data_dir).collect()]
+    named = collections.defaultdict(list)
+    for row, at in found:
+        record = brute.parse_object(row.raw_json) or {}
+        own = (record.get("resource") or {}).get("target") if row.source == "guardduty" else row.resource_arn
+        for arn in {role((record.get("userIdentity") or {}).get("arn")), own} - {None, "unknown"}:
+            named[arn].append((at, row.id))
+    case = {row.id: row.id for row, _ in found}
+
+    def top(x):
+        while case[x] != x:
+            x = case[x]
+        return x
+
+    for times in named.values():
+        for (a, i), (b, j) in itertools.pairwise(sorted(times)):
+            if b - a <= dt.timedelta(minutes=60):
+                low, high = sorted((top(i), top(j)))
+                case[high] = low
+    want = [(i, top(i)) for i in case]
+    assert len({c for _, c in want}) < len(want)
+    assert result(detection.incident_cases(spark, data_dir)) == canon(want)
+
+
 def test_finding_suspects(spark, data_dir):
     events = distinct_events(data_dir)
     acts = [(row.resource_arn, identity(record), at) for row, record, at in events
