@@ -90,6 +90,18 @@ def test_attack_paths_small_graph(spark):
     assert got == [("r1", "r2", 1), ("r1", "r3", 2), ("r1", "r5", 3)]
 
 
+def test_attack_paths_of_many_seeds_are_written_row_by_row(spark):
+    """A star of 1,500 resources: every pair is one hop apart, and no Python batch holds the pairs of many rows."""
+    arns = [f"r{i}" for i in range(1500)]
+    reach = spark.createDataFrame([("p", arn, 1) for arn in arns] + [("q", "r0", 1), ("q", "far", 1)],
+                                  "account_id string, resource_arn string, n_events bigint")
+    pairs = g.attack_paths(reach, spark.createDataFrame([(arn,) for arn in arns], "seed string"))
+    assert "Python" not in pairs._jdf.queryExecution().executedPlan().toString()
+    counts = {r.hops: (r.n, r.pairs) for r in pairs.groupBy("hops").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("seed", "resource_arn").alias("pairs")).collect()}
+    assert counts == {1: (1500 * 1499 + 1,) * 2, 2: (1499,) * 2}
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_attack_paths_match_a_search_per_seed(spark, dataset):
     d = sf_dir(dataset)
