@@ -115,33 +115,34 @@ def first_seen_activity(store: DataFrame, baseline_days: int = 7) -> DataFrame:
                     F.timestamp_micros("first.at").alias("seen_at")))
 
 
+def named_arns() -> Column:
+    """The ARNs that a stored event names: its actor, roles under their own ARN, and its resource."""
+    resource = F.when(F.col("source") == "guardduty", _raw("$.resource.target")).otherwise(F.col("resource_arn"))
+    arns = F.array_distinct(F.array(role_arn(_raw("$.userIdentity.arn")), resource))
+    return F.filter(arns, lambda arn: arn.isNotNull() & (arn != HUB_VALUE))
+
+
 def incident_cases(found: DataFrame, minutes: int = 60) -> DataFrame:
     """(incident_id, case_id): incidents of one actor or resource within ``minutes`` of each other, and chains of them.
 
-    ``found`` has id, event_time, source, resource_arn and raw_json.  Incidents that
-    name the same ARN in the same time slot are all linked, so each joins the slot
-    and not each other; slots that follow closely are linked by their nearest ends.
-    No task holds all incidents of a busy ARN.
+    ``found`` has id, event_time and arns (see ``named_arns``).  Incidents that name
+    the same ARN in the same time slot are all linked, so the smallest id of a slot
+    stands for all of them.  Slots are linked where an incident lies in two, and where
+    one closely follows another.  The search for chains thus moves pairs of numbers,
+    one per pair of slots, and no task holds all incidents of a busy ARN.
     """
-    resource = F.when(F.col("source") == "guardduty", _raw("$.resource.target")).otherwise(F.col("resource_arn"))
     width = minutes * 60_000_000
-    named = (found.select("id", F.unix_micros("event_time").alias("at"),
-                          F.explode(F.array_distinct(F.array(role_arn(_raw("$.userIdentity.arn")), resource))).alias("arn"))
-             .where(F.col("arn").isNotNull() & (F.col("arn") != HUB_VALUE))
+    named = (found.select("id", F.unix_micros("event_time").alias("at"), F.explode("arns").alias("arn"))
              .withColumn("slot", F.floor(F.col("at") / F.lit(width)).cast("bigint")))
     named = materialize(named, "incident-names")
-
-    def slot_node(slot: Column) -> Column:
-        return F.concat_ws(" ", F.lit("slot"), slot.cast("string"), "arn")  # sorts after every incident's digits
-
-    def incident_node(number: Column) -> Column:
-        return F.lpad(number.cast("string"), 20, "0")
-
-    slots = named.groupBy("arn", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    following = slots.select("arn", (F.col("slot") - 1).alias("slot"), F.col("first").alias("next"))
+    slots = materialize(named.groupBy("arn", "slot").agg(F.min("id").alias("least"), F.min("at").alias("first"),
+                                                         F.max("at").alias("last")), "incident-slots")
+    # An incident names two ARNs at most, so it lies in two slots at most.
+    seats = materialize(named.join(slots, ["arn", "slot"]).groupBy("id")
+                        .agg(F.min("least").alias("node"), F.max("least").alias("other")), "incident-seats")
+    following = slots.select("arn", (F.col("slot") - 1).alias("slot"), F.col("first").alias("next"), F.col("least").alias("other"))
     near = slots.join(following, ["arn", "slot"]).where(F.col("next") - F.col("last") <= width)
-    links = (named.select(incident_node(F.col("id")).alias("node"), slot_node(F.col("slot")).alias("other"))
-             .unionByName(near.select(slot_node(F.col("slot")).alias("node"), slot_node(F.col("slot") + 1).alias("other"))))
-    roots = smallest_reachable(links).where(~F.col("node").startswith("slot"))
-    return (found.select("id").join(roots.select(F.col("node").cast("bigint").alias("id"), "root"), "id", "left")
-            .select(F.col("id").alias("incident_id"), F.coalesce(F.col("root").cast("bigint"), "id").alias("case_id")))
+    roots = smallest_reachable(seats.select("node", "other").unionByName(near.select(F.col("least").alias("node"), "other")))
+    cases = seats.join(roots, "node", "left").select("id", F.coalesce("root", "node").alias("case_id"))
+    return (found.select("id").join(cases, "id", "left")
+            .select(F.col("id").alias("incident_id"), F.coalesce("case_id", "id").alias("case_id")))

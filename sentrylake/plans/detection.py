@@ -145,4 +145,6 @@ def incident_cases(spark: SparkSession, data_dir: str, as_of: str = MONTH_END,
     start(spark)
     batch = select_batch(read_event_store(spark, data_dir), as_of, lookback_hours)
     scored = risk.score_events_standin(batch).where(F.col("risk_score") >= DEFAULT_MIN_RISK)
-    return activity.incident_cases(incidents.attach_stored_text(scored, batch, ("raw_json",)))
+    named = batch.withColumn("arns", activity.named_arns())
+    found = incidents.attach_stored_text(scored.select("id", "event_time"), named, ("arns",))
+    return activity.incident_cases(materialize(found, "incidents"))

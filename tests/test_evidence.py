@@ -8,6 +8,8 @@ import re
 
 import pytest
 
+from sentrylake.operators import activity
+from sentrylake.operators.components import smallest_reachable
 from sentrylake.plans import detection, ingest, policy, response, store
 from tests import brute
 from tests.compare import canon
@@ -107,6 +109,20 @@ def test_incident_cases(spark, data_dir):
     assert result(detection.incident_cases(spark, data_dir)) == canon(want)
 
 
+def test_incidents_of_a_busy_hour_need_no_links(spark, monkeypatch):
+    """The search for chains gets one link per pair of slots, not one per incident."""
+    asked = []
+    monkeypatch.setattr(activity, "smallest_reachable", lambda links: asked.append(links) or smallest_reachable(links))
+    start = dt.datetime(2024, 3, 1, 10)
+    rows = [(i, start + dt.timedelta(seconds=i), ["a"]) for i in range(1, 501)]
+    rows += [(501, start + dt.timedelta(minutes=65), ["a", "b"]), (502, start + dt.timedelta(minutes=70), ["b"]),
+             (503, start + dt.timedelta(hours=5), ["a"]), (504, start, [])]
+    found = spark.createDataFrame(rows, "id long, event_time timestamp, arns array<string>")
+    cases = {r.incident_id: r.case_id for r in activity.incident_cases(found).collect()}
+    assert cases == {**dict.fromkeys(range(1, 503), 1), 503: 503, 504: 504}
+    assert asked[0].where("node <> other").count() <= 3
+
+
 def test_finding_suspects(spark, data_dir):
     events = distinct_events(data_dir)
     acts = [(row.resource_arn, identity(record), at) for row, record, at in events
