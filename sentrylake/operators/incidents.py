@@ -50,8 +50,8 @@ def service_scope_filter(incidents: DataFrame, services=WATCHED_SERVICES) -> Dat
     return incidents.where(cond)
 
 
-def triage_incidents(incidents: DataFrame) -> DataFrame:
-    """Escalated incidents on watched services, one per (resource_arn, event_type).
+def triage_incidents(incidents: DataFrame, columns=INCIDENT_COLUMNS) -> DataFrame:
+    """Escalated incidents on watched services, one per (resource_arn, event_type), with ``columns``.
 
     The kept row is the riskiest, then the newest, then the smallest id.  It is
     chosen with ``max_by`` over an ordering struct, which Spark combines
@@ -60,7 +60,7 @@ def triage_incidents(incidents: DataFrame) -> DataFrame:
     """
     kept = service_scope_filter(escalation_filter(incidents))
     rank_key = F.struct(F.col("risk_score"), F.col("event_time"), (-F.col("id")).alias("neg_id"))
-    row = F.struct(*[F.col(c) for c in INCIDENT_COLUMNS])
+    row = F.struct(*[F.col(c) for c in columns])
     best = (kept.groupBy("resource_arn", "event_type")
                 .agg(F.max_by(row, rank_key).alias("r"))
                 .select("r.*"))
@@ -84,6 +84,11 @@ def incident_timeline(triaged: DataFrame, events: DataFrame,
     busy account over many join keys.  'unknown' accounts and resources link
     nothing.  One row per (incident, event), the incident itself left out,
     with relation 'account', 'resource' or 'both' and the offset in microseconds.
+
+    The account join finds every pair of one account and sees whether the
+    resource matches too; the resource join adds only pairs of different
+    accounts.  No pair is found twice, so pairs are never shuffled: there are
+    far more of them than events, as a busier hour has more of both ends.
     """
     w = float(window_seconds)
     inc = (triaged.select(F.col("id").alias("incident_id"), F.col("event_time").alias("inc_time"),
@@ -94,22 +99,14 @@ def incident_timeline(triaged: DataFrame, events: DataFrame,
     ev = (events.select(F.col("id").alias("event_id"), F.col("event_ts").alias("event_time"), "account_id",
                         "resource_arn", "source", "event_type", "severity")
                 .withColumn("_b", F.floor(F.unix_micros("event_time") / 1e6 / w).cast("long")))
-    near = (F.abs(F.unix_micros("event_time") - F.unix_micros("inc_time")) <= F.lit(int(w * 1e6)))
-    by_account = (ev.where(F.col("account_id") != HUB_VALUE)
-                    .join(inc.where(F.col("inc_account") != HUB_VALUE),
-                          (F.col("account_id") == F.col("inc_account")) & (ev["_b"] == inc["_b"]))
-                    .where(near).select("incident_id", "event_id", "inc_time", "event_time", "source",
-                                        "event_type", "severity", F.lit("account").alias("rel")))
-    by_resource = (ev.where(F.col("resource_arn") != HUB_VALUE)
-                     .join(inc.where(F.col("inc_arn") != HUB_VALUE),
-                           (F.col("resource_arn") == F.col("inc_arn")) & (ev["_b"] == inc["_b"]))
-                     .where(near).select("incident_id", "event_id", "inc_time", "event_time", "source",
-                                         "event_type", "severity", F.lit("resource").alias("rel")))
-    both = by_account.unionByName(by_resource).where(F.col("incident_id") != F.col("event_id"))
-    rels = F.array_sort(F.collect_set("rel"))
-    return (both.groupBy("incident_id", "event_id", "inc_time", "event_time", "source", "event_type", "severity")
-                .agg(rels.alias("_rels"))
-                .select("incident_id", "event_id", "event_time",
-                        F.when(F.size("_rels") == 2, F.lit("both")).otherwise(F.col("_rels")[0]).alias("relation"),
-                        (F.unix_micros("event_time") - F.unix_micros("inc_time")).alias("offset_us"),
-                        "source", "event_type", "severity"))
+    near = ((ev["_b"] == inc["_b"]) & (F.abs(F.unix_micros("event_time") - F.unix_micros("inc_time")) <= F.lit(int(w * 1e6)))
+            & (F.col("incident_id") != F.col("event_id")))
+    one_account = (F.col("account_id") == F.col("inc_account")) & (F.col("account_id") != HUB_VALUE)
+    one_resource = (F.col("resource_arn") == F.col("inc_arn")) & (F.col("resource_arn") != HUB_VALUE)
+    by_account = (ev.join(inc, one_account & near)
+                  .withColumn("relation", F.when(one_resource, F.lit("both")).otherwise(F.lit("account"))))
+    by_resource = (ev.join(inc, one_resource & near).where(~F.coalesce(one_account, F.lit(False)))
+                   .withColumn("relation", F.lit("resource")))
+    columns = ["incident_id", "event_id", "event_time", "relation",
+               (F.unix_micros("event_time") - F.unix_micros("inc_time")).alias("offset_us"), "source", "event_type", "severity"]
+    return by_account.select(*columns).unionByName(by_resource.select(*columns))

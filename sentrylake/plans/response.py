@@ -97,9 +97,9 @@ def incident_timeline_window(spark: SparkSession, data_dir: str, as_of: str = MO
     store = read_event_store(spark, data_dir)
     scored = risk.score_events_standin(select_batch(store, as_of, lookback_hours)).where(
         F.col("risk_score") >= DEFAULT_MIN_RISK)
-    found = incidents.attach_stored_text(scored.drop("account_id"), store, ("description", "raw_json", "account_id"))
-    found = materialize(found, "incidents")
-    triaged = incidents.triage_incidents(found).join(found.select("id", "account_id"), "id")
+    found = incidents.attach_stored_text(scored.drop("account_id"), store, ("account_id",))
+    triaged = materialize(incidents.triage_incidents(found, ("id", "event_time", "resource_arn", "risk_score", "account_id")),
+                          "triaged")
     return (incidents.incident_timeline(triaged, select_batch(store, None, None), window_minutes * 60)
             .select("incident_id", "event_id", "relation", "offset_us"))
 

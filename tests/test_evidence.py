@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from sentrylake.operators import activity
+from sentrylake.operators import activity, incidents
 from sentrylake.operators.components import smallest_reachable
 from sentrylake.plans import detection, ingest, policy, response, store
 from tests import brute
@@ -224,6 +224,19 @@ def test_incident_timeline_window_matches_the_hourly_timeline(spark, data_dir):
     assert got and got == result(hourly)
 
 
+def test_timeline_pairs_are_not_shuffled(spark):
+    at = dt.datetime(2024, 3, 1, 10)
+    triaged = spark.createDataFrame([(1, at, "r", "a")], "id long, event_time timestamp, resource_arn string, account_id string")
+    events = spark.createDataFrame(
+        [(1, at, "a", "r"), (2, at, "a", "r"), (3, at, "a", None), (4, at, None, "r"), (5, at, "b", "r"), (6, at, "b", "s")],
+        "id long, event_ts timestamp, account_id string, resource_arn string").selectExpr(
+        "*", "'' source", "'' event_type", "'' severity")
+    near = incidents.incident_timeline(triaged, events)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Aggregate" not in plan
+    assert sorted((r.event_id, r.relation) for r in near.collect()) == [(2, "both"), (3, "account"), (4, "resource"), (5, "resource")]
+
+
 def test_responses_come_from_the_detected_list(spark, sf001):
     rows = response.respond_to_incidents(spark, sf001).collect()
     assert rows and len({(r.resource_arn, r.event_type) for r in rows}) == len(rows)
