@@ -84,8 +84,8 @@ def incident_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     triaged = triage_frame(spark, data_dir)
     batch = select_batch(read_event_store(spark, data_dir), None, None)
     accounts = batch.select("id", "account_id")
-    with_account = incidents.attach_stored_text(triaged, accounts, ("account_id",))
-    near = incidents.incident_timeline(with_account, batch)
+    with_account = incidents.attach_stored_text(triaged.select("id", "event_time", "resource_arn"), accounts, ("account_id",))
+    near = incidents.incident_timeline(materialize(with_account, "triaged"), batch)
     return near.select("incident_id", "event_id", "event_time", "relation",
                        (F.col("offset_us") / 1e6).alias("offset_sec"), "source", "event_type", "severity")
 
