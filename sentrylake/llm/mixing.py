@@ -61,7 +61,7 @@ def apportion(wanted: list[float], blocks: int) -> list[int]:
         if bar in (low, high):
             break
         low, high = (bar, high) if sum(count(bar)) > blocks else (low, bar)
-    seats = count(high)
+    seats = count(high * (1 + 1e-9))  # quotients that equal the bar are left to the queue, which knows the order of ties
     queue = [(-w / (2 * s + 1), i) for i, (w, s) in enumerate(zip(wanted, seats)) if w]
     heapq.heapify(queue)
     for _ in range(blocks - sum(seats)):
